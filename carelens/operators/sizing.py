@@ -1,0 +1,29 @@
+"""Size-checked broadcasting.
+
+A dimension is broadcast only after its row count has been checked against a
+bound; beyond the bound it is returned unchanged, so the join that uses it
+falls back to a shuffle join (with adaptive skew handling) instead of sending
+an unbounded table to every executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bounds for the dimensions the analyses broadcast. A pattern row or a
+# (owner, chain) pair is well under 200 bytes, so each bound keeps the
+# broadcast relation in the low hundreds of megabytes at most.
+MAX_PATTERN_ROWS = 200_000
+MAX_CHAIN_MAP_ROWS = 2_000_000
+MAX_LOOKUP_ROWS = 1_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when ``df`` is proven to hold at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
