@@ -10,8 +10,8 @@ _RECORD_TYPE = (
     '"complaint_deficiency":"VARCHAR"}]'
 )
 
-# Citation records of the latest valid fetch of each page, as the CTE "citations".
-_CITATIONS = f"""
+# Citation records of the latest valid fetch of each page, as the CTE "citations" (preceded by WITH or a comma).
+CITATIONS_CTE = f"""
 valid_pages AS (
     SELECT page_id, dataset_id, page_offset, fetched_at, body FROM deficiency_pages WHERE json_valid(body)
 ),
@@ -42,9 +42,9 @@ citations AS (
 )
 """
 
-INGEST_DEFICIENCIES_SQL = "WITH " + _CITATIONS + "SELECT * FROM citations"
+INGEST_DEFICIENCIES_SQL = "WITH " + CITATIONS_CTE + "SELECT * FROM citations"
 
-DEFICIENCY_TAG_COUNTS_SQL = "WITH " + _CITATIONS + """
+DEFICIENCY_TAG_COUNTS_SQL = "WITH " + CITATIONS_CTE + """
 SELECT state, deficiency_tag_number, count(*) AS citations, count(DISTINCT cms_certification_number_ccn) AS facilities
 FROM citations WHERE state IS NOT NULL AND deficiency_tag_number IS NOT NULL GROUP BY 1, 2
 """
@@ -73,7 +73,7 @@ SELECT p.dataset_id, p.declared_count, CAST(coalesce(r.received_records, 0) AS B
 FROM per p LEFT JOIN received r ON p.dataset_id = r.dataset_id
 """
 
-OWNER_DEFICIENCY_PROFILE_SQL = PROPERTIES_CTE + "," + _CITATIONS + """,
+OWNER_DEFICIENCY_PROFILE_SQL = PROPERTIES_CTE + "," + CITATIONS_CTE + """,
 fac AS (SELECT reit_owner, count(*) AS facilities FROM properties GROUP BY reit_owner),
 cited AS (
     SELECT p.reit_owner, c.deficiency_tag_number, c.scope_severity_code

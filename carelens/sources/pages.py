@@ -94,3 +94,32 @@ def declared_counts(parsed: DataFrame) -> DataFrame:
         F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
         F.col("unparsable_pages").cast("long").alias("unparsable_pages"),
     )
+
+
+# Fields of one quality-measure record of the provider data source.
+QUALITY_MEASURE_FIELDS = [
+    "cms_certification_number_ccn",
+    "provider_name",
+    "state",
+    "measure_code",
+    "measure_description",
+    "resident_type",
+    "score",
+    "footnote",
+]
+
+
+def dataset_records(pages: DataFrame, fields: Sequence[str], filters: dict[str, str] | None = None, columns=None) -> DataFrame:
+    """Records of the latest valid fetch of every page, fields trimmed with empty as null.
+
+    ``filters`` keeps records whose field equals the given text; ``columns``
+    projects the result (``page_id`` is always kept).
+    """
+    parsed = parse_pages(pages, page_schema(fields))
+    raw = page_records(latest_valid_pages(parsed))
+    rows = raw.select("page_id", *[clean_text(f).alias(f) for f in fields])
+    for f, v in (filters or {}).items():
+        rows = rows.where(F.col(f) == v)
+    if columns:
+        rows = rows.select("page_id", *[c for c in columns if c != "page_id"])
+    return rows
