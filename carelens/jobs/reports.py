@@ -10,6 +10,7 @@ reads that copy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from carelens.jobs.common import read_back, tables
 from carelens.operators.matching import owner_list
 from carelens.plans import financials, geography, occupancy, tenants
 from carelens.plans.properties import build_properties
-from carelens.sources.versioned import new_run_id, output_root, write_version
+from carelens.sources.versioned import log_versions, new_run_id, output_root, write_version
 
 _RESULT_SCHEMA = "bundle string, report string, reit_owner string, rows_written bigint"
 
@@ -52,7 +53,11 @@ def _bundles(props: DataFrame, owners: DataFrame, owner_order: DataFrame, t) ->
 
 
 def export_reports(
-    spark: SparkSession, tables_dir: str, owners: Sequence[str] | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    owners: Sequence[str] | None = None,
+    output_dir: str | None = None,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Write every report bundle and return (bundle, report, reit_owner, rows_written) per written part."""
     t = tables(spark, tables_dir)
@@ -62,13 +67,25 @@ def export_reports(
     props = read_back(spark, write_version(props_df, root, "properties", run_id=run_id), props_df.schema)
     owner_rows = owner_list(t.owner_patterns, owners)
     order = tenants.owner_positions(owners, t.owner_patterns)
-    results = []
-    for bundle, report, rows, per_owner, skip_empty in _bundles(props, owner_rows, order, t):
+    def write_one(item):
+        bundle, report, rows, per_owner, skip_empty = item
         if skip_empty and rows.isEmpty():
-            continue
+            return None
+        name = f"reports/{bundle}/{report}"
         path = write_version(
-            rows, root, f"reports/{bundle}/{report}", fmt="csv", partition_by=["reit_owner"] if per_owner else None, run_id=run_id
+            rows, root, name, fmt="csv", partition_by=["reit_owner"] if per_owner else None, run_id=run_id, log=False
         )
+        return bundle, report, per_owner, name, path
+
+    # The reports are independent, mostly small jobs: submitting several at
+    # once keeps the executors busy instead of running them one by one.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        done = [r for r in pool.map(write_one, _bundles(props, owner_rows, order, t)) if r is not None]
+
+    results = []
+    written_versions = []
+    for bundle, report, per_owner, name, path in done:
+        written_versions.append((name, run_id, path, "csv", "published"))
         written = spark.read.option("header", True).option("basePath", path).csv(path)
         if per_owner:
             counts = written.groupBy(F.col("reit_owner").cast("string").alias("reit_owner")).agg(F.count(F.lit(1)).alias("rows_written"))
@@ -77,6 +94,7 @@ def export_reports(
                 F.lit(None).cast("string").alias("reit_owner"), "rows_written"
             )
         results.append(counts.select(F.lit(bundle).alias("bundle"), F.lit(report).alias("report"), "reit_owner", "rows_written"))
+    log_versions(spark, root, written_versions)
     if not results:
         return spark.createDataFrame([], _RESULT_SCHEMA)
     out = results[0]

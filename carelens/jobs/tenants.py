@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.jobs.common import owners_of, properties_of, read_back, tables
 from carelens.plans import tenants as plan
 from carelens.plans.properties import build_properties
-from carelens.sources.versioned import new_run_id, output_root, write_version
+from carelens.sources.versioned import log_versions, new_run_id, output_root, write_version
 
 
 def operator_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,15 @@ def tenant_report_for_owners(
     props = read_back(spark, props_path, props_df.schema)
     owner_rows = owners_of(spark, tables_dir, owners)
     profiles = plan.operator_profiles(props)
-    write_version(profiles, root, "reports/tenant/operator_profiles", partition_by=["reit_owner"], run_id=run_id)
+    profiles_path = write_version(profiles, root, "reports/tenant/operator_profiles", partition_by=["reit_owner"], run_id=run_id, log=False)
     conc = plan.tenant_concentration(props, owner_rows)
-    conc_path = write_version(conc, root, "reports/tenant/tenant_concentration", partition_by=["reit_owner"], run_id=run_id)
+    conc_path = write_version(conc, root, "reports/tenant/tenant_concentration", partition_by=["reit_owner"], run_id=run_id, log=False)
+    log_versions(
+        spark,
+        root,
+        [
+            ("reports/tenant/operator_profiles", run_id, profiles_path, "parquet", "published"),
+            ("reports/tenant/tenant_concentration", run_id, conc_path, "parquet", "published"),
+        ],
+    )
     return read_back(spark, conc_path, conc.schema)

@@ -8,6 +8,7 @@ an unbounded table to every executor.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,13 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when ``df`` is proven to hold at most ``max_rows`` rows, else ``df``."""
+def bounded_broadcast(df: DataFrame, max_rows: int, reuse: bool = False) -> DataFrame:
+    """``broadcast(df)`` when ``df`` is proven to hold at most ``max_rows`` rows, else ``df``.
+
+    With ``reuse`` the derived table is persisted, so the job that counts it
+    also materializes it and the join that follows reads those blocks instead
+    of deriving it again (lost blocks are recomputed from the plan).
+    """
+    if reuse:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df

@@ -79,7 +79,7 @@ def build_properties(
     current = current_facilities(facilities, PROPERTY_SOURCE_COLUMNS)
     patterns = normalized_patterns(owner_patterns, owners, literal)
     chain_map = owner_chain_map(facilities.select("chain_name"), patterns)
-    chain_map = bounded_broadcast(chain_map, MAX_CHAIN_MAP_ROWS)
+    chain_map = bounded_broadcast(chain_map, MAX_CHAIN_MAP_ROWS, reuse=True)
     joined = current.join(chain_map, "chain_name", "inner")
     return joined.select(
         "reit_owner",

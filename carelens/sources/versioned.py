@@ -49,8 +49,13 @@ def write_version(
     partition_by=None,
     status: str = "published",
     run_id: str | None = None,
+    log: bool = True,
 ) -> str:
-    """Write ``df`` as a new version of ``name`` and log it; returns the version folder."""
+    """Write ``df`` as a new version of ``name`` and log it; returns the version folder.
+
+    With ``log=False`` the caller logs the version later (see ``log_versions``),
+    which lets a job that writes many outputs publish them all in one append.
+    """
     run_id = run_id or new_run_id()
     path = f"{root}/{name}/version={run_id}"
     writer = df.write.mode("errorifexists").format(fmt)
@@ -59,14 +64,22 @@ def write_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    log_version(df.sparkSession, root, name, run_id, path, fmt, status)
+    if log:
+        log_version(df.sparkSession, root, name, run_id, path, fmt, status)
     return path
 
 
 def log_version(spark: SparkSession, root: str, name: str, run_id: str, path: str, fmt: str, status: str) -> None:
+    log_versions(spark, root, [(name, run_id, path, fmt, status)])
+
+
+def log_versions(spark: SparkSession, root: str, entries: list[tuple[str, str, str, str, str]]) -> None:
+    """Append (name, version, path, format, status) entries to the version log in one write."""
+    if not entries:
+        return
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    entry = spark.createDataFrame([(name, run_id, path, fmt, now, status)], _LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/{_LOG}")
+    rows = [(name, run_id, path, fmt, now, status) for name, run_id, path, fmt, status in entries]
+    spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{_LOG}")
 
 
 def versions(spark: SparkSession, root: str, name: str | None = None, status: str | None = "published") -> DataFrame:
