@@ -12,7 +12,7 @@ from tests.oracle import assert_matches_sql
 
 CASES = [
     (properties.match_facilities, properties_sql.MATCH_FACILITIES_SQL),
-    (properties.with_occupancy_rate, None),
+    (properties.with_occupancy_rate, properties_sql.WITH_OCCUPANCY_RATE_SQL),
     (properties.with_guarded_ratios, properties_sql.WITH_GUARDED_RATIOS_SQL),
     (properties.owner_operator_links, properties_sql.OWNER_OPERATOR_LINKS_SQL),
     (tenants.operator_profiles, tenants_sql.OPERATOR_PROFILES_SQL),
