@@ -30,11 +30,14 @@ def owner_list(owner_patterns: DataFrame, owners: Sequence[str] | None = None) -
 def normalized_patterns(owner_patterns: DataFrame, owners: Sequence[str] | None = None, literal: bool = False) -> DataFrame:
     """Distinct (reit_owner, pattern, regex) rows; a pattern repeated within an owner counts once.
 
+    A null pattern matches nothing; an empty pattern, like any empty regular
+    expression, matches every name.
+
     ``regex`` is the upper-cased pattern. With ``literal=True`` the pattern is
     matched as plain text (quoted), which avoids upper-casing escapes such as
     ``\\d`` into ``\\D``.
     """
-    pats = owner_patterns.where(F.col("reit_owner").isNotNull() & F.col("pattern").isNotNull() & (F.col("pattern") != ""))
+    pats = owner_patterns.where(F.col("reit_owner").isNotNull() & F.col("pattern").isNotNull())
     if owners is not None:
         pats = pats.where(F.col("reit_owner").isin([o.upper() for o in owners]))
     regex = F.upper(F.col("pattern"))

@@ -18,7 +18,7 @@ chain_map AS (
     SELECT DISTINCT p.reit_owner, c.chain_name
     FROM (SELECT DISTINCT chain_name FROM facilities WHERE chain_name IS NOT NULL) c
     JOIN (SELECT DISTINCT reit_owner, upper(pattern) AS regex FROM owner_patterns
-          WHERE reit_owner IS NOT NULL AND pattern IS NOT NULL AND pattern <> '') p
+          WHERE reit_owner IS NOT NULL AND pattern IS NOT NULL) p
       ON regexp_matches(upper(c.chain_name), p.regex)
 ),
 properties AS (
@@ -69,7 +69,7 @@ chains AS (
 ),
 patterns AS (
     SELECT DISTINCT reit_owner, pattern FROM owner_patterns
-    WHERE reit_owner IS NOT NULL AND pattern IS NOT NULL AND pattern <> ''
+    WHERE reit_owner IS NOT NULL AND pattern IS NOT NULL
 ),
 hits AS (
     SELECT p.reit_owner, p.pattern, c.chain_name, c.facilities

@@ -61,10 +61,33 @@ def _close(a, b) -> bool:
     return a == b
 
 
+_DUCK_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "BOOLEAN": "boolean",
+    "VARCHAR[]": "array<string>",
+    "TIMESTAMP": "timestamp_ntz",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
+
+def _spark_type_of(duck_type: str) -> str:
+    t = str(duck_type)
+    if t.startswith("DECIMAL"):
+        return t.lower().replace(" ", "")
+    return _DUCK_TO_SPARK.get(t, t.lower())
+
+
 def assert_matches_sql(df, sql: str, tables_dir: str, ordered: bool = False) -> None:
-    """Assert that ``df`` has the SQL result's column names and the same multiset of rows."""
+    """Assert that ``df`` has the SQL result's columns and types and the same multiset of rows."""
     rel = duck(tables_dir).sql(sql)
     assert list(df.columns) == list(rel.columns), (df.columns, rel.columns)
+    spark_types = [t for _, t in df.dtypes]
+    duck_types = [_spark_type_of(t) for t in rel.types]
+    assert spark_types == duck_types, list(zip(df.columns, spark_types, duck_types))
     expected = [tuple(_norm(v) for v in r) for r in rel.fetchall()]
     actual = [tuple(_norm(v) for v in r) for r in df.collect()]
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
