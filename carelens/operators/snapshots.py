@@ -2,16 +2,19 @@
 
 Landed provider records repeat: re-fetched pages give exact copies, and an
 older snapshot of a provider can arrive late. ``latest_per_key`` keeps one row
-per key, the one with the greatest ordering value, in a single aggregation:
-``max_by`` combines map-side, so a key with very many copies never lands
-whole in one task before it has been reduced to one row per partition.
+per key, the one with the greatest ordering value, as a ``row_number() = 1``
+filter over a window per key. Spark plans that as a partial group limit
+before the shuffle (each map task keeps one row per key), so a key with very
+many copies is reduced before it moves, and because the other columns pass
+through the window unchanged, Catalyst prunes every column the caller never
+reads from the scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CCN = "cms_certification_number_ccn"
@@ -27,8 +30,9 @@ def latest_per_key(df: DataFrame, key: str, order_by: str, columns: Sequence[str
     cols = [c for c in (columns or df.columns) if c != key]
     if order_by not in cols:
         cols.append(order_by)
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order_by)).alias("_latest"))
-    return picked.select(key, *[F.col(f"_latest.{c}").alias(c) for c in cols])
+    w = Window.partitionBy(key).orderBy(F.col(order_by).desc())
+    ranked = df.select(key, *cols).withColumn("_rn", F.row_number().over(w))
+    return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
 def current_facilities(facilities: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
