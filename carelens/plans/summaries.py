@@ -83,20 +83,24 @@ def approx_operators_by_state(facilities: DataFrame, rsd: float = OPERATOR_SKETC
 def properties_snapshot_change(facilities: DataFrame) -> DataFrame:
     """Each provider's latest record against its previous snapshot: beds, residents and the change.
 
-    Copies are reduced to one row per (provider, snapshot) first, so the
-    per-provider ranking only sees distinct snapshots.
+    Copies of a snapshot are identical, so one grouped aggregate per
+    (provider, snapshot) collapses them, combining map-side so that a provider
+    with very many copies is reduced before it moves. The ranking then sees
+    distinct snapshots only; Spark keeps ranks 1 and 2 of each provider before
+    its shuffle, and the per-provider aggregate reuses that partitioning.
     """
-    snaps = facilities.select(
-        CCN, "processing_date", "number_of_certified_beds", "average_number_of_residents_per_day"
-    ).dropDuplicates([CCN, "processing_date"])
+    snaps = facilities.groupBy(CCN, "processing_date").agg(
+        F.max("number_of_certified_beds").alias("number_of_certified_beds"),
+        F.max("average_number_of_residents_per_day").alias("average_number_of_residents_per_day"),
+    )
     w = Window.partitionBy(CCN).orderBy(F.desc("processing_date"))
-    top2 = snaps.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2)
+    top2 = snaps.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= 2)
 
     def at(rank: int, c: str):
-        return F.max(F.when(F.col("_rn") == rank, F.col(c)))
+        return F.max(F.when(F.col("_rk") == rank, F.col(c)))
 
     pairs = top2.groupBy(CCN).agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.max("_rk").alias("_n"),
         at(1, "processing_date").alias("latest_date"),
         at(2, "processing_date").alias("previous_date"),
         at(1, "number_of_certified_beds").alias("latest_beds"),
