@@ -85,20 +85,28 @@ def recent_quarters(facts: DataFrame, k: int = 20) -> DataFrame:
     return r.select("ticker", "tag", F.col("rank").cast("int").alias("rank"), "end", "val", "fy", "fp", "form", "filed")
 
 
+def _q_row_counts(facts: DataFrame, tag: str | None = None) -> DataFrame:
+    """Distinct Q rows per ticker and tag, counted by aggregation (no window)."""
+    rows = facts if tag is None else facts.where(F.col("tag") == tag)
+    return rows.where(starts_q()).distinct().groupBy("ticker", "tag").agg(F.count(F.lit(1)).alias("n_q_rows"))
+
+
 def trailing_sum(facts: DataFrame) -> DataFrame:
     """Per ticker and tag with Q rows: the sum of the four newest Q rows, exact decimal.
 
     Null with fewer than four Q rows or when one of the four has no value.
+    Only the four newest rows of each (ticker, tag) are ranked (Spark cuts the
+    window before its shuffle); the row count comes from an aggregation.
     """
-    r = ranked(facts, quarterly_only=True)
-    agg = r.groupBy("ticker", "tag").agg(
-        F.count(F.lit(1)).alias("n_q_rows"),
-        rank_sum(1, 4).alias("_sum4"),
-        F.count_if((F.col("rank") <= 4) & F.col("val").isNull()).alias("_nulls4"),
+    top4 = ranked(facts, quarterly_only=True, max_rank=4)
+    agg = top4.groupBy("ticker", "tag").agg(
+        F.sum("val").alias("_sum4"),
+        F.count_if(F.col("val").isNull()).alias("_nulls4"),
         F.max(F.when(F.col("rank") == 1, F.col("end"))).alias("as_of"),
     )
+    t = agg.join(_q_row_counts(facts), ["ticker", "tag"])
     ttm = F.when((F.col("n_q_rows") >= 4) & (F.col("_nulls4") == 0), F.col("_sum4")).cast("decimal(38,6)")
-    return agg.select("ticker", "tag", ttm.alias("ttm"), "n_q_rows", "as_of")
+    return t.select("ticker", "tag", ttm.alias("ttm"), "n_q_rows", "as_of")
 
 
 def latest_values(facts: DataFrame) -> DataFrame:
@@ -167,21 +175,26 @@ def _growth(num: Column, den: Column, years: float | None) -> Column:
 def growth_metrics(facts: DataFrame) -> DataFrame:
     """Per ticker with at least 8 revenue Q rows: YoY growth, 3- and 5-year CAGR, volatility.
 
-    Volatility is the sample standard deviation of the change between
-    consecutive ranks, skipping pairs whose older value is null or zero.
+    The period sums need only the 24 newest rows, ranked with a limited
+    window; volatility, the sample standard deviation of the change between
+    consecutive ranks (skipping pairs whose older value is null or zero),
+    walks a company's whole quarterly revenue history, which is bounded by
+    its filings once exact repeats are gone.
     """
-    r = ranked(facts.where(F.col("tag") == "Revenues"), quarterly_only=True)
-    w = Window.partitionBy("ticker", "tag").orderBy("rank")
-    older = F.lead("val").over(w)
-    r = r.withColumn("_change", F.when((older.isNotNull()) & (older != 0), ratio(F.col("val"), older) * 100.0 - 100.0))
-    agg = r.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("n_q_rows"),
+    revenue = facts.where(F.col("tag") == "Revenues")
+    top = ranked(revenue, quarterly_only=True, max_rank=24)
+    sums = top.groupBy("ticker").agg(
         rank_sum(1, 4).alias("s1"),
         rank_sum(5, 8).alias("s5"),
         rank_sum(13, 16).alias("s13"),
         rank_sum(21, 24).alias("s21"),
-        F.stddev_samp("_change").alias("_vol"),
     )
+    history = ranked(revenue, quarterly_only=True)
+    w = Window.partitionBy("ticker", "tag").orderBy("rank")
+    older = F.lead("val").over(w)
+    changes = history.withColumn("_change", F.when(older.isNotNull() & (older != 0), ratio(F.col("val"), older) * 100.0 - 100.0))
+    vol = changes.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_q_rows"), F.stddev_samp("_change").alias("_vol"))
+    agg = vol.join(sums, "ticker")
     n = F.col("n_q_rows")
     return agg.where(n >= 8).select(
         "ticker",
