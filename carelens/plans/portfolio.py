@@ -93,8 +93,8 @@ def compare_portfolios(properties: DataFrame, owners: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(beds.cast("double"), facilities.cast("double")), F.lit(0.0)).alias("avg_beds_per_facility"),
         F.coalesce(F.col("weighted_occupancy"), F.lit(0.0)).alias("weighted_occupancy"),
         F.coalesce(F.col("weighted_rating"), F.lit(0.0)).alias("weighted_rating"),
-        F.coalesce(F.size("states"), F.lit(0)).cast("int").alias("num_states"),
-        F.coalesce(F.size("operators"), F.lit(0)).cast("int").alias("num_operators"),
+        F.when(F.col("states").isNull(), F.lit(0)).otherwise(F.size("states")).cast("int").alias("num_states"),
+        F.when(F.col("operators").isNull(), F.lit(0)).otherwise(F.size("operators")).cast("int").alias("num_operators"),
         "top_state",
         (F.col("top_state_facilities") / facilities.cast("double") * 100.0).alias("top_state_share"),
     )

@@ -28,7 +28,7 @@ def series_latest(series: DataFrame, include_annual: bool = True) -> DataFrame:
     rows = series.where(four_digit_year())
     if not include_annual:
         rows = rows.where(F.col("period") != "M13")
-    order = F.struct(F.col("year").cast("int"), F.col("period"))
+    order = F.struct(F.col("year").try_cast("int"), F.col("period"))
     picked = rows.groupBy("series_id").agg(F.max_by(F.struct("series_name", "year", "period", "value"), order).alias("_p"))
     return picked.select("series_id", "_p.series_name", "_p.year", "_p.period", "_p.value")
 

@@ -56,7 +56,7 @@ def flatten_series_payloads(
         series = series.where(F.col("s.seriesID").startswith(FAMILY_PREFIXES[family]))
     points = series.select(F.col("s.seriesID").alias("series_id"), F.explode("s.data").alias("d"))
     year = F.col("d.year")
-    points = points.where(year.rlike(r"^[0-9]{4}$") & year.cast("int").between(start_year, end_year))
+    points = points.where(year.rlike(r"^[0-9]{4}$") & year.try_cast("int").between(start_year, end_year))
     named = points.join(bounded_broadcast(names, MAX_LOOKUP_ROWS), "series_id", "left")
     value = F.when(F.col("d.value") == "-", F.lit(None).cast("double")).otherwise(F.col("d.value").try_cast("double"))
     return named.select(
