@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.columns import nan_to_null, ratio, starts_q
+from carelens.functions.columns import guarded_ratio, nan_to_null, ratio, starts_q
 from carelens.operators.ranking import rank_sum, ranked
 from carelens.operators.sizing import MAX_LOOKUP_ROWS, bounded_broadcast
 
@@ -147,11 +147,38 @@ def revenue_market_share(facts: DataFrame) -> DataFrame:
     return per_ticker.select("ticker", "newest_end", "revenue", (ratio(F.col("revenue"), total) * 100.0).alias("share"))
 
 
-def size_metrics(facts: DataFrame) -> DataFrame:
-    """Per ticker: latest assets and real estate in billions, trailing revenue in millions."""
+def calendar_trailing(facts: DataFrame) -> DataFrame:
+    """Per ticker and flow tag: the trailing sum at the newest calendar quarter with four quarters.
+
+    Same columns as ``trailing_sum`` (``n_q_rows`` counts calendar quarters),
+    so either basis can feed the metrics.
+    """
+    q = calendar_quarters(facts)
+    return q.groupBy("ticker", "tag").agg(
+        F.max_by("ttm", F.when(F.col("ttm").isNotNull(), F.col("quarter_end"))).alias("ttm"),
+        F.count(F.lit(1)).alias("n_q_rows"),
+        F.max(F.when(F.col("ttm").isNotNull(), F.col("quarter_end"))).alias("as_of"),
+    )
+
+
+def _trailing(facts: DataFrame, period_basis: str) -> DataFrame:
+    """Trailing sums on the ``rows`` basis (four newest Q rows, as filed) or the ``calendar`` basis."""
+    if period_basis == "rows":
+        return trailing_sum(facts)
+    if period_basis == "calendar":
+        return calendar_trailing(facts)
+    raise ValueError(f"period_basis must be 'rows' or 'calendar', not {period_basis!r}")
+
+
+def size_metrics(facts: DataFrame, period_basis: str = "rows") -> DataFrame:
+    """Per ticker: latest assets and real estate in billions, trailing revenue in millions.
+
+    ``period_basis="calendar"`` uses true calendar quarters for the trailing
+    revenue instead of the four newest quarterly-filing rows.
+    """
     tickers = facts.select("ticker").distinct()
     latest = latest_values(facts)
-    trailing = trailing_sum(facts)
+    trailing = _trailing(facts, period_basis)
     t = (
         tickers.join(_latest_val(latest, "Assets", "_assets"), "ticker", "left")
         .join(_latest_val(latest, "RealEstateInvestmentPropertyNet", "_re"), "ticker", "left")
@@ -206,10 +233,13 @@ def growth_metrics(facts: DataFrame) -> DataFrame:
     )
 
 
-def profitability_metrics(facts: DataFrame) -> DataFrame:
-    """Per ticker with four revenue and four net-income Q rows: trailing income, margins, ROE, ROA."""
+def profitability_metrics(facts: DataFrame, period_basis: str = "rows") -> DataFrame:
+    """Per ticker with four revenue and four net-income Q rows: trailing income, margins, ROE, ROA.
+
+    ``period_basis`` chooses the trailing sums as in ``size_metrics``.
+    """
     latest = latest_values(facts)
-    trailing = trailing_sum(facts)
+    trailing = _trailing(facts, period_basis)
     t = (
         _ttm(trailing, "Revenues", "rev")
         .join(_ttm(trailing, "NetIncomeLoss", "ni"), "ticker")
@@ -385,6 +415,20 @@ def metrics_at_asset_dates(facts: DataFrame) -> DataFrame:
     )
 
 
+def with_guarded_company_ratios(metrics: DataFrame) -> DataFrame:
+    """Adds ``debt_to_assets_fraction`` and ``roa_fraction``: 0 when assets are not positive.
+
+    Expects ``total_debt``, ``net_income`` and ``total_assets`` columns, as in
+    the company metric rows of ``metrics_at_asset_dates``.
+    """
+    return metrics.withColumns(
+        {
+            "debt_to_assets_fraction": guarded_ratio("total_debt", "total_assets"),
+            "roa_fraction": guarded_ratio("net_income", "total_assets"),
+        }
+    )
+
+
 # ----------------------------------------------------------------------------
 # Calendar quarters
 

@@ -100,3 +100,19 @@ def test_last_quarter_end_examples(spark):
 def test_sec_financials_rejects_unknown_ticker(spark, sf_small):
     with pytest.raises(ValueError):
         jobs.sec_financials(spark, sf_small, tickers=["NOPE"])
+
+
+def test_calendar_basis_uses_true_quarters(worked_revenue):
+    row = plan.size_metrics(worked_revenue, period_basis="calendar").collect()[0]
+    assert row["ttm_revenue_m"] == pytest.approx(1114637 / 1e6)
+    with pytest.raises(ValueError):
+        plan.size_metrics(worked_revenue, period_basis="months")
+
+
+def test_guarded_company_ratios(spark):
+    df = spark.createDataFrame(
+        [(5e5, 1e5, 1e6), (7.5e5, -5e4, 1e6), (1e5, 1e5, 0.0)], "total_debt double, net_income double, total_assets double"
+    )
+    rows = plan.with_guarded_company_ratios(df).collect()
+    assert [r["debt_to_assets_fraction"] for r in rows] == [0.5, 0.75, 0.0]
+    assert [r["roa_fraction"] for r in rows] == [0.1, -0.05, 0.0]
