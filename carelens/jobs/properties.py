@@ -19,11 +19,12 @@ def build_properties(
 ) -> DataFrame:
     """Attribute current facilities to owners and publish the properties table as a new Parquet version.
 
-    Returns the table as written.
+    The table is partitioned by owner, so readers that want some owners read
+    only their folders. Returns the table as written.
     """
     t = tables(spark, tables_dir)
     props = plan.build_properties(t.facilities, t.owner_patterns, owners)
-    path = write_version(props, output_root(spark, output_dir), "properties")
+    path = write_version(props, output_root(spark, output_dir), "properties", partition_by=["reit_owner"])
     return read_back(spark, path, props.schema)
 
 

@@ -64,7 +64,7 @@ def export_reports(
     root = output_root(spark, output_dir)
     run_id = new_run_id()
     props_df = build_properties(t.facilities, t.owner_patterns, owners)
-    props = read_back(spark, write_version(props_df, root, "properties", run_id=run_id), props_df.schema)
+    props = read_back(spark, write_version(props_df, root, "properties", partition_by=["reit_owner"], run_id=run_id), props_df.schema)
     owner_rows = owner_list(t.owner_patterns, owners)
     order = tenants.owner_positions(owners, t.owner_patterns)
     def write_one(item):

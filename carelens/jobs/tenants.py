@@ -57,7 +57,7 @@ def tenant_report_for_owners(
     root = output_root(spark, output_dir)
     run_id = new_run_id()
     props_df = build_properties(t.facilities, t.owner_patterns, owners)
-    props_path = write_version(props_df, root, "properties", run_id=run_id)
+    props_path = write_version(props_df, root, "properties", partition_by=["reit_owner"], run_id=run_id)
     props = read_back(spark, props_path, props_df.schema)
     owner_rows = owners_of(spark, tables_dir, owners)
     profiles = plan.operator_profiles(props)
