@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.jobs.common import owners_of, properties_of
+from carelens.jobs.common import owners_of, properties_of, tables
 from carelens.plans import portfolio as plan
+from carelens.plans.properties import build_properties
 
 
 def portfolio_metrics(spark: SparkSession, tables_dir: str, owners: Sequence[str] | None = None) -> DataFrame:
@@ -24,3 +25,10 @@ def compare_portfolios(spark: SparkSession, tables_dir: str, owners: Sequence[st
 
 def state_overlap(spark: SparkSession, tables_dir: str, owners: Sequence[str] | None = None) -> DataFrame:
     return plan.state_overlap(properties_of(spark, tables_dir, owners), owners_of(spark, tables_dir, owners))
+
+
+def owner_quality_profile(spark: SparkSession, tables_dir: str, owners: Sequence[str] | None = None) -> DataFrame:
+    """Per owner: inspection, staffing and quality ratings, nurse staffing hours and fines of its facilities."""
+    t = tables(spark, tables_dir)
+    props = build_properties(t.facilities, t.owner_patterns, owners, extra_columns=plan.QUALITY_COLUMNS)
+    return plan.owner_quality_profile(props, owners_of(spark, tables_dir, owners))

@@ -105,3 +105,59 @@ def state_overlap(properties: DataFrame, owners: DataFrame) -> DataFrame:
     counts = _state_counts(properties)
     states = counts.select("state").distinct()
     return dense_cells(states, owners, counts, {"facilities": 0}).select("state", "reit_owner", "facilities")
+
+
+QUALITY_COLUMNS = [
+    "health_inspection_rating",
+    "staffing_rating",
+    "qm_rating",
+    "total_nurse_staffing_hours_per_resident_per_day",
+    "number_of_fines",
+    "total_amount_of_fines_in_dollars",
+]
+
+
+def owner_quality_profile(properties: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per owner: inspection, staffing and quality-measure ratings, nurse staffing and fines.
+
+    ``properties`` must carry ``QUALITY_COLUMNS`` (see ``build_properties``'s
+    ``extra_columns``). Rating means are plain means of known values;
+    staffing hours are weighted by beds over facilities with both known;
+    ``fined_share`` is the percent of facilities with a known fine count above
+    0; ``fines_per_100_beds`` divides all fines by all beds. Owners without
+    facilities get 0 counts and totals and null means.
+    """
+    fines = F.col("number_of_fines")
+    per_owner = properties.groupBy("reit_owner").agg(
+        F.count(F.lit(1)).alias("facilities"),
+        sum_or_zero("number_of_certified_beds").alias("beds"),
+        F.avg("health_inspection_rating").alias("avg_health_inspection_rating"),
+        F.avg("staffing_rating").alias("avg_staffing_rating"),
+        F.avg("qm_rating").alias("avg_qm_rating"),
+        F.try_divide(
+            F.sum(F.col("total_nurse_staffing_hours_per_resident_per_day") * F.col("number_of_certified_beds")),
+            F.sum(
+                F.when(F.col("total_nurse_staffing_hours_per_resident_per_day").isNotNull(), F.col("number_of_certified_beds"))
+            ).cast("double"),
+        ).alias("weighted_staffing_hours"),
+        F.count_if(fines > 0).alias("_fined"),
+        F.count(fines).alias("_known_fines"),
+        sum_or_zero("number_of_fines").alias("fines"),
+        F.coalesce(F.sum("total_amount_of_fines_in_dollars"), F.lit(0.0)).alias("fines_amount"),
+    )
+    t = owners.join(per_owner, "reit_owner", "left")
+    beds = F.coalesce(F.col("beds"), F.lit(0)).cast("long")
+    fines_n = F.coalesce(F.col("fines"), F.lit(0)).cast("long")
+    return t.select(
+        "reit_owner",
+        F.coalesce(F.col("facilities"), F.lit(0)).cast("long").alias("facilities"),
+        beds.alias("beds"),
+        "avg_health_inspection_rating",
+        "avg_staffing_rating",
+        "avg_qm_rating",
+        "weighted_staffing_hours",
+        (F.try_divide(F.col("_fined").cast("double"), F.col("_known_fines").cast("double")) * 100.0).alias("fined_share"),
+        fines_n.alias("fines"),
+        F.coalesce(F.col("fines_amount"), F.lit(0.0)).alias("fines_amount"),
+        F.coalesce(F.try_divide(fines_n.cast("double"), beds.cast("double")) * 100.0, F.lit(0.0)).alias("fines_per_100_beds"),
+    )

@@ -61,3 +61,28 @@ states AS (SELECT DISTINCT state FROM counts)
 SELECT s.state, o.reit_owner, CAST(coalesce(c.n, 0) AS BIGINT) AS facilities
 FROM states s CROSS JOIN owners o LEFT JOIN counts c ON c.state = s.state AND c.reit_owner = o.reit_owner
 """
+
+OWNER_QUALITY_PROFILE_SQL = PROPERTIES_CTE + """,
+q AS (
+    SELECT p.*, f.health_inspection_rating, f.staffing_rating, f.qm_rating,
+           f.total_nurse_staffing_hours_per_resident_per_day AS hours, f.number_of_fines, f.total_amount_of_fines_in_dollars
+    FROM properties p JOIN current_facilities f ON p.cms_certification_number_ccn = f.cms_certification_number_ccn
+),
+per AS (
+    SELECT reit_owner, count(*) AS facilities, CAST(coalesce(sum(number_of_certified_beds), 0) AS BIGINT) AS beds,
+           avg(health_inspection_rating) AS avg_health_inspection_rating, avg(staffing_rating) AS avg_staffing_rating,
+           avg(qm_rating) AS avg_qm_rating,
+           sum(hours * number_of_certified_beds) / nullif(sum(CASE WHEN hours IS NOT NULL THEN number_of_certified_beds END), 0)
+               AS weighted_staffing_hours,
+           count(*) FILTER (WHERE number_of_fines > 0) AS fined, count(number_of_fines) AS known_fines,
+           CAST(coalesce(sum(number_of_fines), 0) AS BIGINT) AS fines,
+           coalesce(sum(total_amount_of_fines_in_dollars), 0) AS fines_amount
+    FROM q GROUP BY reit_owner
+)
+SELECT o.reit_owner, CAST(coalesce(p.facilities, 0) AS BIGINT) AS facilities, CAST(coalesce(p.beds, 0) AS BIGINT) AS beds,
+       p.avg_health_inspection_rating, p.avg_staffing_rating, p.avg_qm_rating, p.weighted_staffing_hours,
+       p.fined / nullif(p.known_fines, 0) * 100 AS fined_share, CAST(coalesce(p.fines, 0) AS BIGINT) AS fines,
+       coalesce(p.fines_amount, 0) AS fines_amount,
+       coalesce(coalesce(p.fines, 0) / nullif(coalesce(p.beds, 0), 0) * 100, 0) AS fines_per_100_beds
+FROM owners o LEFT JOIN per p ON o.reit_owner = p.reit_owner
+"""

@@ -67,6 +67,7 @@ def build_properties(
     owner_patterns: DataFrame,
     owners: Sequence[str] | None = None,
     literal: bool = False,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Attribute current facilities to owners by operator-name patterns.
 
@@ -74,9 +75,11 @@ def build_properties(
     appears under both. The plan: latest record per provider (one aggregation
     keyed by provider number), distinct chain names matched against the
     broadcast patterns, and an equi join of the facilities to the resulting
-    (owner, chain) map, broadcast when its size allows.
+    (owner, chain) map, broadcast when its size allows. ``extra_columns``
+    carries further facility columns through, after the standard ones.
     """
-    current = current_facilities(facilities, PROPERTY_SOURCE_COLUMNS)
+    extras = [c for c in extra_columns if c not in PROPERTY_SOURCE_COLUMNS]
+    current = current_facilities(facilities, PROPERTY_SOURCE_COLUMNS + extras)
     patterns = normalized_patterns(owner_patterns, owners, literal)
     chain_map = owner_chain_map(facilities.select("chain_name"), patterns)
     chain_map = bounded_broadcast(chain_map, MAX_CHAIN_MAP_ROWS, reuse=True)
@@ -94,6 +97,7 @@ def build_properties(
         "number_of_certified_beds",
         "average_number_of_residents_per_day",
         occupancy_percent().alias("occupancy_rate"),
+        *extras,
     )
 
 

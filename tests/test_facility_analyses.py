@@ -27,6 +27,7 @@ CASES = [
     (portfolio.portfolio_distributions, portfolio_sql.PORTFOLIO_DISTRIBUTIONS_SQL),
     (portfolio.compare_portfolios, portfolio_sql.COMPARE_PORTFOLIOS_SQL),
     (portfolio.state_overlap, portfolio_sql.STATE_OVERLAP_SQL),
+    (portfolio.owner_quality_profile, portfolio_sql.OWNER_QUALITY_PROFILE_SQL),
     (occupancy.portfolio_occupancy, occupancy_sql.PORTFOLIO_OCCUPANCY_SQL),
     (occupancy.occupancy_by_state, occupancy_sql.OCCUPANCY_BY_STATE_SQL),
     (occupancy.occupancy_histogram, occupancy_sql.OCCUPANCY_HISTOGRAM_SQL),
