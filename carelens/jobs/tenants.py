@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,9 +62,15 @@ def tenant_report_for_owners(
     props = read_back(spark, props_path, props_df.schema)
     owner_rows = owners_of(spark, tables_dir, owners)
     profiles = plan.operator_profiles(props)
-    profiles_path = write_version(profiles, root, "reports/tenant/operator_profiles", partition_by=["reit_owner"], run_id=run_id, log=False)
     conc = plan.tenant_concentration(props, owner_rows)
-    conc_path = write_version(conc, root, "reports/tenant/tenant_concentration", partition_by=["reit_owner"], run_id=run_id, log=False)
+
+    def export(item):
+        name, df = item
+        return write_version(df, root, f"reports/tenant/{name}", partition_by=["reit_owner"], run_id=run_id, log=False)
+
+    # The two reports are independent jobs over the written properties; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        profiles_path, conc_path = pool.map(export, [("operator_profiles", profiles), ("tenant_concentration", conc)])
     log_versions(
         spark,
         root,
