@@ -141,6 +141,7 @@ def revenue_market_share(facts: DataFrame) -> DataFrame:
     """Each company's share of quarterly revenue reported at the newest period end across companies."""
     q = facts.where((F.col("tag") == "Revenues") & starts_q() & F.col("val").isNotNull()).distinct()
     newest = q.agg(F.max("end").alias("newest_end"))
+    # A global aggregate: exactly one row to broadcast.
     at_newest = q.join(F.broadcast(newest), q["end"] == newest["newest_end"])
     per_ticker = at_newest.groupBy("ticker", "newest_end").agg(F.sum("val").cast("decimal(38,6)").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("newest_end"))
@@ -322,6 +323,7 @@ def category_leaders(facts: DataFrame, companies: DataFrame) -> DataFrame:
     long = scorecard_long(facts, companies, rounded=False).where(F.col("value").isNotNull())
     spark = facts.sparkSession
     directions = spark.createDataFrame([(m, -1.0 if low else 1.0) for m, low in LEADER_METRICS], "metric string, _sign double")
+    # One row per leader metric, a fixed list.
     signed = long.join(F.broadcast(directions), "metric")
     w = Window.partitionBy("metric").orderBy(F.desc(F.col("value") * F.col("_sign")), F.asc("ticker"))
     return signed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select("metric", "ticker", "value")

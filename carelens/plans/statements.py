@@ -117,6 +117,7 @@ def statement_trend(statements: DataFrame, lines: Sequence[tuple[str, str]] = tu
     """Non-null values of chosen (sheet, line label) pairs by period; labels match exactly."""
     spark = statements.sparkSession
     chosen = spark.createDataFrame(list(lines), "sheet string, line_item string")
+    # The caller's own short list of lines.
     rows = statements.where(F.col("value").isNotNull()).join(F.broadcast(chosen), ["sheet", "line_item"])
     return rows.select("ticker", "sheet", "line_item", "row_no", "period_no", "period", "value")
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelens import schemas
+from carelens.operators.sizing import MAX_LOOKUP_ROWS, bounded_broadcast
 from carelens.plans.deficiencies import citation_records, parse_deficiency_pages
 from carelens.sources.pages import page_schema, quarantined
 
@@ -93,7 +94,8 @@ def _committed_rows(spark: SparkSession, sink: str, part: str, schema: str) -> D
         rows.schema
     except Exception:
         return spark.createDataFrame([], schema)
-    return rows.join(F.broadcast(log.select("batch_id", "attempt")), ["batch_id", "attempt"], "left_semi")
+    commits = bounded_broadcast(log.select("batch_id", "attempt"), MAX_LOOKUP_ROWS)
+    return rows.join(commits, ["batch_id", "attempt"], "left_semi")
 
 
 def streamed_pages(spark: SparkSession, sink_dir: str) -> DataFrame:
