@@ -173,3 +173,29 @@ def test_provider_contract_counts_repeated_numbers(spark):
     df = spark.createDataFrame(rows, "cms_certification_number_ccn string, provider_name string, state string")
     counts = dict(quality.rule_counts(quality.audit(df, quality.provider_rules())))
     assert counts == {"number_null_or_not_6_chars": 1, "number_repeated": 2, "name_null": 1, "state_not_2_chars": 1}
+
+
+def test_pattern_matching_options(spark):
+    from carelens.plans.properties import build_properties, match_facilities_to_patterns
+
+    fac = spark.createDataFrame(
+        [
+            ("000001", "Alpha Care Group", dt.date(2025, 9, 1)),
+            ("000002", " alpha care group ", dt.date(2025, 9, 1)),
+            ("000003", "Beta (North)", dt.date(2025, 9, 1)),
+            ("000004", None, dt.date(2025, 9, 1)),
+            ("000001", "Gamma", dt.date(2024, 9, 1)),
+        ],
+        "cms_certification_number_ccn string, chain_name string, processing_date date",
+    )
+    for c in ("provider_name", "citytown", "state", "ownership_type"):
+        fac = fac.withColumn(c, F.lit(None).cast("string"))
+    for c in ("overall_rating", "number_of_certified_beds"):
+        fac = fac.withColumn(c, F.lit(None).cast("int"))
+    fac = fac.withColumn("average_number_of_residents_per_day", F.lit(None).cast("double"))
+    got = sorted(r["cms_certification_number_ccn"] for r in match_facilities_to_patterns(fac, ["alpha care"], "x").collect())
+    assert got == ["000001", "000002"]
+    assert match_facilities_to_patterns(fac, [], "x").count() == 0
+    patterns = spark.createDataFrame([("B", "beta (north)"), ("B", "beta (north)")], "reit_owner string, pattern string")
+    assert build_properties(fac, patterns).count() == 0
+    assert build_properties(fac, patterns, literal=True).select("operator").collect()[0]["operator"] == "BETA (NORTH)"
