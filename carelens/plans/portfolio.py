@@ -10,17 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.columns import sorted_distinct, sum_or_zero, weighted_mean_known
+from carelens.functions.columns import sorted_distinct, sum_or_zero
 from carelens.operators.grid import dense_cells
 
 
 
-def _owner_totals(properties: DataFrame) -> DataFrame:
-    return properties.groupBy("reit_owner").agg(
+def _partials(properties: DataFrame) -> DataFrame:
+    """Per owner, state and operator: counts, beds and the sums behind the bed-weighted means.
+
+    Owner totals and per-state counts both derive from these rows, so a
+    comparison that needs both aggregates the facility rows once.
+    """
+    occ, rating, beds = F.col("occupancy_rate"), F.col("overall_rating"), F.col("number_of_certified_beds")
+    return properties.groupBy("reit_owner", "state", "operator").agg(
         F.count(F.lit(1)).alias("facilities"),
         sum_or_zero("number_of_certified_beds").alias("beds"),
-        weighted_mean_known("occupancy_rate", "number_of_certified_beds").alias("weighted_occupancy"),
-        weighted_mean_known("overall_rating", "number_of_certified_beds").alias("weighted_rating"),
+        F.sum(F.when(occ.isNotNull() & beds.isNotNull(), occ * beds)).alias("occ_w"),
+        F.sum(F.when(occ.isNotNull(), beds)).alias("occ_beds"),
+        F.sum(F.when(rating.isNotNull() & beds.isNotNull(), rating.cast("double") * beds)).alias("rating_w"),
+        F.sum(F.when(rating.isNotNull(), beds)).alias("rating_beds"),
+    )
+
+
+def _owner_totals(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("reit_owner").agg(
+        F.sum("facilities").alias("facilities"),
+        F.sum("beds").alias("beds"),
+        F.coalesce(F.try_divide(F.sum("occ_w"), F.sum("occ_beds").cast("double")), F.lit(0.0)).alias("weighted_occupancy"),
+        F.coalesce(F.try_divide(F.sum("rating_w"), F.sum("rating_beds").cast("double")), F.lit(0.0)).alias("weighted_rating"),
         sorted_distinct("state").alias("states"),
         sorted_distinct("operator").alias("operators"),
     )
@@ -32,7 +49,7 @@ def portfolio_metrics(properties: DataFrame, owners: DataFrame) -> DataFrame:
     Every requested owner gets a row; one without facilities gets zeros and
     empty lists.
     """
-    t = owners.join(_owner_totals(properties), "reit_owner", "left")
+    t = owners.join(_owner_totals(_partials(properties)), "reit_owner", "left")
     states = F.coalesce(F.col("states"), F.array().cast("array<string>"))
     operators = F.coalesce(F.col("operators"), F.array().cast("array<string>"))
     return t.select(
@@ -66,8 +83,8 @@ def portfolio_distributions(properties: DataFrame) -> DataFrame:
     )
 
 
-def _state_counts(properties: DataFrame) -> DataFrame:
-    return properties.where(F.col("state").isNotNull()).groupBy("reit_owner", "state").agg(F.count(F.lit(1)).alias("facilities"))
+def _state_counts(partials: DataFrame) -> DataFrame:
+    return partials.where(F.col("state").isNotNull()).groupBy("reit_owner", "state").agg(F.sum("facilities").alias("facilities"))
 
 
 def compare_portfolios(properties: DataFrame, owners: DataFrame) -> DataFrame:
@@ -75,10 +92,11 @@ def compare_portfolios(properties: DataFrame, owners: DataFrame) -> DataFrame:
 
     Ties for the top state go to the alphabetically first state.
     """
-    totals = _owner_totals(properties)
+    partials = _partials(properties)
+    totals = _owner_totals(partials)
     w = Window.partitionBy("reit_owner").orderBy(F.desc("facilities"), F.asc("state"))
     top = (
-        _state_counts(properties)
+        _state_counts(partials)
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
         .select("reit_owner", F.col("state").alias("top_state"), F.col("facilities").alias("top_state_facilities"))
@@ -102,7 +120,7 @@ def compare_portfolios(properties: DataFrame, owners: DataFrame) -> DataFrame:
 
 def state_overlap(properties: DataFrame, owners: DataFrame) -> DataFrame:
     """State by owner facility counts in long form, zero-filled for owners absent from a state."""
-    counts = _state_counts(properties)
+    counts = properties.where(F.col("state").isNotNull()).groupBy("reit_owner", "state").agg(F.count(F.lit(1)).alias("facilities"))
     states = counts.select("state").distinct()
     return dense_cells(states, owners, counts, {"facilities": 0}).select("state", "reit_owner", "facilities")
 
