@@ -7,7 +7,8 @@ sink:
 * valid pages go to ``{sink}/pages/batch_id=N/attempt=A``, unparsable pages to
   ``{sink}/quarantine/batch_id=N/attempt=A`` with the reason;
 * only after both writes succeed is ``(batch_id, attempt)`` appended to the
-  commit log ``{sink}/_commits``;
+  commit log ``{sink}/_commits``, partitioned by batch id so that checking one
+  batch reads one folder however long the stream has run;
 * a batch id already in the log is skipped, so a batch replayed after a
   restart is never written twice, and an attempt that died half-way is never
   read because it was never logged.
@@ -32,22 +33,30 @@ from carelens.operators.sizing import MAX_LOOKUP_ROWS, bounded_broadcast
 from carelens.plans.deficiencies import citation_records, parse_deficiency_pages
 from carelens.sources.pages import page_schema, quarantined
 
-_COMMITS_SCHEMA = "batch_id bigint, attempt string, committed_at timestamp"
+_COMMITS_SCHEMA = "attempt string, committed_at timestamp, batch_id bigint"
+_COMMITS_COLUMNS = ["batch_id", "attempt", "committed_at"]
 
 
 def _committed(spark: SparkSession, sink: str) -> DataFrame:
     try:
-        log = spark.read.schema(_COMMITS_SCHEMA).parquet(f"{sink}/_commits")
+        log = spark.read.schema(_COMMITS_SCHEMA).parquet(f"{sink}/_commits").select(*_COMMITS_COLUMNS)
         log.limit(1).count()
         return log
     except Exception:
         return spark.createDataFrame([], _COMMITS_SCHEMA)
 
 
+def _is_committed(spark: SparkSession, sink: str, batch_id: int) -> bool:
+    try:
+        return spark.read.schema("attempt string").parquet(f"{sink}/_commits/batch_id={batch_id}").limit(1).count() > 0
+    except Exception:
+        return False
+
+
 def _batch_writer(sink: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _committed(spark, sink).where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        if _is_committed(spark, sink, batch_id):
             return
         attempt = "a" + uuid.uuid4().hex[:12]
         parsed = parse_deficiency_pages(batch).persist()
@@ -59,7 +68,7 @@ def _batch_writer(sink: str):
         entry = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").withColumn(
             "committed_at", F.current_timestamp()
         )
-        entry.coalesce(1).write.mode("append").parquet(f"{sink}/_commits")
+        entry.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(f"{sink}/_commits")
 
     return write_batch
 
