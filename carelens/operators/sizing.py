@@ -35,3 +35,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int, reuse: bool = False) -> Data
     if reuse:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int, reuse: bool = False) -> tuple[DataFrame, bool]:
+    """``(frame, broadcast)``: the frame to join with and whether it is broadcast."""
+    if reuse:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if row_count_at_most(df, max_rows):
+        return F.broadcast(df), True
+    return df, False

@@ -1,0 +1,39 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+``join_small_map`` joins a large table to a smaller map on one key. When the
+map is proven small it is broadcast and no row moves. Otherwise the join is
+salted: each large-side row gets one of ``buckets`` salt values from a hash
+of its own columns, and every map row is repeated once per salt value, so a
+hot key (an operator holding a tenth of all facilities, say) is spread over
+``buckets`` tasks instead of one. The hash makes the salt deterministic, so a
+retried task sends every row to the same place again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carelens.operators.sizing import broadcast_if_small
+
+DEFAULT_SALT_BUCKETS = 32
+
+
+def join_small_map(
+    large: DataFrame,
+    small: DataFrame,
+    key: str,
+    max_broadcast_rows: int,
+    salt_columns: Sequence[str],
+    buckets: int = DEFAULT_SALT_BUCKETS,
+    reuse: bool = True,
+) -> DataFrame:
+    """Inner join of ``large`` and ``small`` on ``key``: broadcast when small enough, salted otherwise."""
+    side, broadcast = broadcast_if_small(small, max_broadcast_rows, reuse=reuse)
+    if broadcast:
+        return large.join(side, key, "inner")
+    salted_large = large.withColumn("_salt", F.pmod(F.xxhash64(*salt_columns), F.lit(buckets)))
+    salted_small = side.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return salted_large.join(salted_small, [key, "_salt"], "inner").drop("_salt")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import capped_occupancy_fraction, norm_text, occupancy_percent
 from carelens.operators.matching import chain_pattern_matches, normalized_patterns, owner_chain_map
-from carelens.operators.sizing import MAX_CHAIN_MAP_ROWS, bounded_broadcast
+from carelens.operators.sizing import MAX_CHAIN_MAP_ROWS
+from carelens.operators.skew import join_small_map
 from carelens.operators.snapshots import CCN, current_facilities
 
 PROPERTY_SOURCE_COLUMNS = [
@@ -68,6 +69,7 @@ def build_properties(
     owners: Sequence[str] | None = None,
     literal: bool = False,
     extra_columns: Sequence[str] = (),
+    max_broadcast_rows: int = MAX_CHAIN_MAP_ROWS,
 ) -> DataFrame:
     """Attribute current facilities to owners by operator-name patterns.
 
@@ -75,15 +77,16 @@ def build_properties(
     appears under both. The plan: latest record per provider (one aggregation
     keyed by provider number), distinct chain names matched against the
     broadcast patterns, and an equi join of the facilities to the resulting
-    (owner, chain) map, broadcast when its size allows. ``extra_columns``
-    carries further facility columns through, after the standard ones.
+    (owner, chain) map, broadcast when it holds at most ``max_broadcast_rows``
+    rows and otherwise joined with a salted key so that a dominant operator
+    spreads over many tasks. ``extra_columns`` carries further facility
+    columns through, after the standard ones.
     """
     extras = [c for c in extra_columns if c not in PROPERTY_SOURCE_COLUMNS]
     current = current_facilities(facilities, PROPERTY_SOURCE_COLUMNS + extras)
     patterns = normalized_patterns(owner_patterns, owners, literal)
     chain_map = owner_chain_map(facilities.select("chain_name"), patterns)
-    chain_map = bounded_broadcast(chain_map, MAX_CHAIN_MAP_ROWS, reuse=True)
-    joined = current.join(chain_map, "chain_name", "inner")
+    joined = join_small_map(current, chain_map, "chain_name", max_broadcast_rows, salt_columns=[CCN])
     return joined.select(
         "reit_owner",
         CCN,

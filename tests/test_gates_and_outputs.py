@@ -99,3 +99,36 @@ def test_scans_prune_columns_and_push_filters(spark, sf_small):
     assert "EqualTo(tag,Revenues)" in text
     text = _plan_text(properties.with_guarded_ratios(spark, sf_small))
     assert "ReadSchema: struct<cms_certification_number_ccn:string,number_of_certified_beds:int," in text
+
+
+def test_salted_join_matches_broadcast_join(spark, sf_small):
+    from carelens.plans.properties import build_properties
+
+    t = TableSet(spark, sf_small)
+    broadcast = sorted(build_properties(t.facilities, t.owner_patterns).collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = build_properties(t.facilities, t.owner_patterns, max_broadcast_rows=0)
+        plan = _plan_text(salted)
+        assert "SortMergeJoin" in plan and "xxhash64" in plan
+        assert sorted(salted.collect()) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_plan_does_not_grow_with_owners(spark, sf_small):
+    from carelens.operators.matching import owner_list
+    from carelens.plans import tenants as plan
+    from carelens.plans.properties import build_properties
+
+    t = TableSet(spark, sf_small)
+    rows = [tuple(r) for r in t.owner_patterns.collect()]
+    few = spark.createDataFrame(rows, t.owner_patterns.schema)
+    # Made-up extra owners reusing the same patterns, to compare plan sizes.
+    many = spark.createDataFrame(rows + [(o + "X", p) for o, p in rows], t.owner_patterns.schema)
+    sizes = []
+    for patterns in (few, many):
+        df = plan.tenant_concentration(build_properties(t.facilities, patterns), owner_list(patterns))
+        sizes.append(len(df._jdf.queryExecution().executedPlan().toString().splitlines()))
+    assert sizes[0] == sizes[1]
