@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import norm_text
 from carelens.jobs.common import tables
+from carelens.operators.sizing import MAX_LOOKUP_ROWS, bounded_broadcast
 from carelens.plans import financials, quality
 from carelens.plans.publish import GateResult, write_audit_publish
 from carelens.plans.series import EMPLOYMENT_PREFIX, PRICE_PREFIX, four_digit_year
@@ -48,7 +49,7 @@ def facts_batch(facts: DataFrame, companies: DataFrame, tickers: Sequence[str] |
             raise ValueError(f"unknown tickers: {', '.join(sorted(missing))}")
         wanted = facts.where(F.col("ticker").isin(list(tickers)))
     else:
-        wanted = facts.join(companies.select("ticker"), "ticker", "left_semi")
+        wanted = facts.join(bounded_broadcast(companies.select("ticker"), MAX_LOOKUP_ROWS), "ticker", "left_semi")
     return wanted.where(
         (F.col("taxonomy") == "us-gaap")
         & (F.col("unit") == "USD")
