@@ -53,7 +53,7 @@ def chain_pattern_matches(chain_names: DataFrame, patterns: DataFrame) -> DataFr
     stream through a nested-loop join evaluated with ``regexp_like``.
     """
     names = chain_names.select("chain_name").where(F.col("chain_name").isNotNull()).distinct()
-    pats = bounded_broadcast(patterns, MAX_PATTERN_ROWS)
+    pats = bounded_broadcast(patterns, MAX_PATTERN_ROWS, reuse=True)
     cond = F.regexp_like(F.upper(names["chain_name"]), pats["regex"])
     return names.join(pats, cond, "inner").select("reit_owner", "pattern", "chain_name")
 

@@ -132,3 +132,19 @@ def test_plan_does_not_grow_with_owners(spark, sf_small):
         df = plan.tenant_concentration(build_properties(t.facilities, patterns), owner_list(patterns))
         sizes.append(len(df._jdf.queryExecution().executedPlan().toString().splitlines()))
     assert sizes[0] == sizes[1]
+
+
+def test_owner_arguments_are_upper_cased_and_unknown_owners_get_zeros(spark, sf_small):
+    owner = TableSet(spark, sf_small).owner_patterns.agg(F.min("reit_owner")).first()[0]
+    rows = {r["reit_owner"]: r for r in tenants.tenant_concentration(spark, sf_small, owners=[owner.lower(), "nobody"]).collect()}
+    assert set(rows) == {owner, "NOBODY"}
+    assert rows["NOBODY"]["num_operators"] == 0 and rows["NOBODY"]["hhi"] == 0.0
+
+
+def test_series_latest_without_annual_averages(spark, sf_small):
+    from carelens.jobs import series
+
+    with_annual = {r["series_id"]: r["period"] for r in series.series_latest(spark, sf_small).collect()}
+    without = {r["series_id"]: r["period"] for r in series.series_latest(spark, sf_small, include_annual=False).collect()}
+    assert set(with_annual) == set(without)
+    assert "M13" not in without.values()
