@@ -77,23 +77,31 @@ def clean_text(c: str):
 
 
 def declared_counts(parsed: DataFrame) -> DataFrame:
-    """Per dataset: declared row count, records received, pages received and unparsable pages."""
-    latest = latest_valid_pages(parsed).groupBy("dataset_id").agg(
-        F.coalesce(F.sum(F.size(F.coalesce("page.results", F.array()))), F.lit(0)).cast("long").alias("received_records"),
-        F.countDistinct("page_offset").alias("pages"),
-    )
-    per_dataset = parsed.groupBy("dataset_id").agg(
-        F.coalesce(F.max(F.when(F.col("valid"), F.col("page.count"))), F.lit(0)).cast("long").alias("declared_count"),
-        F.count_if(~F.col("valid")).alias("unparsable_pages"),
-    )
-    t = per_dataset.join(latest, "dataset_id", "left")
-    return t.select(
+    """Per dataset: declared row count, records received, pages received and unparsable pages.
+
+    Each page is reduced to a small summary (validity, declared count, number
+    of records) where it is parsed; one window over (dataset, offset) marks
+    the counted fetch and one aggregate per dataset finishes, so bodies are
+    parsed once and never shuffled.
+    """
+    summaries = parsed.select(
         "dataset_id",
-        "declared_count",
-        F.coalesce("received_records", F.lit(0)).cast("long").alias("received_records"),
-        F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
-        F.col("unparsable_pages").cast("long").alias("unparsable_pages"),
+        "page_offset",
+        "fetched_at",
+        "page_id",
+        "valid",
+        F.col("page.count").alias("declared"),
+        F.coalesce(F.size("page.results"), F.lit(0)).alias("n_records"),
+    )
+    w = Window.partitionBy("dataset_id", "page_offset").orderBy(F.desc("valid"), F.desc("fetched_at"), F.desc("page_id"))
+    marked = summaries.withColumn("counted", F.col("valid") & (F.row_number().over(w) == 1))
+    per_dataset = marked.groupBy("dataset_id").agg(
+        F.coalesce(F.max(F.when(F.col("valid"), F.col("declared"))), F.lit(0)).cast("long").alias("declared_count"),
+        F.coalesce(F.sum(F.when(F.col("counted"), F.col("n_records"))), F.lit(0)).cast("long").alias("received_records"),
+        F.countDistinct(F.when(F.col("valid"), F.col("page_offset"))).cast("long").alias("pages"),
+        F.count_if(~F.col("valid")).cast("long").alias("unparsable_pages"),
     )
+    return per_dataset.select("dataset_id", "declared_count", "received_records", "pages", "unparsable_pages")
 
 
 # Fields of one quality-measure record of the provider data source.
