@@ -17,7 +17,10 @@ Spark's checkpoint records which files each batch consumed, so a restart
 resumes where the stream stopped. The final citation table is computed on
 read: the latest valid fetch of each (dataset, offset) among committed pages,
 exploded into records, which equals the batch ingest over the same pages
-whatever the order or grouping of arrival.
+whatever the order or grouping of arrival. ``compact_stream`` folds the
+committed pages into a versioned snapshot of the winning fetches, so a read
+covers the newest snapshot plus the batches committed after it rather than
+the stream's whole history.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carelens import schemas
 from carelens.operators.sizing import MAX_LOOKUP_ROWS, bounded_broadcast
 from carelens.plans.deficiencies import citation_records, parse_deficiency_pages
-from carelens.sources.pages import page_schema, quarantined
+from carelens.sources.pages import latest_valid_pages, page_schema, quarantined
 
 _COMMITS_SCHEMA = "attempt string, committed_at timestamp, batch_id bigint"
 _COMMITS_COLUMNS = ["batch_id", "attempt", "committed_at"]
@@ -96,32 +99,78 @@ def start_deficiency_stream(
     return writer.start()
 
 
-def _committed_rows(spark: SparkSession, sink: str, part: str, schema: str) -> DataFrame:
-    log = _committed(spark, sink)
+def _committed_rows(spark: SparkSession, sink: str, part: str, empty: DataFrame) -> DataFrame:
+    """Rows of ``part`` written by committed attempts, with their ``batch_id``."""
     try:
         rows = spark.read.parquet(f"{sink}/{part}")
         rows.schema
     except Exception:
-        return spark.createDataFrame([], schema)
-    commits = bounded_broadcast(log.select("batch_id", "attempt"), MAX_LOOKUP_ROWS)
-    return rows.join(commits, ["batch_id", "attempt"], "left_semi")
+        return empty.withColumn("batch_id", F.lit(None).cast("long"))
+    commits = bounded_broadcast(_committed(spark, sink).select("batch_id", "attempt"), MAX_LOOKUP_ROWS)
+    return rows.join(commits, ["batch_id", "attempt"], "left_semi").select(*empty.columns, "batch_id")
 
 
-def streamed_pages(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Parsed valid pages of every committed batch."""
+_PAGE_COLUMNS = ["page_id", "dataset_id", "page_offset", "fetched_at", "valid", "page"]
+
+
+def _empty_pages(spark: SparkSession) -> DataFrame:
     body = page_schema(schemas.DEFICIENCY_RECORD_FIELDS).simpleString()
-    empty = f"page_id bigint, dataset_id string, page_offset bigint, fetched_at timestamp, valid boolean, page {body}"
-    return _committed_rows(spark, sink_dir, "pages", empty)
+    return spark.createDataFrame(
+        [], f"page_id bigint, dataset_id string, page_offset bigint, fetched_at timestamp, valid boolean, page {body}"
+    )
+
+
+def _latest_compaction(spark: SparkSession, sink: str):
+    """(folder, last batch id folded in) of the newest compaction, or None."""
+    try:
+        log = spark.read.schema("path string, upto_batch_id bigint, committed_at timestamp").parquet(f"{sink}/_compactions")
+        row = log.orderBy(F.desc("upto_batch_id"), F.desc("committed_at")).first()
+    except Exception:
+        return None
+    return (row["path"], row["upto_batch_id"]) if row else None
+
+
+def streamed_pages(spark: SparkSession, sink_dir: str, upto_batch_id: int | None = None) -> DataFrame:
+    """Parsed valid pages: the newest compaction plus every batch committed after it."""
+    empty = _empty_pages(spark)
+    batches = _committed_rows(spark, sink_dir, "pages", empty)
+    if upto_batch_id is not None:
+        batches = batches.where(F.col("batch_id") <= upto_batch_id)
+    compaction = _latest_compaction(spark, sink_dir)
+    if compaction is None:
+        return batches.select(*_PAGE_COLUMNS)
+    path, folded = compaction
+    snapshot = spark.read.schema(empty.schema).parquet(path)
+    return snapshot.unionByName(batches.where(F.col("batch_id") > folded).select(*_PAGE_COLUMNS))
 
 
 def streamed_quarantine(spark: SparkSession, sink_dir: str) -> DataFrame:
-    empty = "page_id bigint, dataset_id string, page_offset bigint, fetched_at timestamp, reason string"
-    return _committed_rows(spark, sink_dir, "quarantine", empty)
+    empty = spark.createDataFrame([], "page_id bigint, dataset_id string, page_offset bigint, fetched_at timestamp, reason string")
+    return _committed_rows(spark, sink_dir, "quarantine", empty).drop("batch_id")
+
+
+def compact_stream(spark: SparkSession, sink_dir: str) -> str | None:
+    """Write the latest valid fetch of every page committed so far as a new snapshot; returns its folder.
+
+    Earlier snapshots and batch folders stay; readers move to the new
+    snapshot once it is logged. Returns None when nothing is committed yet.
+    """
+    upto = _committed(spark, sink_dir).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    pages = latest_valid_pages(streamed_pages(spark, sink_dir, upto))
+    path = f"{sink_dir}/compacted/upto={upto}_{uuid.uuid4().hex[:8]}"
+    pages.select(*_PAGE_COLUMNS).write.mode("errorifexists").parquet(path)
+    entry = spark.createDataFrame([(path, upto)], "path string, upto_batch_id bigint").withColumn(
+        "committed_at", F.current_timestamp()
+    )
+    entry.coalesce(1).write.mode("append").parquet(f"{sink_dir}/_compactions")
+    return path
 
 
 def stream_result(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The citation table the stream has produced so far."""
-    records = citation_records(streamed_pages(spark, sink_dir).drop("batch_id", "attempt"))
+    records = citation_records(streamed_pages(spark, sink_dir))
     return records.select(
         "page_id",
         "cms_certification_number_ccn",

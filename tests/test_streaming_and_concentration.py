@@ -108,3 +108,19 @@ def test_concentration_matches_brute_force(spark, beds_by_owner):
         hhi, t1, t3, n = expected[r["reit_owner"]]
         assert abs(r["hhi"] - hhi) < 1e-6 and abs(r["top1"] - t1) < 1e-9 and abs(r["top3"] - t3) < 1e-9
         assert r["n_members"] == n
+
+
+def test_compaction_keeps_the_result(spark, tmp_path):
+    pages = _pages(spark)
+    landing, sink, checkpoint = (str(tmp_path / n) for n in ("landing", "sink", "checkpoint"))
+    assert deficiency_stream.compact_stream(spark, sink) is None
+    pages.where(F.col("page_id") <= 3).coalesce(1).write.parquet(landing, mode="append")
+    deficiency_stream.run_to_completion(spark, landing, sink, checkpoint)
+    snapshot = deficiency_stream.compact_stream(spark, sink)
+    assert snapshot is not None and os.path.isdir(snapshot)
+    pages.where(F.col("page_id") > 3).coalesce(1).write.parquet(landing, mode="append")
+    streamed = deficiency_stream.run_to_completion(spark, landing, sink, checkpoint)
+    batch = deficiencies(pages).select(*streamed.columns)
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+    deficiency_stream.compact_stream(spark, sink)
+    assert sorted(deficiency_stream.stream_result(spark, sink).collect()) == sorted(batch.collect())
