@@ -25,16 +25,19 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, reuse: bool = False) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int, reuse: bool = False, bound_by: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when ``df`` is proven to hold at most ``max_rows`` rows, else ``df``.
 
     With ``reuse`` the derived table is persisted, so the job that counts it
     also materializes it and the join that follows reads those blocks instead
     of deriving it again (lost blocks are recomputed from the plan).
+    ``bound_by`` names a table at least as large as ``df`` (for example the
+    raw table ``df`` filters and de-duplicates); counting it is the cheaper
+    proof.
     """
     if reuse:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    return F.broadcast(df) if row_count_at_most(df if bound_by is None else bound_by, max_rows) else df
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int, reuse: bool = False) -> tuple[DataFrame, bool]:

@@ -85,7 +85,7 @@ def build_properties(
     extras = [c for c in extra_columns if c not in PROPERTY_SOURCE_COLUMNS]
     current = current_facilities(facilities, PROPERTY_SOURCE_COLUMNS + extras)
     patterns = normalized_patterns(owner_patterns, owners, literal)
-    chain_map = owner_chain_map(facilities.select("chain_name"), patterns)
+    chain_map = owner_chain_map(facilities.select("chain_name"), patterns, owner_patterns)
     joined = join_small_map(current, chain_map, "chain_name", max_broadcast_rows, salt_columns=[CCN])
     return joined.select(
         "reit_owner",
@@ -125,7 +125,7 @@ def owner_operator_links(facilities: DataFrame, owner_patterns: DataFrame) -> Da
     current = current_facilities(facilities, [CCN, "chain_name", "processing_date"])
     chain_counts = current.where(F.col("chain_name").isNotNull()).groupBy("chain_name").agg(F.count(F.lit(1)).alias("facilities"))
     patterns = normalized_patterns(owner_patterns)
-    hits = chain_pattern_matches(chain_counts.select("chain_name"), patterns)
+    hits = chain_pattern_matches(chain_counts.select("chain_name"), patterns, owner_patterns)
     hits = hits.join(chain_counts, "chain_name", "inner")
     all_patterns = patterns.select("reit_owner", "pattern")
     linked = all_patterns.join(hits, ["reit_owner", "pattern"], "left")
