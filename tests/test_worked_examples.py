@@ -199,3 +199,22 @@ def test_pattern_matching_options(spark):
     patterns = spark.createDataFrame([("B", "beta (north)"), ("B", "beta (north)")], "reit_owner string, pattern string")
     assert build_properties(fac, patterns).count() == 0
     assert build_properties(fac, patterns, literal=True).select("operator").collect()[0]["operator"] == "BETA (NORTH)"
+
+
+def test_fixed_scale_currency_and_thousands(spark):
+    from carelens.functions.formatting import currency_scaled, thousands
+
+    df = spark.createDataFrame([(2.5e6,), (1.5e9,), (None,), (1234567.891,)], "x double")
+    rows = df.select(
+        currency_scaled("x", "M").alias("m"), currency_scaled("x", "B").alias("b"), thousands("x").alias("t")
+    ).collect()
+    assert [r["m"] for r in rows] == ["$2.5M", "$1500.0M", "N/A", "$1.2M"]
+    assert rows[1]["b"] == "$1.5B"
+    assert rows[3]["t"] == "1,234,568"
+
+
+def test_dataset_profile_without_period_column(spark):
+    from carelens.plans.financials import dataset_profile
+
+    row = dataset_profile(spark.createDataFrame([(1, "a"), (2, "b")], "x int, y string")).collect()[0]
+    assert (row["row_count"], row["column_count"], row["min_end"], row["max_end"]) == (2, 2, None, None)
