@@ -7,6 +7,8 @@ import os
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from carelens import schemas
 from carelens.jobs import financials as jobs
@@ -116,3 +118,54 @@ def test_guarded_company_ratios(spark):
     rows = plan.with_guarded_company_ratios(df).collect()
     assert [r["debt_to_assets_fraction"] for r in rows] == [0.5, 0.75, 0.0]
     assert [r["roa_fraction"] for r in rows] == [0.1, -0.05, 0.0]
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    values=st.lists(st.integers(min_value=1, max_value=1000), min_size=12, max_size=12),
+    direct=st.lists(st.booleans(), min_size=12, max_size=12),
+    ytd=st.lists(st.booleans(), min_size=12, max_size=12),
+    refile=st.booleans(),
+)
+def test_calendar_quarters_match_brute_force(spark, values, direct, ytd, refile):
+    # Made-up filings of one company over three years: three-month rows, year-to-date rows
+    # (six and nine months, full year), some missing, some filed again later.
+    quarter_ends = {1: (3, 31), 2: (6, 30), 3: (9, 30), 4: (12, 31)}
+    rows, accn = [], 0
+
+    def add(start, end, val):
+        nonlocal accn
+        accn += 1
+        filed = end + dt.timedelta(days=40)
+        rows.append(_fact(start.isoformat(), end.isoformat(), str(val), "Q1", filed.isoformat(), f"a{accn:04d}"))
+        if refile:
+            rows.append(_fact(start.isoformat(), end.isoformat(), str(val), "Q2", (filed + dt.timedelta(days=90)).isoformat(), f"b{accn:04d}"))
+
+    true, expected = {}, {}
+    for i, v in enumerate(values):
+        year, k = 2020 + i // 4, i % 4 + 1
+        end = dt.date(year, *quarter_ends[k])
+        qstart = dt.date(year, 3 * k - 2, 1)
+        true[(year, k)] = v
+        if direct[i]:
+            add(qstart, end, v)
+        if k > 1 and ytd[i]:
+            add(dt.date(year, 1, 1), end, sum(true[(year, j)] for j in range(1, k + 1)))
+    have_direct = {(2020 + i // 4, i % 4 + 1) for i in range(12) if direct[i]}
+    have_ytd = {(2020 + i // 4, i % 4 + 1) for i in range(12) if ytd[i] and i % 4 > 0} | {q for q in have_direct if q[1] == 1}
+    for (year, k), v in true.items():
+        if (year, k) in have_direct or (k > 1 and (year, k) in have_ytd and (year, k - 1) in have_ytd):
+            expected[dt.date(year, *quarter_ends[k])] = v
+    ordered = sorted(expected)
+    ttm = {}
+    for d in ordered:
+        idx = d.year * 4 + (d.month - 1) // 3
+        window = [e for e in ordered if idx - 3 <= e.year * 4 + (e.month - 1) // 3 <= idx]
+        ttm[d] = sum(expected[e] for e in window) if len(window) == 4 else None
+    if not rows:
+        return
+    got = {r["quarter_end"]: r for r in plan.calendar_quarters(spark.createDataFrame(rows, schemas.FACTS)).collect()}
+    assert set(got) == set(expected)
+    for d, v in expected.items():
+        assert got[d]["value"] == Decimal(v)
+        assert (got[d]["ttm"] is None and ttm[d] is None) or got[d]["ttm"] == Decimal(ttm[d])
