@@ -24,3 +24,8 @@ def latest_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_catalog_lookup(spark: SparkSession, tables_dir: str, series_ids: Sequence[str] | None = None) -> DataFrame:
     return plan.series_catalog_lookup(tables(spark, tables_dir).econ_series, series_ids)
+
+
+def series_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series observation against the same period a year earlier."""
+    return plan.series_year_over_year(tables(spark, tables_dir).econ_series)

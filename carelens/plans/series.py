@@ -74,3 +74,30 @@ def series_catalog_lookup(series: DataFrame, series_ids: Sequence[str] | None =
     requested = spark.createDataFrame([(s,) for s in dict.fromkeys(series_ids)], "series_id string")
     t = requested.join(bounded_broadcast(names, MAX_LOOKUP_ROWS), "series_id", "left")
     return t.select("series_id", F.coalesce("series_name", "series_id").alias("series_name"))
+
+
+def series_year_over_year(series: DataFrame) -> DataFrame:
+    """Each observation with the same period a year earlier: the change and the percent change.
+
+    Rows with a four-digit year, repeated rows once. The earlier value comes
+    from an equi join on (series, period, year - 1), so every series and period
+    pairs each year with exactly one earlier year. ``pct_change`` is null when
+    the earlier value is missing or 0.
+    """
+    rows = series.where(four_digit_year()).select("series_id", "series_name", "year", "period", "value").distinct()
+    rows = rows.withColumn("_y", F.col("year").try_cast("int"))
+    prior = rows.select(
+        "series_id", "period", (F.col("_y") + 1).alias("_y"), F.col("value").alias("prior_value")
+    )
+    t = rows.join(prior, ["series_id", "period", "_y"], "left")
+    change = F.col("value") - F.col("prior_value")
+    return t.select(
+        "series_id",
+        "series_name",
+        "year",
+        "period",
+        "value",
+        "prior_value",
+        change.alias("change"),
+        (F.try_divide(change, F.col("prior_value")) * 100.0).alias("pct_change"),
+    )

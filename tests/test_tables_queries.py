@@ -20,6 +20,7 @@ CASES = [
     (series.series_trend, series_sql.SERIES_TREND_SQL),
     (series.latest_by_payer, series_sql.LATEST_BY_PAYER_SQL),
     (series.series_catalog_lookup, series_sql.SERIES_CATALOG_LOOKUP_SQL),
+    (series.series_year_over_year, series_sql.SERIES_YEAR_OVER_YEAR_SQL),
     (summaries.facility_totals, summaries_sql.FACILITY_TOTALS_SQL),
     (summaries.rating_distribution, summaries_sql.RATING_DISTRIBUTION_SQL),
     (summaries.top_states, summaries_sql.TOP_STATES_SQL),
