@@ -259,16 +259,27 @@ def profitability_metrics(facts: DataFrame, period_basis: str = "rows") -> DataF
     )
 
 
-def leverage_metrics(facts: DataFrame) -> DataFrame:
-    """Per ticker with latest assets, liabilities and equity: balances in billions and leverage ratios."""
+def leverage_metrics(facts: DataFrame, fill_missing: float | None = None) -> DataFrame:
+    """Per ticker with latest assets, liabilities and equity: balances in billions and leverage ratios.
+
+    By default a ticker missing any of the three is omitted. With
+    ``fill_missing`` every ticker is kept and a missing balance counts as that
+    value (the dashboard form, where 0 can win "lowest leverage"); ratios with
+    a zero denominator stay null.
+    """
     latest = latest_values(facts)
     t = (
-        _latest_val(latest, "Assets", "a")
-        .join(_latest_val(latest, "Liabilities", "l"), "ticker")
-        .join(_latest_val(latest, "StockholdersEquity", "e"), "ticker")
+        facts.select("ticker").distinct()
+        .join(_latest_val(latest, "Assets", "a"), "ticker", "left")
+        .join(_latest_val(latest, "Liabilities", "l"), "ticker", "left")
+        .join(_latest_val(latest, "StockholdersEquity", "e"), "ticker", "left")
         .join(_latest_val(latest, "LongTermDebt", "d"), "ticker", "left")
-        .where(F.col("a").isNotNull() & F.col("l").isNotNull() & F.col("e").isNotNull())
     )
+    if fill_missing is None:
+        t = t.where(F.col("a").isNotNull() & F.col("l").isNotNull() & F.col("e").isNotNull())
+    else:
+        fill = F.lit(fill_missing).cast("decimal(28,6)")
+        t = t.select("ticker", *[F.coalesce(F.col(c), fill).alias(c) for c in ("a", "l", "e", "d")])
     return t.select(
         "ticker",
         _scaled(F.col("a"), 1e9).alias("assets_b"),

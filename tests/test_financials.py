@@ -169,3 +169,14 @@ def test_calendar_quarters_match_brute_force(spark, values, direct, ytd, refile)
     for d, v in expected.items():
         assert got[d]["value"] == Decimal(v)
         assert (got[d]["ttm"] is None and ttm[d] is None) or got[d]["ttm"] == Decimal(ttm[d])
+
+
+def test_leverage_fill_missing_keeps_every_ticker(spark, data_root):
+    from carelens.sources.tables import TableSet
+
+    facts = TableSet(spark, os.path.join(data_root, "odd")).facts
+    tickers = facts.select("ticker").distinct().count()
+    filled = plan.leverage_metrics(facts, fill_missing=0).collect()
+    assert len(filled) == tickers
+    assert all(r["assets_b"] is not None for r in filled)
+    assert plan.leverage_metrics(facts).count() <= tickers
