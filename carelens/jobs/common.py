@@ -13,6 +13,7 @@ from carelens.sources.tables import TableSet
 
 
 def tables(spark: SparkSession, tables_dir: str) -> TableSet:
+    """The landed tables in ``tables_dir``, opened with their declared schemas."""
     return TableSet(spark, tables_dir)
 
 

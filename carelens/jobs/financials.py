@@ -19,50 +19,62 @@ def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarterly_trend(spark: SparkSession, tables_dir: str, tag: str = "Revenues") -> DataFrame:
+    """Q rows of one flow tag for every company, in millions; exact repeats once."""
     return plan.quarterly_trend(_facts(spark, tables_dir), tag)
 
 
 def balance_trend(spark: SparkSession, tables_dir: str, tag: str = "Assets") -> DataFrame:
+    """All rows of one balance tag for every company, in billions; exact repeats once."""
     return plan.balance_trend(_facts(spark, tables_dir), tag)
 
 
 def latest_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker: the newest quarterly revenue row and the newest assets row."""
     return plan.latest_facts(_facts(spark, tables_dir))
 
 
 def recent_quarters(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` newest Q rows per ticker and tag."""
     return plan.recent_quarters(_facts(spark, tables_dir), k)
 
 
 def trailing_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and tag with Q rows: the sum of the four newest Q rows, exact decimal."""
     return plan.trailing_sum(_facts(spark, tables_dir))
 
 
 def calendar_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True three-month values per ticker, flow tag and calendar quarter, with a trailing sum."""
     return plan.calendar_quarters(_facts(spark, tables_dir))
 
 
 def revenue_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's share of quarterly revenue reported at the newest period end across companies."""
     return plan.revenue_market_share(_facts(spark, tables_dir))
 
 
 def size_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker: latest assets and real estate in billions, trailing revenue in millions."""
     return plan.size_metrics(_facts(spark, tables_dir))
 
 
 def growth_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker with at least 8 revenue Q rows: YoY growth, 3- and 5-year CAGR, volatility."""
     return plan.growth_metrics(_facts(spark, tables_dir))
 
 
 def profitability_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker with four revenue and four net-income Q rows: trailing income, margins, ROE, ROA."""
     return plan.profitability_metrics(_facts(spark, tables_dir))
 
 
 def leverage_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker with latest assets, liabilities and equity: balances in billions and leverage ratios."""
     return plan.leverage_metrics(_facts(spark, tables_dir))
 
 
 def peer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: mean growth, combined trailing net income, mean debt to equity, assets multiple."""
     return plan.peer_summary(_facts(spark, tables_dir))
 
 
@@ -75,24 +87,29 @@ def financial_scorecard(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def category_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scorecard metric, the leading ticker and its unrounded value; ties go to the first ticker."""
     t = tables(spark, tables_dir)
     return plan.category_leaders(t.facts, t.companies)
 
 
 def sec_metric(spark: SparkSession, tables_dir: str, tag: str = "Revenues", unit: str = "USD", form: str | None = None) -> DataFrame:
+    """One us-gaap tag and unit, restricted to 10-K/10-Q (or the given form), newest end first."""
     return plan.sec_metric(_facts(spark, tables_dir), tag, unit, form)
 
 
 def sec_financials(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    """The eight default tags for the requested companies (default all), with entity names."""
     t = tables(spark, tables_dir)
     return plan.sec_financials(t.facts, t.companies, tickers)
 
 
 def with_last_quarter_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct filing date with the end of the calendar quarter before the one it falls in."""
     return plan.filing_quarter_ends(_facts(spark, tables_dir))
 
 
 def facts_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns and the range of period-end dates of the landed facts."""
     return plan.dataset_profile(_facts(spark, tables_dir))
 
 
@@ -110,5 +127,6 @@ def format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_company_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit company metric rows against the metrics contract, debt-to-assets limit included."""
     t = tables(spark, tables_dir)
     return quality.validate_company_metrics(plan.metrics_at_asset_dates(t.facts), t.companies)

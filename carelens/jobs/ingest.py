@@ -59,16 +59,19 @@ def facts_batch(facts: DataFrame, companies: DataFrame, tickers: Sequence[str] |
 
 
 def run_providers(spark, tables_dir, root, state=None, min_rating=None) -> GateResult:
+    """Gate the provider batch with the provider contract and publish it on pass."""
     batch = provider_batch(tables(spark, tables_dir).facilities, state, min_rating)
     return write_audit_publish(batch, quality.provider_rules(), "providers", root)
 
 
 def run_series(spark, tables_dir, root, start_year=2020, end_year=2024, prefix=None, source="series") -> GateResult:
+    """Gate a series batch (optionally one family by id prefix) and publish it on pass."""
     batch = series_batch(tables(spark, tables_dir).econ_series, start_year, end_year, prefix)
     return write_audit_publish(batch, quality.series_rules(), source, root)
 
 
 def run_facts(spark, tables_dir, root, tickers=None) -> GateResult:
+    """Gate the facts batch with the facts contract and publish it, partitioned by tag, on pass."""
     t = tables(spark, tables_dir)
     batch = facts_batch(t.facts, t.companies, tickers)
     return write_audit_publish(batch, quality.facts_rules(), "facts", root, partition_by=["tag"])
@@ -77,18 +80,21 @@ def run_facts(spark, tables_dir, root, tickers=None) -> GateResult:
 def ingest_providers(
     spark: SparkSession, tables_dir: str, state: str | None = None, min_rating: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
+    """Provider job: stage, audit and publish landed provider records; returns the rule counts."""
     return run_providers(spark, tables_dir, output_root(spark, output_dir), state, min_rating).frame(spark)
 
 
 def ingest_series(
     spark: SparkSession, tables_dir: str, start_year: int = 2020, end_year: int = 2024, output_dir: str | None = None
 ) -> DataFrame:
+    """Series job: stage, audit and publish the economic series in a year range; returns the rule counts."""
     return run_series(spark, tables_dir, output_root(spark, output_dir), start_year, end_year).frame(spark)
 
 
 def ingest_facts(
     spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None, output_dir: str | None = None
 ) -> DataFrame:
+    """Facts job: stage, audit and publish the default tags of the companies; returns the rule counts."""
     return run_facts(spark, tables_dir, output_root(spark, output_dir), tickers).frame(spark)
 
 

@@ -51,11 +51,13 @@ def with_occupancy_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_guarded_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record plus ``occupancy_fraction``: residents / beds capped at 1, 0 when beds <= 0."""
     return plan.with_guarded_ratios(tables(spark, tables_dir).facilities).select(
         "cms_certification_number_ccn", "processing_date", "occupancy_fraction"
     )
 
 
 def owner_operator_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which chain names each owner's patterns reach, with current facility counts."""
     t = tables(spark, tables_dir)
     return plan.owner_operator_links(t.facilities, t.owner_patterns)

@@ -14,30 +14,37 @@ def _facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def facility_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: facility count, mean rating, total beds and the sorted list of states."""
     return plan.facility_totals(_facilities(spark, tables_dir))
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Current facilities per non-null overall rating, optionally for one state."""
     return plan.rating_distribution(_facilities(spark, tables_dir), state)
 
 
 def top_states(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` states with the most current facilities, ties by state, ranked from 1."""
     return plan.top_states(_facilities(spark, tables_dir), k)
 
 
 def ownership_distribution(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Current facilities per non-null ownership type, optionally for one state."""
     return plan.ownership_distribution(_facilities(spark, tables_dir), state)
 
 
 def facility_listing(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """The ``k`` current facilities with the smallest provider numbers, with ratings and beds."""
     return plan.facility_listing(_facilities(spark, tables_dir), state)
 
 
 def approx_operators_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: exact current facilities and a HyperLogLog estimate of distinct operators."""
     return plan.approx_operators_by_state(_facilities(spark, tables_dir))
 
 
 def properties_snapshot_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each provider's latest record against its previous snapshot: beds, residents and the change."""
     return plan.properties_snapshot_change(_facilities(spark, tables_dir))
 
 

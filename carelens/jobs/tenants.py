@@ -14,31 +14,38 @@ from carelens.sources.versioned import log_versions, new_run_id, output_root, wr
 
 
 def operator_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner and operator: facilities, beds, means with unknowns as 0, states and bed share."""
     return plan.operator_profiles(properties_of(spark, tables_dir))
 
 
 def tenant_concentration(spark: SparkSession, tables_dir: str, owners: Sequence[str] | None = None) -> DataFrame:
+    """Per owner: HHI of operator bed shares, top 1/3/5 shares, operator count, diversification."""
     return plan.tenant_concentration(properties_of(spark, tables_dir, owners), owners_of(spark, tables_dir, owners))
 
 
 def operator_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operator profiles with a state count and quality and occupancy tiers."""
     return plan.operator_quality(properties_of(spark, tables_dir))
 
 
 def credit_risks(spark: SparkSession, tables_dir: str, risk_threshold: float = 75.0) -> DataFrame:
+    """Operators with low occupancy or a rating under 3, scored by share-weighted shortfall."""
     return plan.credit_risks(properties_of(spark, tables_dir), risk_threshold)
 
 
 def compare_tenant_mix(spark: SparkSession, tables_dir: str, owners: Sequence[str] | None = None) -> DataFrame:
+    """Owner comparison: concentration, share-weighted operator occupancy and rating, high-quality share."""
     return plan.compare_tenant_mix(properties_of(spark, tables_dir, owners), owners_of(spark, tables_dir, owners))
 
 
 def operator_overlap(spark: SparkSession, tables_dir: str, owners: Sequence[str] | None = None) -> DataFrame:
+    """Operators present under two or more of the listed owners."""
     order = plan.owner_positions(owners, tables(spark, tables_dir).owner_patterns)
     return plan.operator_overlap(properties_of(spark, tables_dir, owners), order)
 
 
 def operator_facility_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner and operator: facilities, beds, means left null when unknown, state count, facility share."""
     return plan.operator_facility_mix(properties_of(spark, tables_dir))
 
 
