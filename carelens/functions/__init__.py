@@ -1,0 +1 @@
+"""Column expressions: guarded ratios, weighted means and display formats."""

@@ -1,0 +1 @@
+"""Reading landed tables, pages, payloads, documents and files; versioned outputs."""
