@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from carelens.llm.license_scan import scan_licenses
 from carelens.llm.line_frequency import apply_quality_rules
+from carelens.llm.lm_scoring import score_texts
 from carelens.llm.mixing import mix_sources
 from carelens.llm.packing import pack_pieces, token_pieces
+from carelens.llm.page_text import extract_main_text
+from carelens.llm.pivot_index import link_vectors
+from carelens.llm.quality_classifier import score_quality
 from carelens.llm.simhash import simhash_groups
 from carelens.llm.substring_dedup import remove_repeated_passages
 
@@ -57,3 +62,40 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document, or piece of a long one, in training sequences of 2048 tokens."""
     return pack_pieces(token_pieces(_documents(spark, tables_dir)))
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate embeddings: links of each vector, its group, and whether it is the group's first."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return link_vectors(vectors).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every landed web page."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select(F.struct("page_id", "url").alias("page"), "html")
+    return extract_main_text(pages, key="page").select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from nine in ten of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = _documents(spark, tables_dir)
+    return score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four in five."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
+    labelled = docs.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    return score_quality(docs, labelled).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of documents that state a licence or reserve rights."""
+    return scan_licenses(_documents(spark, tables_dir))
