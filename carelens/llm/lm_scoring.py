@@ -71,7 +71,7 @@ def _fit(training: DataFrame, vocabulary, model: dict, opening: int, share: int,
 
         totals = {name: np.zeros(value.size, np.float64) for name, value in model.items()}
         seen = dict.fromkeys(names, 0)
-        for name, weights, part in sample.mapInArrow(fit, "name string, weights binary, seen long").toLocalIterator():
+        for name, weights, part in sample.mapInArrow(fit, "name string, weights binary, seen long").collect():
             totals[name] += np.frombuffer(weights, np.float32)
             seen[name] += part
         if seen[names[0]]:

@@ -155,7 +155,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def complete_bins(lengths: np.ndarray, capacity: int, branches: int = 3, most_steps: int = 200_000) -> list[list[int]]:
+def complete_bins(lengths: np.ndarray, capacity: int, branches: int = 3, most_steps: int = 20_000) -> list[list[int]]:
     """Pack lengths into as few bins as the search finds, by branch and bound over bin completions.
 
     Each step takes the largest item left and tries the undominated fillings of

@@ -18,6 +18,11 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
 
 
+def _log_chance(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-softmax of one chosen column per row; scores of this model are far from overflow."""
+    return scores[np.arange(len(chosen)), chosen] - np.log(np.exp(scores).sum(axis=1))
+
+
 def start_model(counts: np.ndarray, rare_count: float, hidden: int = 32, seed: int = 1) -> dict[str, np.ndarray]:
     """A model that starts out with the corpus' word frequencies.
 
@@ -68,11 +73,9 @@ def _by_class(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 
 def word_log_probabilities(model: dict[str, np.ndarray], states: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Natural log of P(class) * P(word in its class) for each state and the word that follows; rare words stop at the class."""
-    rows = np.arange(len(words))
-    result = _log_softmax(states @ model["class_weights"] + model["class_bias"])[rows, (words + CLASS_SIZE - 1) // CLASS_SIZE]
+    result = _log_chance(states @ model["class_weights"] + model["class_bias"], (words + CLASS_SIZE - 1) // CLASS_SIZE)
     for number, rows, places in _by_class(words):
-        inner = _log_softmax(states[rows] @ model["word_weights"][number] + model["word_bias"][number])
-        result[rows] += inner[np.arange(len(rows)), places]
+        result[rows] += _log_chance(states[rows] @ model["word_weights"][number] + model["word_bias"][number], places)
     return result
 
 
@@ -154,8 +157,11 @@ def train(
             through[:, 2 * hidden :] *= reset
             gradients["recurrent"] += before.T @ through
             later = later * update + through @ model["recurrent"].T
-        gradients["input"] = np.zeros_like(model["input"])
-        np.add.at(gradients["input"], inputs.ravel(), given.reshape(-1, 3 * hidden))
+        order = np.argsort(inputs, axis=None, kind="stable")
+        ids, cuts = np.unique(inputs.ravel()[order], return_index=True)
+        by_word = np.add.reduceat(given.reshape(-1, 3 * hidden)[order], cuts)
+        squares["input"][ids] += by_word**2
+        model["input"][ids] -= rate * by_word / np.sqrt(squares["input"][ids])
         for name, gradient in gradients.items():
             squares[name] += gradient**2
             model[name] -= rate * gradient / np.sqrt(squares[name])
