@@ -75,7 +75,7 @@ def export_reports(
         path = write_version(
             rows, root, name, fmt="csv", partition_by=["reit_owner"] if per_owner else None, run_id=run_id, log=False
         )
-        return bundle, report, per_owner, name, path
+        return bundle, report, per_owner, name, path, rows.schema
 
     # The reports are independent, mostly small jobs: submitting several at
     # once keeps the executors busy instead of running them one by one.
@@ -84,9 +84,9 @@ def export_reports(
 
     results = []
     written_versions = []
-    for bundle, report, per_owner, name, path in done:
+    for bundle, report, per_owner, name, path, schema in done:
         written_versions.append((name, run_id, path, "csv", "published"))
-        written = spark.read.option("header", True).option("basePath", path).csv(path)
+        written = spark.read.schema(schema).option("header", True).csv(path)
         if per_owner:
             counts = written.groupBy(F.col("reit_owner").cast("string").alias("reit_owner")).agg(F.count(F.lit(1)).alias("rows_written"))
         else:

@@ -1,2 +1,2 @@
 """Reusable table operators: latest record per key, pattern matching, concentration,
-fact ranking, zero-filled grids, size-checked broadcasts and salted joins."""
+fact ranking and zero-filled grids."""

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.operators.sizing import MAX_PATTERN_ROWS, bounded_broadcast
 
 
 def owner_list(owner_patterns: DataFrame, owners: Sequence[str] | None = None) -> DataFrame:
@@ -46,20 +45,18 @@ def normalized_patterns(owner_patterns: DataFrame, owners: Sequence[str] | None
     return pats.select("reit_owner", "pattern", regex.alias("regex")).distinct()
 
 
-def chain_pattern_matches(chain_names: DataFrame, patterns: DataFrame, raw_patterns: DataFrame | None = None) -> DataFrame:
+def chain_pattern_matches(chain_names: DataFrame, patterns: DataFrame) -> DataFrame:
     """(reit_owner, pattern, chain_name) for every distinct chain name a pattern reaches.
 
-    The pattern table is broadcast after a size check (on ``raw_patterns``
-    when given, the landed table it was derived from, which is cheaper to
-    count); the distinct chain names stream through a nested-loop join
-    evaluated with ``regexp_like``.
+    Every distinct name is tested against every pattern with ``regexp_like``.
+    Spark broadcasts the patterns while their size in bytes allows it, and
+    otherwise compares blocks of both tables.
     """
     names = chain_names.select("chain_name").where(F.col("chain_name").isNotNull()).distinct()
-    pats = bounded_broadcast(patterns, MAX_PATTERN_ROWS, reuse=True, bound_by=raw_patterns)
-    cond = F.regexp_like(F.upper(names["chain_name"]), pats["regex"])
-    return names.join(pats, cond, "inner").select("reit_owner", "pattern", "chain_name")
+    cond = F.regexp_like(F.upper(names["chain_name"]), patterns["regex"])
+    return names.join(patterns, cond, "inner").select("reit_owner", "pattern", "chain_name")
 
 
-def owner_chain_map(chain_names: DataFrame, patterns: DataFrame, raw_patterns: DataFrame | None = None) -> DataFrame:
+def owner_chain_map(chain_names: DataFrame, patterns: DataFrame) -> DataFrame:
     """Distinct (reit_owner, chain_name) pairs: which operator names each owner's patterns reach."""
-    return chain_pattern_matches(chain_names, patterns, raw_patterns).select("reit_owner", "chain_name").distinct()
+    return chain_pattern_matches(chain_names, patterns).select("reit_owner", "chain_name").distinct()

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import guarded_ratio, nan_to_null, ratio, starts_q
 from carelens.operators.ranking import rank_sum, ranked
-from carelens.operators.sizing import MAX_LOOKUP_ROWS, bounded_broadcast
 
 FLOW_TAGS = ["Revenues", "NetIncomeLoss", "OperatingIncomeLoss"]
 BALANCE_TAGS = ["Assets", "Liabilities", "StockholdersEquity", "RealEstateInvestmentPropertyNet", "LongTermDebt"]
@@ -373,7 +372,7 @@ def sec_financials(facts: DataFrame, companies: DataFrame, tickers: Sequence[str
         & (F.col("unit") == "USD")
         & F.col("form").isin(REPORT_FORMS)
     )
-    joined = rows.join(bounded_broadcast(comp, MAX_LOOKUP_ROWS), "ticker")
+    joined = rows.join(comp, "ticker")
     return joined.select("ticker", "entity_name", "tag", "start", "end", "val", "accn", "fy", "fp", "form", "filed")
 
 

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import capped_occupancy_fraction, norm_text, occupancy_percent
 from carelens.operators.matching import chain_pattern_matches, normalized_patterns, owner_chain_map
-from carelens.operators.sizing import MAX_CHAIN_MAP_ROWS
-from carelens.operators.skew import join_small_map
 from carelens.operators.snapshots import CCN, current_facilities
 
 PROPERTY_SOURCE_COLUMNS = [
@@ -69,24 +67,23 @@ def build_properties(
     owners: Sequence[str] | None = None,
     literal: bool = False,
     extra_columns: Sequence[str] = (),
-    max_broadcast_rows: int = MAX_CHAIN_MAP_ROWS,
 ) -> DataFrame:
     """Attribute current facilities to owners by operator-name patterns.
 
     One row per owner and facility; a facility reached by two owners' patterns
     appears under both. The plan: latest record per provider (one aggregation
     keyed by provider number), distinct chain names matched against the
-    broadcast patterns, and an equi join of the facilities to the resulting
-    (owner, chain) map, broadcast when it holds at most ``max_broadcast_rows``
-    rows and otherwise joined with a salted key so that a dominant operator
-    spreads over many tasks. ``extra_columns`` carries further facility
-    columns through, after the standard ones.
+    patterns, and an equi join of the facilities to the resulting
+    (owner, chain) map. Adaptive execution broadcasts the map when it turns
+    out small, and otherwise splits the partition of a dominant operator.
+    ``extra_columns`` carries further facility columns through, after the
+    standard ones.
     """
     extras = [c for c in extra_columns if c not in PROPERTY_SOURCE_COLUMNS]
     current = current_facilities(facilities, PROPERTY_SOURCE_COLUMNS + extras)
     patterns = normalized_patterns(owner_patterns, owners, literal)
-    chain_map = owner_chain_map(facilities.select("chain_name"), patterns, owner_patterns)
-    joined = join_small_map(current, chain_map, "chain_name", max_broadcast_rows, salt_columns=[CCN])
+    chain_map = owner_chain_map(facilities.select("chain_name"), patterns)
+    joined = current.join(chain_map, "chain_name")
     return joined.select(
         "reit_owner",
         CCN,
@@ -125,7 +122,7 @@ def owner_operator_links(facilities: DataFrame, owner_patterns: DataFrame) -> Da
     current = current_facilities(facilities, [CCN, "chain_name", "processing_date"])
     chain_counts = current.where(F.col("chain_name").isNotNull()).groupBy("chain_name").agg(F.count(F.lit(1)).alias("facilities"))
     patterns = normalized_patterns(owner_patterns)
-    hits = chain_pattern_matches(chain_counts.select("chain_name"), patterns, owner_patterns)
+    hits = chain_pattern_matches(chain_counts.select("chain_name"), patterns)
     hits = hits.join(chain_counts, "chain_name", "inner")
     all_patterns = patterns.select("reit_owner", "pattern")
     linked = all_patterns.join(hits, ["reit_owner", "pattern"], "left")

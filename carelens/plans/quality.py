@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelens.operators.sizing import MAX_LOOKUP_ROWS, bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -160,7 +159,7 @@ def facility_demo_rules() -> list:
 def validate_company_metrics(metrics: DataFrame, companies: DataFrame) -> DataFrame:
     """Audit company metric rows against the metrics contract, debt-to-assets limit included."""
     known = companies.select("ticker", F.lit(True).alias("ticker_known")).distinct()
-    rows = metrics.join(bounded_broadcast(known, MAX_LOOKUP_ROWS), "ticker", "left").withColumn(
+    rows = metrics.join(known, "ticker", "left").withColumn(
         "ticker_known", F.coalesce(F.col("ticker_known"), F.lit(False))
     )
     return gate_frame(metrics.sparkSession, rule_counts(audit(rows, company_metric_rules(companies))))

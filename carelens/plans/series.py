@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.operators.sizing import MAX_LOOKUP_ROWS, bounded_broadcast
-
 FOUR_DIGITS = r"^[0-9]{4}$"
 PRICE_PREFIX = "PNX"
 EMPLOYMENT_PREFIX = "ENX"
@@ -72,7 +70,7 @@ def series_catalog_lookup(series: DataFrame, series_ids: Sequence[str] | None =
         return names.select("series_id", F.coalesce("series_name", "series_id").alias("series_name"))
     spark = series.sparkSession
     requested = spark.createDataFrame([(s,) for s in dict.fromkeys(series_ids)], "series_id string")
-    t = requested.join(bounded_broadcast(names, MAX_LOOKUP_ROWS), "series_id", "left")
+    t = requested.join(names, "series_id", "left")
     return t.select("series_id", F.coalesce("series_name", "series_id").alias("series_name"))
 
 

@@ -7,7 +7,7 @@ blank headers are squeezed out, so the i-th label belongs to column 2 + i.
 Line labels sit in column 1 below the header. A value is a plain decimal
 number; text, thousands separators and parentheses give null.
 
-Lines meet the broadcast period labels of their sheet, then their own cells
+Lines meet the period labels of their sheet, then their own cells
 by position; the per-line windows run over one line's few periods.
 """
 
@@ -18,8 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.operators.sizing import MAX_LOOKUP_ROWS, bounded_broadcast
-
 HEADER_ROW = 18
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -50,9 +48,7 @@ def normalize_statements(cells: DataFrame, header_row: int = HEADER_ROW) -> Data
     body = cells.where((F.col("row_no") > header_row) & (F.col("col_no") >= 2)).select(
         "ticker", "sheet", "row_no", (F.col("col_no") - 2).alias("period_no"), _plain_number(F.col("cell")).alias("value")
     )
-    # Period labels are one short row per header cell; broadcasting them keeps
-    # the lines of a very large sheet where they are instead of in one task.
-    grid = lines.join(bounded_broadcast(periods, MAX_LOOKUP_ROWS), ["ticker", "sheet"])
+    grid = lines.join(periods, ["ticker", "sheet"])
     rows = grid.join(body, ["ticker", "sheet", "row_no", "period_no"], "left")
     per_line = Window.partitionBy("ticker", "sheet", "row_no")
     rows = rows.withColumn("_n", F.count("value").over(per_line)).where(F.col("_n") > 0)

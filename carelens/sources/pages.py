@@ -8,7 +8,8 @@ that is not valid JSON (for example a truncated download) is quarantined and
 contributes nothing; it does not hide an earlier valid fetch of that page.
 
 The body is parsed once, into a variant, which both proves it is valid JSON
-and yields the typed page.
+and yields the typed page. The parser stops after the first JSON value; put
+between brackets, a body with anything after its value isn't one element.
 """
 
 from __future__ import annotations
@@ -35,15 +36,21 @@ def page_schema(record_fields: Sequence[str]) -> T.StructType:
 
 
 def parse_pages(pages: DataFrame, body_schema: T.StructType) -> DataFrame:
-    """Pages with ``valid`` and the typed ``page`` struct (null when the body is not valid JSON)."""
-    v = F.try_parse_json("body")
+    """Pages with ``valid`` and the typed ``page`` struct (null when the body is not valid JSON).
+
+    JSON may repeat a key, of which the last value counts; the session setting
+    that lets variants accept this is switched on.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    v = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    one_value = F.size(F.try_variant_get(v, "$", "array<variant>")) == 1
     return pages.select(
         "page_id",
         "dataset_id",
         "page_offset",
         "fetched_at",
-        v.isNotNull().alias("valid"),
-        F.try_variant_get(v, "$", body_schema.simpleString()).alias("page"),
+        F.coalesce(one_value, F.lit(False)).alias("valid"),
+        F.when(one_value, F.try_variant_get(v, "$[0]", body_schema.simpleString())).alias("page"),
     )
 
 

@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.operators.sizing import MAX_LOOKUP_ROWS, bounded_broadcast
-
 SUCCEEDED = "REQUEST_SUCCEEDED"
 
 PAYLOAD_SCHEMA = (
@@ -57,7 +55,7 @@ def flatten_series_payloads(
     points = series.select(F.col("s.seriesID").alias("series_id"), F.explode("s.data").alias("d"))
     year = F.col("d.year")
     points = points.where(year.rlike(r"^[0-9]{4}$") & year.try_cast("int").between(start_year, end_year))
-    named = points.join(bounded_broadcast(names, MAX_LOOKUP_ROWS), "series_id", "left")
+    named = points.join(names, "series_id", "left")
     value = F.when(F.col("d.value") == "-", F.lit(None).cast("double")).otherwise(F.col("d.value").try_cast("double"))
     return named.select(
         "series_id",

@@ -1,8 +1,8 @@
 """Versioned, append-only output folders.
 
 Every write goes to a fresh folder ``{root}/{name}/version={id}`` and, only
-after Spark has committed it, a one-row entry is appended to the log table
-``{root}/_versions``. The *latest* version of a name is the newest logged one.
+after Spark has committed it, an entry is written to its own folder of the log
+``{root}/_versions``, so several jobs can log at once. The *latest* version of a name is the newest logged one.
 Nothing is ever deleted or overwritten in place: a job that dies half-way
 leaves an unlogged folder that readers never see, a rerun simply writes a new
 version, and "replacing" a table means logging a newer version of it.
@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,16 @@ _LOG = "_versions"
 _LOG_SCHEMA = "name string, version string, path string, format string, committed_at timestamp, status string"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows below ``path``; none if nothing was written there yet. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def output_root(spark: SparkSession, given: str | None = None) -> str:
     """Where jobs write: ``given``, the ``carelens.output.dir`` setting, or the warehouse folder."""
     if given:
@@ -74,21 +85,17 @@ def log_version(spark: SparkSession, root: str, name: str, run_id: str, path: st
 
 
 def log_versions(spark: SparkSession, root: str, entries: list[tuple[str, str, str, str, str]]) -> None:
-    """Append (name, version, path, format, status) entries to the version log in one write."""
+    """Log (name, version, path, format, status) entries, all in one write to a folder of their own."""
     if not entries:
         return
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     rows = [(name, run_id, path, fmt, now, status) for name, run_id, path, fmt, status in entries]
-    spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{_LOG}")
+    spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/{_LOG}/entry={uuid.uuid4()}")
 
 
 def versions(spark: SparkSession, root: str, name: str | None = None, status: str | None = "published") -> DataFrame:
     """Logged versions, newest first; empty when nothing was logged yet."""
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/{_LOG}")
-        log.limit(1).count()
-    except Exception:
-        log = spark.createDataFrame([], _LOG_SCHEMA)
+    log = read_or_empty(spark, f"{root}/{_LOG}", _LOG_SCHEMA).drop("entry")
     if name is not None:
         log = log.where(F.col("name") == name)
     if status is not None:

@@ -6,8 +6,8 @@ sink:
 
 * valid pages go to ``{sink}/pages/batch_id=N/attempt=A``, unparsable pages to
   ``{sink}/quarantine/batch_id=N/attempt=A`` with the reason;
-* only after both writes succeed is ``(batch_id, attempt)`` appended to the
-  commit log ``{sink}/_commits``, partitioned by batch id so that checking one
+* only after both writes succeed is ``(batch_id, attempt)`` written to a
+  folder of its own in the commit log ``{sink}/_commits``, so that checking one
   batch reads one folder however long the stream has run;
 * a batch id already in the log is skipped, so a batch replayed after a
   restart is never written twice, and an attempt that died half-way is never
@@ -32,28 +32,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelens import schemas
-from carelens.operators.sizing import MAX_LOOKUP_ROWS, bounded_broadcast
 from carelens.plans.deficiencies import citation_records, parse_deficiency_pages
 from carelens.sources.pages import latest_valid_pages, page_schema, quarantined
+from carelens.sources.versioned import read_or_empty
 
 _COMMITS_SCHEMA = "attempt string, committed_at timestamp, batch_id bigint"
 _COMMITS_COLUMNS = ["batch_id", "attempt", "committed_at"]
 
 
 def _committed(spark: SparkSession, sink: str) -> DataFrame:
-    try:
-        log = spark.read.schema(_COMMITS_SCHEMA).parquet(f"{sink}/_commits").select(*_COMMITS_COLUMNS)
-        log.limit(1).count()
-        return log
-    except Exception:
-        return spark.createDataFrame([], _COMMITS_SCHEMA)
+    return read_or_empty(spark, f"{sink}/_commits", _COMMITS_SCHEMA).select(*_COMMITS_COLUMNS)
 
 
 def _is_committed(spark: SparkSession, sink: str, batch_id: int) -> bool:
-    try:
-        return spark.read.schema("attempt string").parquet(f"{sink}/_commits/batch_id={batch_id}").limit(1).count() > 0
-    except Exception:
-        return False
+    return not read_or_empty(spark, f"{sink}/_commits/batch_id={batch_id}", "committed_at timestamp").isEmpty()
 
 
 def _batch_writer(sink: str):
@@ -68,10 +60,8 @@ def _batch_writer(sink: str):
             quarantined(parsed).write.mode("errorifexists").parquet(f"{sink}/quarantine/batch_id={batch_id}/attempt={attempt}")
         finally:
             parsed.unpersist()
-        entry = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").withColumn(
-            "committed_at", F.current_timestamp()
-        )
-        entry.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(f"{sink}/_commits")
+        entry = spark.range(1).select(F.current_timestamp().alias("committed_at"))
+        entry.coalesce(1).write.parquet(f"{sink}/_commits/batch_id={batch_id}/attempt={attempt}")
 
     return write_batch
 
@@ -81,7 +71,7 @@ def start_deficiency_stream(
     landing_dir: str,
     sink_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream from ``landing_dir`` into ``sink_dir``; progress lives in ``checkpoint_dir``.
@@ -101,12 +91,9 @@ def start_deficiency_stream(
 
 def _committed_rows(spark: SparkSession, sink: str, part: str, empty: DataFrame) -> DataFrame:
     """Rows of ``part`` written by committed attempts, with their ``batch_id``."""
-    try:
-        rows = spark.read.parquet(f"{sink}/{part}")
-        rows.schema
-    except Exception:
-        return empty.withColumn("batch_id", F.lit(None).cast("long"))
-    commits = bounded_broadcast(_committed(spark, sink).select("batch_id", "attempt"), MAX_LOOKUP_ROWS)
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*empty.dtypes, ("batch_id", "bigint"), ("attempt", "string")])
+    rows = read_or_empty(spark, f"{sink}/{part}", schema)
+    commits = _committed(spark, sink).select("batch_id", "attempt")
     return rows.join(commits, ["batch_id", "attempt"], "left_semi").select(*empty.columns, "batch_id")
 
 
@@ -122,11 +109,8 @@ def _empty_pages(spark: SparkSession) -> DataFrame:
 
 def _latest_compaction(spark: SparkSession, sink: str):
     """(folder, last batch id folded in) of the newest compaction, or None."""
-    try:
-        log = spark.read.schema("path string, upto_batch_id bigint, committed_at timestamp").parquet(f"{sink}/_compactions")
-        row = log.orderBy(F.desc("upto_batch_id"), F.desc("committed_at")).first()
-    except Exception:
-        return None
+    log = read_or_empty(spark, f"{sink}/_compactions", "path string, upto_batch_id bigint, committed_at timestamp")
+    row = log.orderBy(F.desc("upto_batch_id"), F.desc("committed_at")).first()
     return (row["path"], row["upto_batch_id"]) if row else None
 
 
@@ -164,7 +148,7 @@ def compact_stream(spark: SparkSession, sink_dir: str) -> str | None:
     entry = spark.createDataFrame([(path, upto)], "path string, upto_batch_id bigint").withColumn(
         "committed_at", F.current_timestamp()
     )
-    entry.coalesce(1).write.mode("append").parquet(f"{sink_dir}/_compactions")
+    entry.coalesce(1).write.parquet(f"{sink_dir}/_compactions/entry={uuid.uuid4()}")
     return path
 
 
@@ -184,7 +168,7 @@ def stream_result(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def run_to_completion(
-    spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1000
 ) -> DataFrame:
     """Process every landed file (resuming from the checkpoint) and return the resulting table."""
     query = start_deficiency_stream(spark, landing_dir, sink_dir, checkpoint_dir, max_files_per_trigger, available_now=True)

@@ -54,21 +54,16 @@ def _fact(start, end, val, fp, filed, accn, tag="Revenues"):
 
 @pytest.fixture
 def worked_revenue(spark):
-    # Quarterly and year-to-date revenue rows as a company files them (values in thousands):
-    # each later filing repeats earlier periods, and Q2/Q3 filings carry year-to-date totals.
+    # Invented: five quarters of 100, 110, 130, 160 and 150; the second comes only as a half-year total,
+    # the fourth only as a full year.
     rows = [
-        _fact("2025-04-01", "2025-06-30", "282506", "Q2", "2025-08-01", "a9"),
-        _fact("2025-01-01", "2025-06-30", "559291", "Q2", "2025-08-01", "a9"),
-        _fact("2025-01-01", "2025-03-31", "276785", "Q1", "2025-05-01", "a8"),
-        _fact("2024-01-01", "2024-12-31", "1051390", "FY", "2025-02-20", "a7"),
-        _fact("2024-07-01", "2024-09-30", "276028", "Q3", "2024-11-01", "a6"),
-        _fact("2024-01-01", "2024-09-30", "772072", "Q3", "2024-11-01", "a6"),
-        _fact("2024-04-01", "2024-06-30", "252745", "Q2", "2024-08-01", "a5"),
-        _fact("2024-04-01", "2024-06-30", "252745", "Q2", "2024-08-01", "a5"),
-        _fact("2024-01-01", "2024-06-30", "496044", "Q2", "2024-08-01", "a5"),
-        _fact("2024-01-01", "2024-06-30", "496044", "Q2", "2024-08-01", "a5"),
-        _fact("2024-01-01", "2024-03-31", "243299", "Q1", "2024-05-01", "a4"),
-        _fact("2024-01-01", "2024-03-31", "243299", "Q1", "2024-05-01", "a4"),
+        _fact("2024-01-01", "2024-03-31", "100", "Q1", "2024-05-06", "b1"),
+        _fact("2024-01-01", "2024-06-30", "210", "Q2", "2024-08-05", "b2"),
+        _fact("2024-07-01", "2024-09-30", "130", "Q3", "2024-11-04", "b3"),
+        _fact("2024-01-01", "2024-09-30", "340", "Q3", "2024-11-04", "b3"),
+        _fact("2024-01-01", "2024-12-31", "500", "FY", "2025-02-24", "b4"),
+        _fact("2025-01-01", "2025-03-31", "150", "Q1", "2025-05-05", "b5"),
+        _fact("2025-01-01", "2025-03-31", "150", "Q1", "2025-05-05", "b5"),
     ]
     return spark.createDataFrame(rows, schemas.FACTS)
 
@@ -76,17 +71,14 @@ def worked_revenue(spark):
 def test_trailing_sum_row_basis(worked_revenue):
     row = plan.trailing_sum(worked_revenue).collect()[0]
     # Four newest Q rows by end, filed, start, accn, val descending.
-    assert row["ttm"] == Decimal("1394610")
-    assert row["n_q_rows"] == 8
+    assert row["ttm"] == Decimal(150 + 130 + 340 + 210)
+    assert row["n_q_rows"] == 5
 
 
 def test_calendar_quarters_differences_year_to_date(worked_revenue):
     rows = {r["quarter_end"]: r for r in plan.calendar_quarters(worked_revenue).collect()}
-    assert rows[dt.date(2024, 12, 31)]["value"] == Decimal("279318")
-    assert rows[dt.date(2025, 6, 30)]["ttm"] == Decimal("1114637")
-    assert rows[dt.date(2024, 6, 30)]["value"] == Decimal("252745")
-    assert rows[dt.date(2025, 3, 31)]["ttm"] == Decimal("1084876")
-    assert rows[dt.date(2024, 9, 30)]["ttm"] is None
+    assert [rows[end]["value"] for end in sorted(rows)] == [100, 110, 130, 160, 150]
+    assert [rows[end]["ttm"] for end in sorted(rows)] == [None, None, None, 500, 550]
 
 
 def test_last_quarter_end_examples(spark):
@@ -106,18 +98,18 @@ def test_sec_financials_rejects_unknown_ticker(spark, sf_small):
 
 def test_calendar_basis_uses_true_quarters(worked_revenue):
     row = plan.size_metrics(worked_revenue, period_basis="calendar").collect()[0]
-    assert row["ttm_revenue_m"] == pytest.approx(1114637 / 1e6)
+    assert row["ttm_revenue_m"] == pytest.approx(550 / 1e6)
     with pytest.raises(ValueError):
         plan.size_metrics(worked_revenue, period_basis="months")
 
 
 def test_guarded_company_ratios(spark):
     df = spark.createDataFrame(
-        [(5e5, 1e5, 1e6), (7.5e5, -5e4, 1e6), (1e5, 1e5, 0.0)], "total_debt double, net_income double, total_assets double"
+        [(30.0, 6.0, 120.0), (12.0, -30.0, 120.0), (8.0, 4.0, -2.0)], "total_debt double, net_income double, total_assets double"
     )
     rows = plan.with_guarded_company_ratios(df).collect()
-    assert [r["debt_to_assets_fraction"] for r in rows] == [0.5, 0.75, 0.0]
-    assert [r["roa_fraction"] for r in rows] == [0.1, -0.05, 0.0]
+    assert [r["debt_to_assets_fraction"] for r in rows] == [0.25, 0.1, 0.0]
+    assert [r["roa_fraction"] for r in rows] == [0.05, -0.25, 0.0]
 
 
 @settings(max_examples=8, deadline=None)

@@ -101,7 +101,7 @@ def test_scans_prune_columns_and_push_filters(spark, sf_small):
     assert "ReadSchema: struct<cms_certification_number_ccn:string,number_of_certified_beds:int," in text
 
 
-def test_salted_join_matches_broadcast_join(spark, sf_small):
+def test_shuffled_join_matches_broadcast_join(spark, sf_small):
     from carelens.plans.properties import build_properties
 
     t = TableSet(spark, sf_small)
@@ -109,10 +109,9 @@ def test_salted_join_matches_broadcast_join(spark, sf_small):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        salted = build_properties(t.facilities, t.owner_patterns, max_broadcast_rows=0)
-        plan = _plan_text(salted)
-        assert "SortMergeJoin" in plan and "xxhash64" in plan
-        assert sorted(salted.collect()) == broadcast
+        shuffled = build_properties(t.facilities, t.owner_patterns)
+        assert "SortMergeJoin" in _plan_text(shuffled)
+        assert sorted(shuffled.collect()) == broadcast
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 

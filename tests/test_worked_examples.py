@@ -132,24 +132,24 @@ def test_geographic_risk_bounds(props, owners):
 
 def test_guarded_occupancy_fraction(spark):
     df = spark.createDataFrame(
-        [(85.0, 100), (100.0, 100), (105.0, 100), (50.0, 0), (None, 10)],
+        [(45.0, 60), (61.5, 60), (12.0, 0), (3.0, -1), (None, 7)],
         "average_number_of_residents_per_day double, number_of_certified_beds int",
     )
     got = [r["occupancy_fraction"] for r in with_guarded_ratios(df).collect()]
-    assert got == [0.85, 1.0, 1.0, 0.0, None]
+    assert got == [0.75, 1.0, 0.0, 0.0, None]
 
 
 def test_display_formats(spark):
-    df = spark.createDataFrame([(1.5e9, 0.15), (2.5e6, 0.156), (5000.0, 1.0), (150.0, -0.05), (-1e6, None)], "x double, p double")
+    df = spark.createDataFrame([(-7.25e6, -0.125), (12.5, 0.034), (3.2e9, None), (4100.0, 0.5)], "x double, p double")
     rows = df.select(currency_auto("x").alias("c"), percent("p").alias("p"), percent("p", 1).alias("p1")).collect()
-    assert [r["c"] for r in rows] == ["$1.50B", "$2.50M", "$5.00K", "$150.00", "$-1.00M"]
-    assert [r["p"] for r in rows] == ["15.00%", "15.60%", "100.00%", "-5.00%", "N/A"]
-    assert rows[1]["p1"] == "15.6%"
+    assert [r["c"] for r in rows] == ["$-7.25M", "$12.50", "$3.20B", "$4.10K"]
+    assert [r["p"] for r in rows] == ["-12.50%", "3.40%", "N/A", "50.00%"]
+    assert rows[1]["p1"] == "3.4%"
 
 
 def test_series_contract_accepts_and_rejects(spark):
-    good = ("PCU623110623110", "PPI Overall", "2024", "M01", "January", 150.5, True)
-    bad = ("PCU623110623110", "PPI Overall", "24", "M01", "January", 150.5, True)
+    good = ("PNX07", "Invented index", "2019", "M11", "November", 98.25, None)
+    bad = ("PNX07", "Invented index", "019", "M11", "November", 98.25, None)
     schema = "series_id string, series_name string, year string, period string, period_name string, value double, latest boolean"
     ok = quality.rule_counts(quality.audit(spark.createDataFrame([good], schema), quality.series_rules()))
     assert all(n == 0 for _, n in ok)
@@ -160,11 +160,11 @@ def test_series_contract_accepts_and_rejects(spark):
 def test_facts_contract_accepts_and_rejects(spark):
     from decimal import Decimal
 
-    row = (dt.date(2024, 9, 30), Decimal("10000000000"), "0001193125-24-123456", 2024, "Q3", "10-Q")
+    row = (dt.date(2021, 3, 31), Decimal(4200), "0000000007-21-000004", 2021, "Q1", "10-Q/A")
     schema = "`end` date, val decimal(28,6), accn string, fy int, fp string, form string"
     ok = quality.rule_counts(quality.audit(spark.createDataFrame([row], schema), quality.facts_rules()))
     assert all(n == 0 for _, n in ok)
-    ko = dict(quality.rule_counts(quality.audit(spark.createDataFrame([row[:5] + ("INVALID",)], schema), quality.facts_rules())))
+    ko = dict(quality.rule_counts(quality.audit(spark.createDataFrame([row[:5] + ("S-1",)], schema), quality.facts_rules())))
     assert ko["form_invalid"] == 1 and sum(ko.values()) == 1
 
 
