@@ -54,7 +54,9 @@ class Vocabulary:
 def _fit(training: DataFrame, vocabulary, model: dict, opening: int, share: int, trainers: int, rounds: int) -> dict:
     """Train on one document in ``share``: parallel trainers each take a part, and their weights are averaged."""
     sample = training.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(share)) == 0)
-    sample = saved(sample.repartition(trainers, "doc_id").drop("doc_id"))
+    # Keyed by trainer, so that no more than ``trainers`` models come back, whatever the number of partitions.
+    trainer = F.pmod(F.xxhash64("doc_id"), F.lit(trainers)).alias("trainer")
+    sample = saved(sample.select("text", trainer).repartition(trainers, "trainer").drop("trainer"))
     context = training.sparkSession.sparkContext
     names = list(model)
     for _ in range(rounds):
