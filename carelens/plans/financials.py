@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import guarded_ratio, nan_to_null, ratio, starts_q
-from carelens.operators.ranking import rank_sum, ranked
+from carelens.operators.ranking import newest_first, ranked
 
 FLOW_TAGS = ["Revenues", "NetIncomeLoss", "OperatingIncomeLoss"]
 BALANCE_TAGS = ["Assets", "Liabilities", "StockholdersEquity", "RealEstateInvestmentPropertyNet", "LongTermDebt"]
@@ -108,17 +108,55 @@ def trailing_sum(facts: DataFrame) -> DataFrame:
     return t.select("ticker", "tag", ttm.alias("ttm"), "n_q_rows", "as_of")
 
 
-def latest_values(facts: DataFrame) -> DataFrame:
-    """Per ticker and tag: the newest distinct row of any filing period."""
-    return ranked(facts, quarterly_only=False, max_rank=1).drop("rank")
-
-
-def _latest_val(latest: DataFrame, tag: str, name: str) -> DataFrame:
-    return latest.where(F.col("tag") == tag).select("ticker", F.col("val").alias(name))
+def company_values(facts: DataFrame, period_basis: str = "rows") -> DataFrame:
+    """One row per ticker with everything the company metrics are made of, from one ranking of the facts.
 
+    ``latest_<tag>`` is the newest value of a balance; ``ttm_<tag>`` and
+    ``rows_<tag>`` are a flow's trailing sum and its number of quarterly-filing
+    rows; ``sum_<a>`` adds up the revenue rows from rank a to a + 3, and
+    ``volatility`` is the sample standard deviation of the percent change
+    between consecutive revenue rows, skipping pairs whose older value is null
+    or zero. ``period_basis="calendar"`` takes trailing sums and row counts
+    from true calendar quarters. Columns that a metric doesn't use are pruned.
+    """
+    if period_basis not in ("rows", "calendar"):
+        raise ValueError(f"period_basis must be 'rows' or 'calendar', not {period_basis!r}")
+    quarterly = F.coalesce(starts_q(), F.lit(False))
+    newest = Window.partitionBy("ticker", "tag").orderBy(*newest_first())
+    newest_quarters = Window.partitionBy("ticker", "tag", "quarterly").orderBy(*newest_first())
+    older = F.lead("val").over(newest_quarters)
+    rows = (
+        facts.distinct()
+        .withColumn("quarterly", quarterly)
+        .withColumn("place", F.row_number().over(newest))
+        .withColumn("rank", F.row_number().over(newest_quarters))
+        .withColumn("change", F.when(older != 0, ratio(F.col("val"), older) * 100.0 - 100.0))
+    )
 
-def _ttm(trailing: DataFrame, tag: str, name: str) -> DataFrame:
-    return trailing.where(F.col("tag") == tag).select("ticker", F.col("ttm").alias(name), F.col("n_q_rows").alias(f"{name}_n"))
+    def of(tag: str, value: Column, more: Column | None = None) -> Column:
+        chosen = F.col("tag") == tag
+        return F.when(chosen if more is None else chosen & more, value)
+
+    in_quarters = F.col("quarterly")
+    values = [F.max(of(tag, F.col("val"), F.col("place") == 1)).alias(f"latest_{tag}") for tag in BALANCE_TAGS]
+    for tag in FLOW_TAGS:
+        four = in_quarters & (F.col("rank") <= 4)
+        complete = F.count(of(tag, F.col("val"), four)) == 4
+        values.append(F.when(complete, F.sum(of(tag, F.col("val"), four))).cast("decimal(38,6)").alias(f"ttm_{tag}"))
+        values.append(F.count(of(tag, F.lit(1), in_quarters)).alias(f"rows_{tag}"))
+    for first in (1, 5, 13, 21):
+        span = in_quarters & F.col("rank").between(first, first + 3)
+        values.append(F.sum(of("Revenues", F.col("val"), span)).alias(f"sum_{first}"))
+    values.append(F.stddev_samp(of("Revenues", F.col("change"), in_quarters)).alias("volatility"))
+    companies = rows.groupBy("ticker").agg(*values)
+    if period_basis == "rows":
+        return companies
+    by_calendar = calendar_trailing(facts).groupBy("ticker").agg(
+        *[F.max(of(tag, F.col("ttm"))).alias(f"ttm_{tag}") for tag in FLOW_TAGS],
+        *[F.coalesce(F.max(of(tag, F.col("n_q_rows"))), F.lit(0)).alias(f"rows_{tag}") for tag in FLOW_TAGS],
+    )
+    own = [name for name in companies.columns if not name.startswith(("ttm_", "rows_"))]
+    return companies.select(own).join(by_calendar, "ticker", "left")
 
 
 def latest_facts(facts: DataFrame) -> DataFrame:
@@ -161,13 +199,16 @@ def calendar_trailing(facts: DataFrame) -> DataFrame:
     )
 
 
-def _trailing(facts: DataFrame, period_basis: str) -> DataFrame:
-    """Trailing sums on the ``rows`` basis (four newest Q rows, as filed) or the ``calendar`` basis."""
-    if period_basis == "rows":
-        return trailing_sum(facts)
-    if period_basis == "calendar":
-        return calendar_trailing(facts)
-    raise ValueError(f"period_basis must be 'rows' or 'calendar', not {period_basis!r}")
+def _size() -> dict[str, Column]:
+    return {
+        "total_assets_b": _scaled(F.col("latest_Assets"), 1e9),
+        "real_estate_b": _scaled(F.col("latest_RealEstateInvestmentPropertyNet"), 1e9),
+        "ttm_revenue_m": _scaled(F.col("ttm_Revenues"), 1e6),
+    }
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def size_metrics(facts: DataFrame, period_basis: str = "rows") -> DataFrame:
@@ -176,20 +217,7 @@ def size_metrics(facts: DataFrame, period_basis: str = "rows") -> DataFrame:
     ``period_basis="calendar"`` uses true calendar quarters for the trailing
     revenue instead of the four newest quarterly-filing rows.
     """
-    tickers = facts.select("ticker").distinct()
-    latest = latest_values(facts)
-    trailing = _trailing(facts, period_basis)
-    t = (
-        tickers.join(_latest_val(latest, "Assets", "_assets"), "ticker", "left")
-        .join(_latest_val(latest, "RealEstateInvestmentPropertyNet", "_re"), "ticker", "left")
-        .join(_ttm(trailing, "Revenues", "_rev"), "ticker", "left")
-    )
-    return t.select(
-        "ticker",
-        _scaled(F.col("_assets"), 1e9).alias("total_assets_b"),
-        _scaled(F.col("_re"), 1e9).alias("real_estate_b"),
-        _scaled(F.col("_rev"), 1e6).alias("ttm_revenue_m"),
-    )
+    return company_values(facts, period_basis).select("ticker", *_named(_size()))
 
 
 def _growth(num: Column, den: Column, years: float | None) -> Column:
@@ -199,38 +227,39 @@ def _growth(num: Column, den: Column, years: float | None) -> Column:
     return nan_to_null((r - 1.0) * 100.0)
 
 
+def _growth_rates() -> dict[str, Column]:
+    n = F.col("rows_Revenues")
+    return {
+        "yoy_growth": _growth(F.col("sum_1"), F.col("sum_5"), None),
+        "cagr_3y": F.when(n >= 16, _growth(F.col("sum_1"), F.col("sum_13"), 3.0)),
+        "cagr_5y": F.when(n >= 24, _growth(F.col("sum_1"), F.col("sum_21"), 5.0)),
+        "volatility": nan_to_null(F.col("volatility")),
+    }
+
+
+def _has_growth() -> Column:
+    return F.col("rows_Revenues") >= 8
+
+
 def growth_metrics(facts: DataFrame) -> DataFrame:
-    """Per ticker with at least 8 revenue Q rows: YoY growth, 3- and 5-year CAGR, volatility.
+    """Per ticker with at least 8 revenue Q rows: YoY growth, 3- and 5-year CAGR, volatility."""
+    values = company_values(facts).where(_has_growth())
+    return values.select("ticker", F.col("rows_Revenues").alias("n_q_rows"), *_named(_growth_rates()))
+
+
+def _profitability() -> dict[str, Column]:
+    income, revenue = F.col("ttm_NetIncomeLoss"), F.col("ttm_Revenues")
+    return {
+        "ttm_net_income_m": _scaled(income, 1e6),
+        "net_margin": ratio(income, revenue) * 100.0,
+        "operating_margin": ratio("ttm_OperatingIncomeLoss", revenue) * 100.0,
+        "roe": ratio(income, "latest_StockholdersEquity") * 100.0,
+        "roa": ratio(income, "latest_Assets") * 100.0,
+    }
 
-    The period sums need only the 24 newest rows, ranked with a limited
-    window; volatility, the sample standard deviation of the change between
-    consecutive ranks (skipping pairs whose older value is null or zero),
-    walks a company's whole quarterly revenue history, which is bounded by
-    its filings once exact repeats are gone.
-    """
-    revenue = facts.where(F.col("tag") == "Revenues")
-    top = ranked(revenue, quarterly_only=True, max_rank=24)
-    sums = top.groupBy("ticker").agg(
-        rank_sum(1, 4).alias("s1"),
-        rank_sum(5, 8).alias("s5"),
-        rank_sum(13, 16).alias("s13"),
-        rank_sum(21, 24).alias("s21"),
-    )
-    history = ranked(revenue, quarterly_only=True)
-    w = Window.partitionBy("ticker", "tag").orderBy("rank")
-    older = F.lead("val").over(w)
-    changes = history.withColumn("_change", F.when(older.isNotNull() & (older != 0), ratio(F.col("val"), older) * 100.0 - 100.0))
-    vol = changes.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_q_rows"), F.stddev_samp("_change").alias("_vol"))
-    agg = vol.join(sums, "ticker")
-    n = F.col("n_q_rows")
-    return agg.where(n >= 8).select(
-        "ticker",
-        "n_q_rows",
-        _growth(F.col("s1"), F.col("s5"), None).alias("yoy_growth"),
-        F.when(n >= 16, _growth(F.col("s1"), F.col("s13"), 3.0)).alias("cagr_3y"),
-        F.when(n >= 24, _growth(F.col("s1"), F.col("s21"), 5.0)).alias("cagr_5y"),
-        nan_to_null(F.col("_vol")).alias("volatility"),
-    )
+
+def _has_profitability() -> Column:
+    return (F.col("rows_Revenues") >= 4) & (F.col("rows_NetIncomeLoss") >= 4)
 
 
 def profitability_metrics(facts: DataFrame, period_basis: str = "rows") -> DataFrame:
@@ -238,24 +267,8 @@ def profitability_metrics(facts: DataFrame, period_basis: str = "rows") -> DataF
 
     ``period_basis`` chooses the trailing sums as in ``size_metrics``.
     """
-    latest = latest_values(facts)
-    trailing = _trailing(facts, period_basis)
-    t = (
-        _ttm(trailing, "Revenues", "rev")
-        .join(_ttm(trailing, "NetIncomeLoss", "ni"), "ticker")
-        .join(_ttm(trailing, "OperatingIncomeLoss", "oi"), "ticker", "left")
-        .join(_latest_val(latest, "StockholdersEquity", "equity"), "ticker", "left")
-        .join(_latest_val(latest, "Assets", "assets"), "ticker", "left")
-        .where((F.col("rev_n") >= 4) & (F.col("ni_n") >= 4))
-    )
-    return t.select(
-        "ticker",
-        _scaled(F.col("ni"), 1e6).alias("ttm_net_income_m"),
-        (ratio("ni", "rev") * 100.0).alias("net_margin"),
-        (ratio("oi", "rev") * 100.0).alias("operating_margin"),
-        (ratio("ni", "equity") * 100.0).alias("roe"),
-        (ratio("ni", "assets") * 100.0).alias("roa"),
-    )
+    values = company_values(facts, period_basis).where(_has_profitability())
+    return values.select("ticker", *_named(_profitability()))
 
 
 def leverage_metrics(facts: DataFrame, fill_missing: float | None = None) -> DataFrame:
@@ -266,43 +279,36 @@ def leverage_metrics(facts: DataFrame, fill_missing: float | None = None) -> Dat
     value (the dashboard form, where 0 can win "lowest leverage"); ratios with
     a zero denominator stay null.
     """
-    latest = latest_values(facts)
-    t = (
-        facts.select("ticker").distinct()
-        .join(_latest_val(latest, "Assets", "a"), "ticker", "left")
-        .join(_latest_val(latest, "Liabilities", "l"), "ticker", "left")
-        .join(_latest_val(latest, "StockholdersEquity", "e"), "ticker", "left")
-        .join(_latest_val(latest, "LongTermDebt", "d"), "ticker", "left")
-    )
+    values = company_values(facts)
     if fill_missing is None:
-        t = t.where(F.col("a").isNotNull() & F.col("l").isNotNull() & F.col("e").isNotNull())
-    else:
-        fill = F.lit(fill_missing).cast("decimal(28,6)")
-        t = t.select("ticker", *[F.coalesce(F.col(c), fill).alias(c) for c in ("a", "l", "e", "d")])
-    return t.select(
-        "ticker",
-        _scaled(F.col("a"), 1e9).alias("assets_b"),
-        _scaled(F.col("l"), 1e9).alias("liabilities_b"),
-        _scaled(F.col("e"), 1e9).alias("equity_b"),
-        _scaled(F.col("d"), 1e9).alias("long_term_debt_b"),
-        ratio("d", "e").alias("debt_to_equity"),
-        (ratio("d", "a") * 100.0).alias("debt_to_assets"),
-        (ratio("e", "a") * 100.0).alias("equity_to_assets"),
-    )
+        values = values.where(_has_leverage())
+    return values.select("ticker", *_named(_leverage(fill_missing)))
+
+
+def _leverage(fill_missing: float | None = None) -> dict[str, Column]:
+    fill = F.lit(fill_missing).cast("decimal(28,6)")
+    tags = ("Assets", "Liabilities", "StockholdersEquity", "LongTermDebt")
+    assets, liabilities, equity, debt = (F.coalesce(F.col(f"latest_{tag}"), fill) for tag in tags)
+    return {
+        "assets_b": _scaled(assets, 1e9),
+        "liabilities_b": _scaled(liabilities, 1e9),
+        "equity_b": _scaled(equity, 1e9),
+        "long_term_debt_b": _scaled(debt, 1e9),
+        "debt_to_equity": ratio(debt, equity),
+        "debt_to_assets": ratio(debt, assets) * 100.0,
+        "equity_to_assets": ratio(equity, assets) * 100.0,
+    }
+
+
+def _has_leverage() -> Column:
+    return F.col("latest_Assets").isNotNull() & F.col("latest_Liabilities").isNotNull() & F.col("latest_StockholdersEquity").isNotNull()
 
 
 def company_metrics(facts: DataFrame, tickers: DataFrame) -> DataFrame:
     """One row per ticker of ``tickers`` with every size, growth, profitability and leverage metric."""
-    size = size_metrics(facts)
-    growth = growth_metrics(facts).drop("n_q_rows")
-    prof = profitability_metrics(facts)
-    lev = leverage_metrics(facts)
-    return (
-        tickers.join(size, "ticker", "left")
-        .join(growth, "ticker", "left")
-        .join(prof, "ticker", "left")
-        .join(lev, "ticker", "left")
-    )
+    groups = [(F.lit(True), _size()), (_has_growth(), _growth_rates()), (_has_profitability(), _profitability()), (_has_leverage(), _leverage())]
+    metrics = [F.when(has, column).alias(name) for has, columns in groups for name, column in columns.items()]
+    return tickers.join(company_values(facts).select("ticker", *metrics), "ticker", "left")
 
 
 def peer_summary(facts: DataFrame) -> DataFrame:

@@ -172,3 +172,27 @@ def test_leverage_fill_missing_keeps_every_ticker(spark, data_root):
     assert len(filled) == tickers
     assert all(r["assets_b"] is not None for r in filled)
     assert plan.leverage_metrics(facts).count() <= tickers
+
+
+def test_company_metrics_rank_the_facts_once(spark, sf_tiny):
+    from carelens.sources.tables import TableSet
+
+    t = TableSet(spark, sf_tiny)
+    explained = plan.scorecard_long(t.facts, t.companies)._jdf.queryExecution().executedPlan().toString()
+    assert explained.count("FileScan") <= 3
+
+
+def test_company_metrics_by_hand(spark):
+    """Invented: eight quarters of 100 then 110 (four each), and balances filed once."""
+    ends = [dt.date(year, month, 28) for year in (2023, 2024) for month in (3, 6, 9, 12)]
+    rows = [_fact(None, str(end), str(value), "Q1", str(end + dt.timedelta(days=30)), f"c{i}", tag)
+            for tag, low, high in (("Revenues", 100, 110), ("NetIncomeLoss", 10, 22))
+            for i, (end, value) in enumerate(zip(ends, [low] * 4 + [high] * 4))]
+    rows += [_fact(None, "2024-12-28", value, "Q3", "2025-01-27", "c7", tag)
+             for tag, value in (("Assets", "1000"), ("Liabilities", "600"), ("StockholdersEquity", "400"), ("LongTermDebt", "200"))]
+    facts = spark.createDataFrame(rows, schemas.FACTS)
+    growth, profit, leverage = (f(facts).collect()[0] for f in (plan.growth_metrics, plan.profitability_metrics, plan.leverage_metrics))
+    assert growth["yoy_growth"] == pytest.approx(10) and growth["cagr_3y"] is None
+    assert growth["volatility"] == pytest.approx((100 / 7) ** 0.5), "six changes of 0, one of 10"
+    assert (profit["net_margin"], profit["roe"], profit["roa"]) == pytest.approx((20, 22, 8.8))
+    assert (leverage["debt_to_equity"], leverage["debt_to_assets"], leverage["equity_to_assets"]) == pytest.approx((0.5, 20, 40))
