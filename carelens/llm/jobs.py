@@ -90,8 +90,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = _documents(spark, tables_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
-    labelled = docs.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    return score_quality(docs, labelled).select(
+    return score_quality(docs, labels.select("doc_id", F.col("quality").alias("label"))).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
 

@@ -85,23 +85,28 @@ def train_ftrl(
     return learned[:-1], float(learned[-1])
 
 
-def score_quality(
-    docs: DataFrame, labelled: DataFrame, most_examples: int = 8000, bits: int = 20
-) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, most_examples: int = 8000, bits: int = 20) -> DataFrame:
     """(doc_id, score): how likely a text is good, from 0 to 1, for every whole text.
 
-    ``labelled`` has ``text`` and ``label`` (0 or 1; other rows are left out),
-    ``docs`` has ``doc_id`` and ``text``. The model is fitted on at most
-    ``most_examples`` labelled rows, drawn by a hash of their text; scoring
-    covers all documents. Only the text counts. Texts without words get the
-    score of the bias alone; without any labelled row all scores are 0.5.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``label`` (0 or 1; other rows are left out). The model is fitted on at most
+    ``most_examples`` labels, drawn by a hash of their ``doc_id`` before any text
+    is read, so that only their ids travel to the documents; scoring covers all
+    documents. Only the text counts. Texts without words get the score of the
+    bias alone; without any labelled document all scores are 0.5.
     """
-    examples = (
-        labelled.where("label IN (0, 1)")
-        .select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("text", F.lit(3)), "label")
+    drawn = (
+        labels.where("label IN (0, 1)")
+        .select("doc_id", F.col("label").cast("int").alias("label"), F.xxhash64("doc_id", F.lit(3)).alias("place"))
+        .orderBy("place", "label")
         .limit(most_examples)
+    )
+    examples = (
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        .join(F.broadcast(drawn), "doc_id")
+        .select("text", "label", "place")
         .toArrow()
+        .sort_by([("place", "ascending"), ("label", "ascending")])
     )
     batches = [
         (NgramFeatures(batch.column("text"), bits), batch.column("label").to_numpy())
