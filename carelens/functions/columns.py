@@ -19,6 +19,11 @@ def norm_text(c) -> Column:
     return F.upper(F.trim(col(c)))
 
 
+def operator_name(c) -> Column:
+    """An operator's canonical name; null for independent providers, whose name is null or blank."""
+    return F.nullif(norm_text(c), F.lit(""))
+
+
 def ratio(num, den) -> Column:
     """``num / den`` as double; null when either side is null or ``den`` is 0."""
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))

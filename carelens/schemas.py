@@ -85,6 +85,18 @@ PROPERTY_LISTINGS = _struct(
 
 STATEMENT_CELLS = _struct(("ticker", S), ("sheet", S), ("row_no", I), ("col_no", I), ("cell", S))
 
+FACILITY_SNAPSHOTS = _struct(
+    ("cms_certification_number_ccn", S),
+    ("snapshot_date", DATE),
+    ("chain_name", S),
+    ("number_of_certified_beds", I),
+    ("average_number_of_residents_per_day", D),
+)
+
+SUBMISSIONS_DOCUMENTS = _struct(("document_id", L), ("cik", L), ("fetched_at", T.TimestampType()), ("body", S))
+
+PROPERTY_LIST_LINES = _struct(("line_id", L), ("reit_owner", S), ("file_name", S), ("line_no", I), ("line", S))
+
 STATE_REGIONS = _struct(("state", S), ("region", S))
 
 REIMBURSEMENT_INDEX = _struct(("state", S), ("index", D))
@@ -136,4 +148,8 @@ TABLES: dict[str, T.StructType] = {
     "state_regions": STATE_REGIONS,
     "reimbursement_index": REIMBURSEMENT_INDEX,
     "deficiency_pages": DEFICIENCY_PAGES,
+    "quality_measure_pages": DEFICIENCY_PAGES,
+    "facility_snapshots": FACILITY_SNAPSHOTS,
+    "submissions_documents": SUBMISSIONS_DOCUMENTS,
+    "property_list_lines": PROPERTY_LIST_LINES,
 }

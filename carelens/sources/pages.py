@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,22 +35,28 @@ def page_schema(record_fields: Sequence[str]) -> T.StructType:
     )
 
 
-def parse_pages(pages: DataFrame, body_schema: T.StructType) -> DataFrame:
-    """Pages with ``valid`` and the typed ``page`` struct (null when the body is not valid JSON).
+def json_value(spark: SparkSession, text: str, kind: str, path: str = "") -> tuple[Column, Column]:
+    """Whether the column ``text`` is one valid JSON value, and what it holds at ``path``, as type ``kind``.
 
     JSON may repeat a key, of which the last value counts; the session setting
     that lets variants accept this is switched on.
     """
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    v = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    one_value = F.size(F.try_variant_get(v, "$", "array<variant>")) == 1
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    valid = F.coalesce(F.size(F.try_variant_get(v, "$", "array<variant>")) == 1, F.lit(False))
+    return valid, F.when(valid, F.try_variant_get(v, f"$[0]{path}", kind))
+
+
+def parse_pages(pages: DataFrame, body_schema: T.StructType) -> DataFrame:
+    """Pages with ``valid`` and the typed ``page`` struct (null when the body is not valid JSON)."""
+    valid, page = json_value(pages.sparkSession, "body", body_schema.simpleString())
     return pages.select(
         "page_id",
         "dataset_id",
         "page_offset",
         "fetched_at",
-        F.coalesce(one_value, F.lit(False)).alias("valid"),
-        F.when(one_value, F.try_variant_get(v, "$[0]", body_schema.simpleString())).alias("page"),
+        valid.alias("valid"),
+        page.alias("page"),
     )
 
 
