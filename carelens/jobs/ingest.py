@@ -49,7 +49,12 @@ def facts_batch(facts: DataFrame, companies: DataFrame, tickers: Sequence[str] |
         wanted = facts.where(F.col("ticker").isin(list(tickers)))
     else:
         wanted = facts.join(companies.select("ticker"), "ticker", "left_semi")
-    return wanted.where(
+    return default_facts(wanted)
+
+
+def default_facts(facts: DataFrame) -> DataFrame:
+    """Facts of the default tags, in dollars, from annual and quarterly reports."""
+    return facts.where(
         (F.col("taxonomy") == "us-gaap")
         & (F.col("unit") == "USD")
         & F.col("tag").isin(financials.DEFAULT_TAGS)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.jobs.common import properties_of, tables
-from carelens.plans import filings, histories, operator_records
+from carelens.plans import filings, histories, operator_records, quality
 from carelens.plans.deficiencies import deficiencies
-from carelens.sources.pages import dataset_records, page_schema, parse_pages, quarantined
+from carelens.sources.pages import QUALITY_MEASURE_FIELDS, dataset_records, page_schema, parse_pages, quarantined
 from carelens.sources.versioned import output_root, write_version
 
 
@@ -37,6 +37,23 @@ def operator_measure_benchmark(spark: SparkSession, tables_dir: str, output_dir:
     return operator_records.operator_measure_benchmark(dataset_records(t.quality_measure_pages, fields), t.facilities)
 
 
+def cms_quality_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All clinical quality measures of providers, from the latest valid fetch of every landed page."""
+    return dataset_records(tables(spark, tables_dir).quality_measure_pages, QUALITY_MEASURE_FIELDS)
+
+
+def validate_quality_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality-measure records that break their contract, counted per rule."""
+    records = dataset_records(tables(spark, tables_dir).quality_measure_pages, quality.QUALITY_MEASURE_KEYS)
+    return quality.gate_frame(spark, quality.rule_counts(quality.audit(records, quality.quality_measure_rules())))
+
+
+def sec_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The filing history of every company."""
+    t = tables(spark, tables_dir)
+    return filings.company_filings(t.submissions_documents, t.companies)
+
+
 def filing_facts_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual and quarterly reports whose facts are loaded, missing, or not in the filing history."""
     t = tables(spark, tables_dir)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.jobs.common import tables
+from carelens.plans import indicators
 from carelens.plans import series as plan
 
 
@@ -33,3 +34,9 @@ def series_catalog_lookup(spark: SparkSession, tables_dir: str, series_ids: Sequ
 def series_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each series observation against the same period a year earlier."""
     return plan.series_year_over_year(tables(spark, tables_dir).econ_series)
+
+
+def revenue_leading_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely each series' yearly change runs ahead of the owners' revenue growth."""
+    t = tables(spark, tables_dir)
+    return indicators.revenue_leading_indicators(t.econ_series, t.facts)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.sources.company_documents import cik10
 from carelens.sources.pages import json_value
 
 REPORT_FORMS = ["10-K", "10-Q", "10-K/A", "10-Q/A"]
 _RECENT = "struct<accessionNumber array<string>, filingDate array<string>, reportDate array<string>, form array<string>>"
 
-FILING_FACTS_COVERAGE_SQL = """
+_HISTORY_CTE = """
 WITH latest AS (
     SELECT cik, body FROM submissions_documents WHERE json_valid(body)
     QUALIFY row_number() OVER (PARTITION BY cik ORDER BY fetched_at DESC, document_id DESC) = 1
@@ -21,7 +22,10 @@ history AS (
            unnest(CAST(json_extract(body, '$.filings.recent.filingDate') AS VARCHAR[])) AS filed,
            unnest(CAST(json_extract(body, '$.filings.recent.reportDate') AS VARCHAR[])) AS report_date
     FROM latest
-),
+)
+"""
+
+FILING_FACTS_COVERAGE_SQL = _HISTORY_CTE + """,
 loaded AS (SELECT cik, accn, count(*) AS fact_rows FROM facts GROUP BY cik, accn)
 SELECT coalesce(h.cik, l.cik) AS cik, coalesce(h.accn, l.accn) AS accn, h.form, TRY_CAST(h.filed AS DATE) AS filed,
        TRY_CAST(h.report_date AS DATE) AS report_date, coalesce(l.fact_rows, 0) AS fact_rows,
@@ -30,6 +34,12 @@ FROM history h FULL JOIN loaded l ON h.cik = l.cik AND h.accn = l.accn
 WHERE h.accn IS NULL OR h.form IN ('10-K', '10-Q', '10-K/A', '10-Q/A')
 """
 
+COMPANY_FILINGS_SQL = _HISTORY_CTE + """
+SELECT h.cik, lpad(CAST(h.cik AS VARCHAR), 10, '0') AS cik10, c.entity_name, h.accn AS accession_number,
+       TRY_CAST(h.filed AS DATE) AS filing_date, TRY_CAST(h.report_date AS DATE) AS report_date, h.form
+FROM history h LEFT JOIN (SELECT cik, min(entity_name) AS entity_name FROM companies GROUP BY cik) c ON h.cik = c.cik
+"""
+
 
 def filing_history(documents: DataFrame) -> DataFrame:
     """The filings that each company's latest valid submissions document lists."""
@@ -55,6 +65,20 @@ def filing_history(documents: DataFrame) -> DataFrame:
     )
 
 
+def company_filings(documents: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every filing that companies' latest histories list, with the company's name."""
+    names = companies.groupBy("cik").agg(F.min("entity_name").alias("entity_name"))
+    return filing_history(documents).join(names, "cik", "left").select(
+        "cik",
+        cik10("cik").alias("cik10"),
+        "entity_name",
+        F.col("accn").alias("accession_number"),
+        F.col("filed").alias("filing_date"),
+        "report_date",
+        "form",
+    )
+
+
 def filing_facts_coverage(documents: DataFrame, facts: DataFrame) -> DataFrame:
     """Annual and quarterly reports with the number of facts loaded from each, and filings that no history lists."""
     history = filing_history(documents).withColumn("listed", F.lit(True))

@@ -17,12 +17,37 @@ SELECT operator, facilities, citations, citations / facilities AS citations_per_
 FROM per
 """
 
-OPERATOR_MEASURE_BENCHMARK_SQL = """
+_MEASURES_CTE = """
 WITH pages AS (
-    SELECT body FROM quality_measure_pages WHERE json_valid(body)
+    SELECT page_id, body FROM quality_measure_pages WHERE json_valid(body)
     QUALIFY row_number() OVER (PARTITION BY dataset_id, page_offset ORDER BY fetched_at DESC, page_id DESC) = 1
 ),
-records AS (SELECT unnest(CAST(json_extract(body, '$.results') AS JSON[])) AS r FROM pages),
+records AS (SELECT page_id, unnest(CAST(json_extract(body, '$.results') AS JSON[])) AS r FROM pages)
+"""
+
+QUALITY_MEASURES_SQL = _MEASURES_CTE + """
+SELECT page_id,
+       nullif(trim(r ->> 'cms_certification_number_ccn'), '') AS cms_certification_number_ccn,
+       nullif(trim(r ->> 'provider_name'), '') AS provider_name,
+       nullif(trim(r ->> 'state'), '') AS state,
+       nullif(trim(r ->> 'measure_code'), '') AS measure_code,
+       nullif(trim(r ->> 'measure_description'), '') AS measure_description,
+       nullif(trim(r ->> 'resident_type'), '') AS resident_type,
+       nullif(trim(r ->> 'q1_measure_score'), '') AS q1_measure_score,
+       nullif(trim(r ->> 'q2_measure_score'), '') AS q2_measure_score,
+       nullif(trim(r ->> 'q3_measure_score'), '') AS q3_measure_score,
+       nullif(trim(r ->> 'q4_measure_score'), '') AS q4_measure_score,
+       nullif(trim(r ->> 'four_quarter_average_score'), '') AS four_quarter_average_score,
+       nullif(trim(r ->> 'measure_period'), '') AS measure_period
+FROM records
+"""
+
+VALIDATE_QUALITY_MEASURES_SQL = _MEASURES_CTE + """,
+broken AS (SELECT count(*) AS n FROM records WHERE coalesce(length(trim(r ->> 'cms_certification_number_ccn')), 0) <> 6)
+SELECT 'number_null_or_not_6_chars' AS rule, n AS failed_rows, n = 0 AS passed FROM broken
+"""
+
+OPERATOR_MEASURE_BENCHMARK_SQL = _MEASURES_CTE + """,
 scores AS (
     SELECT DISTINCT nullif(trim(r ->> 'cms_certification_number_ccn'), '') AS ccn, nullif(trim(r ->> 'measure_code'), '') AS measure_code,
            TRY_CAST(trim(r ->> 'four_quarter_average_score') AS DOUBLE) AS score

@@ -58,14 +58,19 @@ def write_audit_publish(
     source: str,
     root: str,
     partition_by=None,
+    complete: bool = True,
+    run_id: str | None = None,
 ) -> GateResult:
-    """Stage ``df``, audit the staged copy with ``rules`` and publish it as ``source`` on pass."""
+    """Stage ``df``, audit the staged copy with ``rules`` and publish it as ``source`` on pass.
+
+    A batch that isn't ``complete`` is staged and audited, but never passes.
+    """
     spark = df.sparkSession
-    run_id = new_run_id()
+    run_id = run_id or new_run_id()
     staged_path = stage(df, root, source, run_id)
     staged = spark.read.schema(df.schema).parquet(staged_path)
     counts = rule_counts(audit(staged, rules))
-    result = GateResult(source, all(n == 0 for _, n in counts), counts, staged_path, run_id=run_id)
+    result = GateResult(source, complete and all(n == 0 for _, n in counts), counts, staged_path, run_id=run_id)
     if result.passed:
         result.published_path = write_version(staged, root, f"published/{source}", partition_by=partition_by, run_id=run_id)
     return result

@@ -86,6 +86,10 @@ def provider_rules() -> list:
     ]
 
 
+#: The fields that the quality-measure contract looks at.
+QUALITY_MEASURE_KEYS = ["cms_certification_number_ccn"]
+
+
 def quality_measure_rules() -> list:
     """Quality-measure contract: provider number present with six characters."""
     return [RowRule("number_null_or_not_6_chars", "cms_certification_number_ccn", _len_is("cms_certification_number_ccn", 6))]

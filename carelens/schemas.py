@@ -95,6 +95,8 @@ FACILITY_SNAPSHOTS = _struct(
 
 SUBMISSIONS_DOCUMENTS = _struct(("document_id", L), ("cik", L), ("fetched_at", T.TimestampType()), ("body", S))
 
+API_RESPONSES = _struct(("response_id", L), ("source", S), ("request_key", S), ("fetched_at", T.TimestampType()), ("body", S))
+
 PROPERTY_LIST_LINES = _struct(("line_id", L), ("reit_owner", S), ("file_name", S), ("line_no", I), ("line", S))
 
 STATE_REGIONS = _struct(("state", S), ("region", S))
@@ -152,4 +154,5 @@ TABLES: dict[str, T.StructType] = {
     "facility_snapshots": FACILITY_SNAPSHOTS,
     "submissions_documents": SUBMISSIONS_DOCUMENTS,
     "property_list_lines": PROPERTY_LIST_LINES,
+    "api_responses": API_RESPONSES,
 }

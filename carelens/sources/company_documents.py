@@ -1,10 +1,8 @@
-"""Landed company filing documents: company facts and submissions.
+"""Landed company-facts documents.
 
 A company-facts document is ``{cik, entityName, facts: {taxonomy: {tag:
 {label, description, units: {unit: [fact, ...]}}}}}``; the keys are data, so
 they parse into maps and are exploded level by level into one row per fact.
-A submissions document lists filings as parallel arrays, which are zipped
-into rows.
 """
 
 from __future__ import annotations
@@ -22,12 +20,6 @@ COMPANY_FACTS_SCHEMA = (
     f"facts map<string, map<string, struct<label: string, description: string, units: map<string, array<{FACT_STRUCT}>>>>>"
 )
 
-SUBMISSIONS_SCHEMA = (
-    "cik bigint, name string, tickers array<string>, "
-    "filings struct<recent: struct<accessionNumber: array<string>, filingDate: array<string>, "
-    "reportDate: array<string>, form: array<string>, primaryDocument: array<string>>>"
-)
-
 _FACT_COLUMNS = ["start", "end", "val", "accn", "fy", "fp", "form", "filed", "frame"]
 
 
@@ -69,27 +61,3 @@ def company_concept(documents: DataFrame, cik: int, taxonomy: str, tag: str, col
     return facts.select(
         "cik", F.lit(taxonomy).alias("taxonomy"), F.lit(tag).alias("tag"), "unit", *[F.col(f"f.{c}").alias(c) for c in _FACT_COLUMNS]
     )
-
-
-def submissions(documents: DataFrame, column: str = "document") -> DataFrame:
-    """One row per filing listed in the landed submissions documents."""
-    docs = documents.select(F.from_json(F.col(column), SUBMISSIONS_SCHEMA).alias("d")).select("d.*")
-    recent = F.col("filings.recent")
-    zipped = F.arrays_zip(
-        recent["accessionNumber"].alias("accession_number"),
-        recent["filingDate"].alias("filing_date"),
-        recent["reportDate"].alias("report_date"),
-        recent["form"].alias("form"),
-        recent["primaryDocument"].alias("primary_document"),
-    )
-    rows = docs.select("cik", F.col("name").alias("entity_name"), F.inline(zipped))
-    return rows.select(
-        "cik",
-        cik10("cik").alias("cik10"),
-        "entity_name",
-        "accession_number",
-        F.try_to_date("filing_date", "yyyy-MM-dd").alias("filing_date"),
-        F.try_to_date("report_date", "yyyy-MM-dd").alias("report_date"),
-        "form",
-        "primary_document",
-    )

@@ -125,8 +125,12 @@ QUALITY_MEASURE_FIELDS = [
     "measure_code",
     "measure_description",
     "resident_type",
-    "score",
-    "footnote",
+    "q1_measure_score",
+    "q2_measure_score",
+    "q3_measure_score",
+    "q4_measure_score",
+    "four_quarter_average_score",
+    "measure_period",
 ]
 
 

@@ -29,6 +29,20 @@ class SeriesRequestFailed(RuntimeError):
     pass
 
 
+def series_points(payloads: DataFrame, column: str = "payload") -> DataFrame:
+    """Every data point of the landed responses; a value that is no number is null, a missing ``latest`` false."""
+    series = payloads.select(F.from_json(F.col(column), PAYLOAD_SCHEMA).alias("p")).select(F.explode("p.Results.series").alias("s"))
+    value = F.col("d.value").try_cast("double")
+    return series.select(F.col("s.seriesID").alias("series_id"), F.explode("s.data").alias("d")).select(
+        "series_id",
+        F.col("d.year").alias("year"),
+        F.col("d.period").alias("period"),
+        F.col("d.periodName").alias("period_name"),
+        F.when(~F.isnan(value), value).alias("value"),
+        F.coalesce(F.col("d.latest"), F.lit(False)).alias("latest"),
+    )
+
+
 def flatten_series_payloads(
     payloads: DataFrame,
     names: DataFrame,
@@ -40,29 +54,18 @@ def flatten_series_payloads(
 ) -> DataFrame:
     """One row per data point of the selected series with a four-digit year in the range.
 
-    ``names`` maps series_id to series_name; an id without a name is its own
-    name. ``value`` "-" becomes null and a missing ``latest`` becomes false.
+    ``names`` maps series_id to series_name; an id without a name is its own name.
     """
-    parsed = payloads.select(F.from_json(F.col(payload_column), PAYLOAD_SCHEMA).alias("p"))
-    failed = parsed.where(F.coalesce(F.col("p.status"), F.lit("")) != SUCCEEDED)
-    if failed.limit(1).count() > 0:
+    status = F.get_json_object(payload_column, "$.status")
+    if payloads.where(~status.eqNullSafe(F.lit(SUCCEEDED))).limit(1).count() > 0:
         raise SeriesRequestFailed("a series response did not succeed")
-    series = parsed.select(F.explode("p.Results.series").alias("s"))
+    points = series_points(payloads, payload_column)
     if series_ids is not None:
-        series = series.where(F.col("s.seriesID").isin(list(series_ids)))
+        points = points.where(F.col("series_id").isin(list(series_ids)))
     if family is not None:
-        series = series.where(F.col("s.seriesID").startswith(FAMILY_PREFIXES[family]))
-    points = series.select(F.col("s.seriesID").alias("series_id"), F.explode("s.data").alias("d"))
-    year = F.col("d.year")
+        points = points.where(F.col("series_id").startswith(FAMILY_PREFIXES[family]))
+    year = F.col("year")
     points = points.where(year.rlike(r"^[0-9]{4}$") & year.try_cast("int").between(start_year, end_year))
-    named = points.join(names, "series_id", "left")
-    value = F.when(F.col("d.value") == "-", F.lit(None).cast("double")).otherwise(F.col("d.value").try_cast("double"))
-    return named.select(
-        "series_id",
-        F.coalesce("series_name", "series_id").alias("series_name"),
-        F.col("d.year").alias("year"),
-        F.col("d.period").alias("period"),
-        F.col("d.periodName").alias("period_name"),
-        value.alias("value"),
-        F.coalesce(F.col("d.latest"), F.lit(False)).alias("latest"),
+    return points.join(names, "series_id", "left").select(
+        "series_id", F.coalesce("series_name", "series_id").alias("series_name"), "year", "period", "period_name", "value", "latest"
     )

@@ -21,6 +21,9 @@ CASES = [
     (records.operator_deficiency_rates, operator_records_sql.OPERATOR_DEFICIENCY_RATES_SQL),
     (records.operator_measure_benchmark, operator_records_sql.OPERATOR_MEASURE_BENCHMARK_SQL),
     (records.filing_facts_coverage, filings.FILING_FACTS_COVERAGE_SQL),
+    (records.sec_submissions, filings.COMPANY_FILINGS_SQL),
+    (records.cms_quality_measures, operator_records_sql.QUALITY_MEASURES_SQL),
+    (records.validate_quality_measures, operator_records_sql.VALIDATE_QUALITY_MEASURES_SQL),
 ]
 
 

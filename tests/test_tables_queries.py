@@ -7,7 +7,7 @@ import os
 import pytest
 
 from carelens.jobs import deficiencies, ingest, listings, series, statements, summaries
-from carelens.plans import deficiencies_sql, listings_sql, quality_sql, series_sql, statements_sql, summaries_sql
+from carelens.plans import deficiencies_sql, indicators, listings_sql, quality_sql, series_sql, statements_sql, summaries_sql
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -21,6 +21,7 @@ CASES = [
     (series.latest_by_payer, series_sql.LATEST_BY_PAYER_SQL),
     (series.series_catalog_lookup, series_sql.SERIES_CATALOG_LOOKUP_SQL),
     (series.series_year_over_year, series_sql.SERIES_YEAR_OVER_YEAR_SQL),
+    (series.revenue_leading_indicators, indicators.REVENUE_LEADING_INDICATORS_SQL),
     (summaries.facility_totals, summaries_sql.FACILITY_TOTALS_SQL),
     (summaries.rating_distribution, summaries_sql.RATING_DISTRIBUTION_SQL),
     (summaries.top_states, summaries_sql.TOP_STATES_SQL),
