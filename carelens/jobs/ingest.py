@@ -127,24 +127,25 @@ def ingest_all_sources(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 
 def restart_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rerun every ingest and report, per published source, the version latest now names.
+    """Rerun every ingest and report, for each source, the version that latest now names (null: none has passed yet).
 
     Because versions are only logged once complete and passing, a rerun after
     any stop or failure leaves latest on the newest complete, passing version.
     """
     root = output_root(spark, output_dir)
     ingest_all_sources(spark, tables_dir, root)
-    log = versions(spark, root, status="published").where(F.col("name").startswith("published/"))
-    per_source = log.groupBy("name").agg(
-        F.max_by(F.struct("version", "path", "committed_at"), F.struct("committed_at", "version")).alias("_l"),
-        F.count(F.lit(1)).alias("versions"),
+    newest = F.max_by(F.struct("version", "path", "committed_at"), F.struct("committed_at", "version"))
+    logged = (
+        versions(spark, root)
+        .groupBy(F.regexp_extract("name", "^published/(.*)$", 1).alias("source"))
+        .agg(newest.alias("newest"), F.count(F.lit(1)).alias("versions"))
     )
-    return per_source.select(
-        F.regexp_replace("name", "^published/", "").alias("source"),
-        F.col("_l.version").alias("latest_version"),
-        F.col("_l.path").alias("latest_path"),
-        F.col("_l.committed_at").alias("committed_at"),
-        "versions",
+    return spark.createDataFrame([(source,) for source in SOURCES], "source string").join(logged, "source", "left").select(
+        "source",
+        F.col("newest.version").alias("latest_version"),
+        F.col("newest.path").alias("latest_path"),
+        F.col("newest.committed_at").alias("committed_at"),
+        F.coalesce("versions", F.lit(0)).alias("versions"),
     )
 
 

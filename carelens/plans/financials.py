@@ -410,7 +410,8 @@ def metrics_at_asset_dates(facts: DataFrame) -> DataFrame:
     """Company metric rows: one per ticker and end date of an assets fact.
 
     Each metric is the value of its tag at the same end date, from the latest
-    filed row (then the largest filing number); missing metrics are null.
+    filed row (then the largest filing number, start and value); missing metrics
+    are null.
     """
     tag_to_metric = {
         "Assets": "total_assets",
@@ -422,7 +423,7 @@ def metrics_at_asset_dates(facts: DataFrame) -> DataFrame:
     picked = (
         facts.where(F.col("tag").isin(list(tag_to_metric)))
         .groupBy("ticker", "end", "tag")
-        .agg(F.max_by("val", F.struct("filed", "accn")).alias("val"))
+        .agg(F.max_by("val", F.struct("filed", "accn", "start", "val")).alias("val"))
     )
     wide = picked.groupBy("ticker", "end").agg(
         *[F.max(F.when(F.col("tag") == tag, F.col("val"))).cast("double").alias(m) for tag, m in tag_to_metric.items()],

@@ -200,7 +200,7 @@ VALIDATE_COMPANY_METRICS_SQL = """
 WITH picked AS (
     SELECT ticker, "end", tag, val FROM facts
     WHERE tag IN ('Assets', 'Revenues', 'NetIncomeLoss', 'RealEstateInvestmentPropertyNet', 'LongTermDebt')
-    QUALIFY row_number() OVER (PARTITION BY ticker, "end", tag ORDER BY filed DESC, accn DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY ticker, "end", tag ORDER BY filed DESC, accn DESC, start DESC NULLS LAST, val DESC NULLS LAST) = 1
 ),
 m AS (
     SELECT ticker, "end" AS date,

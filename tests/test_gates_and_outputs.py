@@ -41,10 +41,10 @@ def test_restart_ingest_names_newest_passing_versions(spark, sf_small, out_dir):
     ingest.run_facts(spark, sf_small, out_dir, tickers)
     before = versions(spark, out_dir, "published/facts").count()
     report = {r["source"]: r for r in ingest.restart_ingest(spark, sf_small, output_dir=out_dir).collect()}
-    published = {r["name"] for r in versions(spark, out_dir).collect()}
+    assert set(report) == set(ingest.SOURCES)
     for source, row in report.items():
-        assert f"published/{source}" in published
         assert row["latest_path"] == latest_path(spark, out_dir, f"published/{source}")
+        assert row["versions"] == versions(spark, out_dir, f"published/{source}").count()
     assert versions(spark, out_dir, "published/facts").count() >= before
 
 
