@@ -84,10 +84,12 @@ def revenue_leading_indicators(series: DataFrame, facts: DataFrame, most_quarter
     shifted = series_changes(series).select("series_id", "quarter", "change", lags)
     shifted = shifted.withColumn("quarter", F.col("quarter") + F.col("lag_quarters"))
     varies = (F.min("change") < F.max("change")) & (F.min("growth") < F.max("growth"))
+    # corr() itself fails on a side that never changes.
+    correlation = ratio(F.covar_pop("change", "growth"), F.stddev_pop("change") * F.stddev_pop("growth"))
     found = (
         shifted.join(revenue_growth(facts), "quarter")
         .groupBy("series_id", "lag_quarters")
-        .agg(F.count(F.lit(1)).alias("pairs"), F.when(varies, F.corr("change", "growth")).alias("correlation"))
+        .agg(F.count(F.lit(1)).alias("pairs"), F.when(varies, correlation).alias("correlation"))
     )
     every = series.select("series_id").distinct().select("series_id", lags)
     return every.join(found, ["series_id", "lag_quarters"], "left").select(
