@@ -24,6 +24,19 @@ def _unit_rows(vectors: list[np.ndarray], width: int) -> np.ndarray:
     return rows / np.where(norms > 0, norms, 1)
 
 
+def far_apart(units: np.ndarray, count: int, least_cosine: float) -> np.ndarray:
+    """Up to ``count`` of the unit vectors, each the farthest from those chosen before it.
+
+    A crowd of near copies thus gets few pivots, so that its members agree on
+    their nearest ones. The choice ends once all vectors are near a chosen one.
+    """
+    closest, chosen = np.full(len(units), -np.inf), []
+    while len(chosen) < count and (closest < least_cosine).any():
+        chosen.append(int(closest.argmin()))
+        closest = np.maximum(closest, units @ units[chosen[-1]])
+    return units[chosen]
+
+
 def nearest_pivots(units: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
     """The numbers of each vector's ``count`` nearest pivots, nearest first."""
     return np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :count]
@@ -70,9 +83,9 @@ def link_vectors(
 
     Vectors link if their labels are equal and their cosine is at least
     ``least_cosine``. Every distinct vector is described by its ``nearest`` of
-    ``pivots`` reference vectors, a sample drawn by hash; those that share
-    ``least_shared`` or more meet in an inverted list and are compared in double
-    precision. Long lists are cut into blocks that are compared pairwise.
+    ``pivots`` reference vectors, which lie far apart in a sample drawn by hash;
+    those that share ``least_shared`` or more meet in an inverted list and are
+    compared in double precision. Long lists are cut into blocks that are compared pairwise.
     Exact copies are counted, not compared.
 
     ``vectors`` needs ``vec_id``, ``embedding`` and ``label``. A vector that is
@@ -85,9 +98,9 @@ def link_vectors(
     distinct = saved(
         rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    sample = distinct.orderBy(F.xxhash64("first_id", F.lit(5))).select("embedding").limit(pivots).collect()
+    sample = distinct.orderBy(F.xxhash64("first_id", F.lit(5))).select("embedding").limit(16 * pivots).collect()
     width = max((len(row.embedding) for row in sample), default=1)
-    points = _unit_rows([np.array(row.embedding) for row in sample], width)
+    points = far_apart(_unit_rows([np.array(row.embedding) for row in sample], width), pivots, least_cosine)
     nearest, least_shared = min(nearest, len(points)), min(least_shared, len(points))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

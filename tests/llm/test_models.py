@@ -35,6 +35,19 @@ def test_vector_links_match_brute_force(spark):
     assert link_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [400, 1200])
+def test_links_within_a_crowd_of_near_copies_are_found(spark, crowd):
+    """A third of the vectors, or all of them, lie close together."""
+    rng = np.random.default_rng(6)
+    centres = np.concatenate([np.repeat(rng.normal(size=(1, 64)), crowd, axis=0), rng.normal(size=(1200 - crowd, 64))])
+    vectors = centres + rng.normal(scale=0.2, size=centres.shape)
+    rows = [(i, vector.tolist(), "l") for i, vector in enumerate(vectors)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = (units @ units.T >= 0.93).sum() - len(units)
+    assert 0.98 * wanted <= sum(r.n_links for r in found) <= wanted
+
+
 PAGE = """<!DOCTYPE html><html><head><title>no</title><style>p{}</style></head><body>
 <div class="cookie-banner"><p>We use cookies. Accept?</p></div><nav><ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul></nav>
 <article><h1>A  title &amp; more</h1><p>First <b>bold</b> text,\n with enough words to be read.<p>Second &eacute;t&eacute; paragraph, never closed
