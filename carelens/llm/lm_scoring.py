@@ -51,12 +51,21 @@ class Vocabulary:
         return np.where(held, self.counts[at], 0), np.where(held, self.ids[at], 0)
 
 
-def _fit(training: DataFrame, vocabulary, model: dict, opening: int, share: int, trainers: int, rounds: int) -> dict:
-    """Train on one document in ``share``: parallel trainers each take a part, and their weights are averaged."""
-    sample = training.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(share)) == 0)
-    # Keyed by trainer, so that no more than ``trainers`` models come back, whatever the number of partitions.
+def _fit(training: DataFrame, vocabulary, model: dict, opening: int, trainers: int, rounds: int) -> dict:
+    """Train on all documents: parallel trainers each take a part, and their weights are averaged after each round."""
+    kind = np.min_scalar_type(vocabulary.value.ids.max(initial=0))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            tokens, first = _tokens(batch.column("text"))
+            words = vocabulary.value.find(tokens)[1].astype(kind)
+            texts = [words[start:end].tobytes() for start, end in zip(first, first[1:])]
+            yield pa.record_batch([batch.column("trainer"), pa.array(texts, pa.binary())], ["trainer", "words"])
+
     trainer = F.pmod(F.xxhash64("doc_id"), F.lit(trainers)).alias("trainer")
-    sample = saved(sample.select("text", trainer).repartition(trainers, "trainer").drop("trainer"))
+    encoded = training.select(trainer, "text").mapInArrow(encode, "trainer long, words binary")
+    # Keyed by trainer, so that there are no more than ``trainers`` models, whatever the number of partitions.
+    encoded = saved(encoded.repartition(trainers, "trainer").select("words"))
     context = training.sparkSession.sparkContext
     names = list(model)
     for _ in range(rounds):
@@ -64,20 +73,20 @@ def _fit(training: DataFrame, vocabulary, model: dict, opening: int, share: int,
 
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             learned, seen = current.value, 0
-            for batch in small_batches(batches, "text", 1 << 22):
-                tokens, first = _tokens(batch.column("text"))
-                learned, seen = train(learned, vocabulary.value.find(tokens)[1], first, opening), seen + len(tokens)
+            for batch in small_batches(batches, "words"):
+                words = np.frombuffer(b"".join(batch.column("words").to_pylist()), kind).astype(np.int64)
+                learned, seen = train(learned, words, np.array([0, len(words)]), opening), seen + len(words)
             if seen:
-                weights = [(value * np.float32(seen)).tobytes() for value in map(learned.get, names)]
+                weights = [value.tobytes() for value in map(learned.get, names)]
                 yield pa.record_batch([pa.array(names), pa.array(weights), pa.array([seen] * len(names))], ["name", "weights", "seen"])
 
-        totals = {name: np.zeros(value.size, np.float64) for name, value in model.items()}
-        seen = dict.fromkeys(names, 0)
-        for name, weights, part in sample.mapInArrow(fit, "name string, weights binary, seen long").collect():
-            totals[name] += np.frombuffer(weights, np.float32)
-            seen[name] += part
-        if seen[names[0]]:
-            model = {name: (totals[name] / seen[name]).astype(np.float32).reshape(model[name].shape) for name in names}
+        fitted = encoded.mapInArrow(fit, "name string, weights binary, seen long").rdd
+        totals = (
+            fitted.map(lambda row: (row["name"], (np.frombuffer(row["weights"], np.float32) * float(row["seen"]), row["seen"])))
+            .reduceByKey(lambda one, other: (one[0] + other[0], one[1] + other[1]), len(names))
+            .collectAsMap()
+        )
+        model = model | {name: (total / seen).astype(np.float32).reshape(model[name].shape) for name, (total, seen) in totals.items()}
     return model
 
 
@@ -86,18 +95,18 @@ def score_texts(
     learns: Column,
     modelled_words: int = 4032,
     frequent_words: int = 200_000,
-    training_share: int = 32,
     trainers: int = 12,
+    trainer_tokens: int = 100_000_000,
     rounds: int = 2,
 ) -> DataFrame:
     """Log10 probability of every whole text under a unigram baseline and under a gated recurrent model.
 
-    Both learn from the documents for which ``learns`` is true. Token counts
-    cover all of them. The recurrent model predicts the ``modelled_words``
+    Both learn from all documents for which ``learns`` is true. The recurrent model predicts the ``modelled_words``
     most frequent tokens by class and word, and all others as one class; within
     it, a token seen in training has its share of the class's counts, and all
     unseen ones together have the share of tokens that were seen once. Its
-    weights are trained on one document in ``training_share``.
+    weights are trained by ``trainers`` tasks, or by more where each would get
+    over ``trainer_tokens``.
 
     The counts of the ``frequent_words`` most frequent tokens are held by every
     task; only the remaining tokens of a document are joined with the full table
@@ -119,7 +128,8 @@ def score_texts(
     opening = int(vocabulary.value.find(np.array([END]))[1][0])
     rare_tokens = all_tokens - int(frequent[:modelled_words].sum())
     model = start_model(frequent[:modelled_words], rare_tokens)
-    model = context.broadcast(_fit(training, vocabulary, model, opening, training_share, trainers, rounds))
+    trainers = max(trainers, -(-all_tokens // trainer_tokens))
+    model = context.broadcast(_fit(training, vocabulary, model, opening, trainers, rounds))
 
     base_total = all_tokens + 0.1 * (distinct + 1)
     unseen = (once + 1) / (rare_tokens + 2)

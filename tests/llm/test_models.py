@@ -79,6 +79,13 @@ def test_unigram_scores_and_whole_documents(docs, texts):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
 
 
+def test_recurrent_model_learns_from_every_document(spark):
+    """Even a single document teaches the model its word order."""
+    table = spark.createDataFrame([(1, "one two three four five six " * 20_000)], "doc_id long, text string")
+    row = score_texts(table, F.lit(True)).first()
+    assert row.score > 0.5 * row.base_score
+
+
 def test_recurrent_model_is_a_distribution_and_learns():
     rng = np.random.default_rng(2)
     words = np.tile(np.array([1, 2, 3, 70, 0, 5]), 3000)
