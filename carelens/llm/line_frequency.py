@@ -106,8 +106,8 @@ def apply_quality_rules(
     """Judge documents by their own repetition and by the lines they share within a host.
 
     A normalised line is boilerplate where more than ``least_documents``
-    different texts of one host, and more than ``most_share`` of the host's
-    documents, hold it. Exact copies count as one text, and the host's smallest
+    different texts of one host, and more than ``most_share`` of all its different
+    texts, hold it. Exact copies count as one text, and the host's smallest
     ``doc_id`` with the line keeps it, so that nothing vanishes altogether.
     A document is rejected if it has fewer than ``least_words`` words, if
     repeated 8-word windows cover more than ``most_repeated_percent`` of them, or if
@@ -135,13 +135,13 @@ def apply_quality_rules(
     )
     hosts = docs.groupBy(
         F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit("")), F.col(host).isNull()).alias("host")
-    ).agg(F.count("*").alias("documents"))
+    ).agg(F.count_distinct(F.xxhash64(F.coalesce("text", F.lit("")))).alias("texts"))
     frequent = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct("content").alias("holders"), F.min("doc_id").alias("first_holder"))
         .where(F.col("holders") > least_documents)
         .join(hosts, "host")
-        .where(F.col("holders") > most_share * F.col("documents"))
+        .where(F.col("holders") > most_share * F.col("texts"))
         .select("host", "line", "first_holder")
     )
     removed = (

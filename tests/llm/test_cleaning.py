@@ -34,6 +34,12 @@ def test_lines_shared_by_many_documents_of_one_host_go(spark):
     assert not found[51].kept
 
 
+def test_copies_of_one_text_hide_no_shared_line(spark):
+    rows = [(i, "a", f"Accept all cookies\nown words of page {i}" if i < 20 else "one text, copied often") for i in range(320)]
+    judged = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, site string, text string"), host="site", most_share=0.1)
+    assert {r.doc_id for r in judged.where("n_boilerplate_words = 3").collect()} == set(range(1, 20))
+
+
 def test_words_of_repeated_passages_go(docs, texts):
     found = remove_repeated_passages(docs, carry=("lang", "positions")).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, sha256(r.kept_text.encode()).hexdigest()) for r in found} == plain.without_passages(texts)
