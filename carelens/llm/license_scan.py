@@ -23,15 +23,45 @@ def wording(text: str) -> list[str]:
     return re.findall(r"\d+(?:\.\d+)*|[^\W\d_]+", text.lower())
 
 
+#: Matching words that identify a licence even where no sentence of it is complete.
+TELLING = 12
+#: Words, such as a holder's name, that may stand between matching runs of one notice.
+GAP = 8
+
+
 class Template:
     """One licence: its words, and a compressor that knows its text as a raw dictionary."""
 
     def __init__(self, name: str, text: str):
         self.name, self.words = name, wording(text)
         self.pairs = set(zip(self.words, self.words[1:]))
+        self.triples = set(zip(self.words, self.words[1:], self.words[2:]))
+        sentences = [wording(sentence) for sentence in re.split(r"\.\s", text)]
+        self.sentences = [f" {' '.join(words)} " for words in sentences if len(words) > 2]
+        self.before_numbers = {word for word, number in self.pairs if number[0].isdigit()}
         known = ZstdCompressionDict(" ".join(self.words).encode(), dict_type=DICT_TYPE_RAWCONTENT)
         self.compressor = ZstdCompressor(level=9, dict_data=known, write_content_size=False, write_dict_id=False)
 
+    def runs(self, words: list[str], hits: list[int], gap: int) -> Iterator[tuple[list[str], list[int]]]:
+        """Stretches of a text that keep to the licence but for ``gap`` words at a time, and the hits in each.
+
+        ``hits`` are the places of three words in a row that the licence has,
+        too. A number that follows where the licence has one belongs to the stretch.
+        """
+        begin = 0
+        for at in range(1, len(hits) + 1):
+            if at == len(hits) or hits[at] - hits[at - 1] > 3 + gap or hits[at] - hits[begin] > 2 * len(self.words):
+                end = hits[at - 1] + 3
+                end += end < len(words) and words[end - 1] in self.before_numbers and words[end][0].isdigit()
+                yield words[hits[begin] : end], hits[begin:at]
+                begin = at
+
+    def is_told_by(self, words: list[str], changed: list[str]) -> bool:
+        """Whether a stretch holds a whole sentence of the licence, or enough of its words."""
+        same = len(words) - sum(word[0] == "+" for word in changed)
+        text = f" {' '.join(words)} "
+        return same >= TELLING or any(sentence in text for sentence in self.sentences)
+
     def differences(self, words: list[str]) -> list[str]:
         """Words of a block that the licence doesn't have in this place (+), and words it has between them (-)."""
         steps = SequenceMatcher(None, self.words, words, autojunk=False).get_opcodes()
@@ -44,38 +74,80 @@ class Template:
 
 
 @cache
-def _templates() -> tuple[list[Template], ZstdCompressor]:
-    return [Template(*item) for item in TEMPLATES.items()], ZstdCompressor(level=9, write_content_size=False)
+def _templates() -> tuple[list[Template], dict[tuple[str, ...], list[Template]], ZstdCompressor]:
+    templates = [Template(*item) for item in TEMPLATES.items()]
+    by_triple: dict[tuple[str, ...], list[Template]] = {}
+    for template in templates:
+        for triple in template.triples:
+            by_triple.setdefault(triple, []).append(template)
+    return templates, by_triple, ZstdCompressor(level=9, write_content_size=False)
+
+
+def _other_version(changed: list[str]) -> bool:
+    """Whether a number differs that isn't a year."""
+    return any(word[1].isdigit() and not re.fullmatch(r"(19|20)\d\d", word[1:]) for word in changed)
 
 
-def recognise(block: str, least_reduction: float, most_changed: float) -> tuple[str, float, list[str]] | None:
-    """(licence, size reduction, wording differences) of one block, or None.
+def _reductions(words: list[str], templates: list[Template]) -> list[tuple[float, Template]]:
+    """How much smaller the words get when each licence's text is known, best first."""
+    data = " ".join(words).encode()
+    alone = len(_templates()[2].compress(data))
+    return sorted(((1 - len(t.compressor.compress(data)) / alone, t) for t in templates), key=lambda x: (-x[0], x[1].name))
+
+
+def _notice_within(words: list[str], least_reduction: float, most_changed: float) -> tuple[str, float, list[str]] | None:
+    """The licence that the longest fitting stretch of a line belongs to."""
+    by_triple = _templates()[1]
+    hits: dict[Template, list[int]] = {}
+    for at, triple in enumerate(zip(words, words[1:], words[2:])):
+        for template in by_triple.get(triple, ()):
+            hits.setdefault(template, []).append(at)
+    found = []
+    for template, places in hits.items():
+        stretches = [(*run, GAP) for run in template.runs(words, places, GAP)]
+        while stretches:
+            stretch, inside, gap = stretches.pop()
+            changed = template.differences(stretch)
+            if _other_version(changed):
+                continue
+            if len(changed) > most_changed * len(stretch):
+                # Two notices with other text between them: each may hold by itself.
+                stretches += [(*run, 0) for run in template.runs(words, inside, 0)] if gap else []
+            elif template.is_told_by(stretch, changed):
+                [(reduction, _)] = _reductions(stretch, [template])
+                if reduction >= least_reduction:
+                    found.append((len(changed) - len(stretch), -reduction, template.name, changed))
+    if not found:
+        return None
+    _, reduction, name, changed = min(found)
+    return name, -reduction, changed
+
 
-    The licences are ranked by how much smaller the block gets when their text
+def recognise(line: str, least_reduction: float, most_changed: float) -> tuple[str, float, list[str]] | None:
+    """(licence, size reduction, wording differences) of one line, or None.
+
+    The licences are ranked by how much smaller the line gets when their text
     is known; the first whose wording then holds is the answer. Wording holds if
-    few words differ and none of those is a number, since versions tell
-    licences apart.
+    few words differ and none of those is a version number, since versions tell
+    licences apart; years may differ. Where the line as a whole is no notice,
+    the stretches of it that keep to a licence's wording are judged alike.
     """
-    words = wording(block)
-    templates, plain = _templates()
+    words = wording(line)
     pairs = set(zip(words, words[1:]))
-    likely = [template for template in templates if template.pairs & pairs]
+    likely = [template for template in _templates()[0] if template.pairs & pairs]
     if not likely:
         return None
-    data = " ".join(words).encode()
-    alone = len(plain.compress(data))
-    ranked = sorted(((1 - len(t.compressor.compress(data)) / alone, t.name, t) for t in likely), key=lambda x: (-x[0], x[1]))
-    for reduction, name, template in ranked:
+    for reduction, template in _reductions(words, likely):
         if reduction < least_reduction:
             break
         changed = template.differences(words)
-        if len(changed) <= most_changed * len(words) and not any(word[1].isdigit() for word in changed):
-            return name, reduction, changed
-    return None
+        if len(changed) <= most_changed * len(words) and not _other_version(changed):
+            return template.name, reduction, changed
+    return _notice_within(words, least_reduction, most_changed)
 
 
 def scan_licenses(docs: DataFrame, least_reduction: float = 0.3, most_changed: float = 0.2) -> DataFrame:
-    """One row per line of a text that is a licence notice, or part of one.
+    """One row per line of a text that is or holds a licence notice, or part of one.
 
     ``docs`` needs ``doc_id`` and ``text``. The result has ``doc_id``, ``line``
     (from 0), ``license``, ``size_reduction``, ``differences`` from the

@@ -116,3 +116,16 @@ def test_licence_notices_are_named(spark):
     rows += [(90, None), (91, ""), (92, "The licence to drive was granted to my aunt without permission of the mayor.")]
     found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.license) for r in found} == set(enumerate(TEMPLATES)) and {r.line for r in found} == {1}
+
+
+def test_notices_with_holders_and_within_paragraphs_are_named(spark):
+    """Holders, years and the text around the notices are made up."""
+    lines = {
+        "Copyright 2023 Example Inc. All rights reserved.": "All-rights-reserved",
+        "Copyright (c) 2019-2021 Jane Doe. Licensed under the MIT License.": "MIT",
+        "We walked along the river until noon and had tea. This text is licensed under CC BY 4.0. Then it rained all day.": "CC-BY-4.0",
+        "The garden is open. Licensed under the Apache License, Version 7.3, it isn't. Come and see the roses in June.": None,
+        "We spoke of the rights of the people and of the warranty of the car, which was part of this story.": None,
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.license for r in found} == {i: name for i, name in enumerate(lines.values()) if name}
