@@ -19,8 +19,9 @@ MARKERS = r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|warr
 
 
 def wording(text: str) -> list[str]:
-    """Lower-case words and version numbers, without punctuation."""
-    return re.findall(r"\d+(?:\.\d+)*|[^\W\d_]+", text.lower())
+    """Lower-case words and version numbers, without punctuation and the numbers of listed conditions."""
+    unnumbered = re.sub(r"\b\d[.)]\s+(?=redistributions|neither)", "", text.lower())
+    return re.findall(r"\d+(?:\.\d+)*|[^\W\d_]+", unnumbered)
 
 
 #: Matching words that identify a licence even where no sentence of it is complete.

@@ -129,3 +129,30 @@ def test_notices_with_holders_and_within_paragraphs_are_named(spark):
     }
     found = scan_licenses(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.license for r in found} == {i: name for i, name in enumerate(lines.values()) if name}
+
+
+MIT_TEXT = """MIT License. Copyright (c) 2021 Jane Doe. Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including
+without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright
+notice and this permission notice shall be included in all copies or substantial portions of the Software. """
+MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_complete_licences_are_named_with_all_their_words(spark):
+    """The holder is made up."""
+    lines = {
+        MIT_TEXT + MIT_DISCLAIMER: "MIT",
+        MIT_DISCLAIMER: "MIT",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or any later version.": "LGPL-2.1",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+    }
+    rows = [(i, " ".join(line.split())) for i, line in enumerate(lines)]
+    found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r.license for i, r in found.items()} == dict(enumerate(lines.values()))
+    assert found[1].differences == []
