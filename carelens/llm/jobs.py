@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from carelens.llm.code_index import nearest_neighbours
 from carelens.llm.license_scan import scan_licenses
 from carelens.llm.line_frequency import apply_quality_rules
 from carelens.llm.lm_scoring import score_texts
 from carelens.llm.mixing import mix_sources
 from carelens.llm.packing import pack_pieces, token_pieces
 from carelens.llm.page_text import extract_main_text
+from carelens.llm.phrases import mine_phrases
 from carelens.llm.pivot_index import link_vectors
 from carelens.llm.quality_classifier import score_quality
 from carelens.llm.simhash import simhash_groups
 from carelens.llm.substring_dedup import remove_repeated_passages
+from carelens.llm.whitening import whiten
 
 #: Relative weights of the sources, in code point order, taken in turn.
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -98,3 +101,29 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of documents that state a licence or reserve rights."""
     return scan_licenses(_documents(spark, tables_dir))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the four directions of greatest variance, a row for each."""
+    found = whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    place = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "coordinate")
+    return found.select("vec_id", "n", "deviation", "identity_error", place).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "coordinate.whitened",
+        "coordinate.explained",
+        "identity_error",
+    )
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of each language of the documents."""
+    return mine_phrases(_documents(spark, tables_dir).select("lang", "text"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)

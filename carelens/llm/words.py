@@ -62,10 +62,10 @@ class Words:
 
     ``data`` holds the bytes of all texts; word i is ``data[starts[i]:ends[i]]``,
     and the words of text d are those from ``first[d]`` to ``first[d + 1]``.
-    Null texts have no words.
+    Null texts have no words. ``apart`` marks the bytes that separate words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, apart: np.ndarray = _BLANK):
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         buffer = texts.buffers()[2]
@@ -74,7 +74,7 @@ class Words:
             data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
         offsets = offsets - offsets[0]
         inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = ~_BLANK[data]
+        inside[1:-1] = ~apart[data]
         begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
         edges = offsets[(offsets > 0) & (offsets < len(data))]
         begins[edges] |= inside[1:-1][edges]

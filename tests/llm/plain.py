@@ -125,3 +125,34 @@ def mix_targets(sizes: dict[str | None, int], weights: list[float], share: float
             left -= target[source]
         open_sources -= above
     return target
+
+
+def best_phrases(rows: list[tuple[str | None, str | None]], most_words: int, least: int, percent: int, best: int) -> list[tuple]:
+    """(lang, rank, phrase, a, l, r, n, score)"""
+    counts, totals = defaultdict(Counter), Counter()
+    for lang, text in rows:
+        lower = re.sub("[A-Z]", lambda letter: letter.group().lower(), text or "")
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower):
+            found = re.findall(r"[^\x20\x09]+", piece)
+            totals[lang or "und"] += len(found)
+            for size in range(1, most_words + 1):
+                counts[lang or "und"].update(zip(*(found[i:] for i in range(size))))
+    result = []
+    for lang, count in counts.items():
+        frequent = {phrase: a for phrase, a in count.items() if len(phrase) > 1 and a >= least}
+        inside = {
+            phrase[start : start + size]
+            for phrase, a in frequent.items()
+            for size in range(2, len(phrase))
+            for start in range(len(phrase) - size + 1)
+            if 100 * a >= percent * count[phrase[start : start + size]]
+        }
+        scored = []
+        for phrase, a in frequent.items():
+            if phrase not in inside:
+                parts = [(count[phrase[:k]], count[phrase[k:]]) for k in range(1, len(phrase))]
+                score, _, left, right = min((2_000_000 * a // (l + r), k, l, r) for k, (l, r) in enumerate(parts))
+                scored.append((-score, -a, " ".join(phrase).encode(), left, right))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(scored)[:best], 1):
+            result.append((lang, rank, phrase.decode(), -a, left, right, totals[lang], -score))
+    return result
