@@ -157,8 +157,8 @@ def longer_phrases(docs: DataFrame, words: DataFrame, shorter: DataFrame, size:
         def counted() -> pa.RecordBatch:
             left, right, counts = count_neighbours(*map(np.concatenate, zip(*waiting)), left_ranks, right_ranks)
             waiting.clear()
-            numbers = [joined(left, right).view(np.int64), left.view(np.int64), right.view(np.int64), counts]
-            return pa.record_batch([pa.array(column, pa.int64()) for column in numbers], ["key", "left", "right", "a"])
+            numbers = [left.view(np.int64), right.view(np.int64), counts]
+            return pa.record_batch([pa.array(column, pa.int64()) for column in numbers], ["left", "right", "a"])
 
         for batch in small_batches(batches, "text"):
             pieces = Pieces(batch)
@@ -171,8 +171,13 @@ def longer_phrases(docs: DataFrame, words: DataFrame, shorter: DataFrame, size:
         if waiting:
             yield counted()
 
-    pairs = docs.mapInArrow(count, "key long, left long, right long, a long").groupBy("key", "left", "right")
-    pairs = saved(pairs.agg(F.sum("a").alias("a")).where(F.col("a") >= least_count))
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (batch.column(name).to_numpy().view(np.uint64) for name in ("left", "right"))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined(left, right).view(np.int64))], [*batch.schema.names, "key"])
+
+    pairs = docs.mapInArrow(count, "left long, right long, a long").groupBy("left", "right").agg(F.sum("a").alias("a"))
+    pairs = saved(pairs.where(F.col("a") >= least_count).mapInArrow(keyed, "left long, right long, a long, key long"))
     start = shorter.select("lang", F.col("phrase").alias("start"), F.col("key").alias("left"))
     end = words.select(F.col("phrase").alias("end"), F.col("key").alias("right"))
     return saved(pairs.join(start, "left").join(end, "right").select("lang", F.concat_ws(" ", "start", "end").alias("phrase"), "key", "a"))
@@ -253,10 +258,14 @@ def mine_phrases(
     then by UTF-8 order.
     """
     phrases, totals = frequent_phrases(docs, most_words, least_count)
-    firmest_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = F.desc("score"), F.desc("a"), F.col("phrase")
+    slot = F.pmod(F.xxhash64("phrase"), F.lit(64))  # most phrases of a large language drop out before its final ranking
     return (
         without_fragments(score_phrases(phrases), fragment_share)
-        .withColumn("rank", F.row_number().over(firmest_first).cast("long"))
+        .withColumn("slot", slot)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "slot").orderBy(*order)))
+        .where(F.col("rank") <= best)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
         .where(F.col("rank") <= best)
         .join(totals, "lang")
         .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
