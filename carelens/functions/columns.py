@@ -35,9 +35,9 @@ def nan_to_null(c) -> Column:
 
 
 def guarded_ratio(num, den) -> Column:
-    """``num / den``, 0 when the denominator is not positive, null when an input is null."""
+    """``num / den``; 0 when the denominator is not positive, even without ``num``; otherwise null when an input is null."""
     num, den = col(num).cast("double"), col(den).cast("double")
-    return F.when(num.isNull() | den.isNull(), F.lit(None).cast("double")).when(den <= 0, F.lit(0.0)).otherwise(num / den)
+    return F.when(den <= 0, F.lit(0.0)).otherwise(num / den)
 
 
 def occupancy_percent(residents="average_number_of_residents_per_day", beds="number_of_certified_beds") -> Column:

@@ -115,11 +115,7 @@ def facts_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size metrics with net margin, shown as automatic currency and percent text."""
-    facts = _facts(spark, tables_dir)
-    size = plan.size_metrics(facts)
-    margin = plan.profitability_metrics(facts).select("ticker", "net_margin")
-    t = size.join(margin, "ticker", "left")
-    return t.select(
+    return plan.size_and_margin(_facts(spark, tables_dir)).select(
         "ticker",
         currency_auto(F.col("total_assets_b") * 1e9).alias("assets_text"),
         percent(F.col("net_margin") / 100.0).alias("margin_text"),

@@ -40,14 +40,8 @@ def match_facilities(spark: SparkSession, tables_dir: str, owner: str | None = N
 
 
 def with_occupancy_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed record with its occupancy percent, shown with the columns it derives from."""
-    return plan.with_occupancy_rate(tables(spark, tables_dir).facilities).select(
-        "cms_certification_number_ccn",
-        "processing_date",
-        "number_of_certified_beds",
-        "average_number_of_residents_per_day",
-        "occupancy_rate",
-    )
+    """Every landed record, with all its columns and its occupancy percent."""
+    return plan.with_occupancy_rate(tables(spark, tables_dir).facilities)
 
 
 def with_guarded_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:

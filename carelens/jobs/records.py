@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.jobs.common import properties_of, tables
-from carelens.plans import filings, histories, operator_records, quality
+from carelens.plans import filings, histories, known_metrics, operator_records, operator_times, quality
 from carelens.plans.deficiencies import deficiencies
 from carelens.sources.pages import QUALITY_MEASURE_FIELDS, dataset_records, page_schema, parse_pages, quarantined
 from carelens.sources.versioned import output_root, write_version
@@ -22,6 +22,17 @@ def owner_occupancy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return histories.owner_occupancy_trend(t.facility_snapshots, t.owner_patterns)
 
 
+def citations_by_operator_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspection citations per operator that ran the facility at the time, and those that new operators inherited."""
+    t = tables(spark, tables_dir)
+    return operator_times.citations_by_operator_at_time(deficiencies(t.deficiency_pages), t.facility_snapshots)
+
+
+def company_metrics_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's metrics as they could be known on every date it filed."""
+    return known_metrics.company_metrics_as_known(tables(spark, tables_dir).facts)
+
+
 def operator_deficiency_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per operator, inspection citations per facility and the severe share."""
     citations = deficiencies(tables(spark, tables_dir).deficiency_pages)

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelens.operators.near_text import runs
 
 
 def owner_list(owner_patterns: DataFrame, owners: Sequence[str] | None = None) -> DataFrame:
@@ -45,16 +46,29 @@ def normalized_patterns(owner_patterns: DataFrame, owners: Sequence[str] | None
     return pats.select("reit_owner", "pattern", regex.alias("regex")).distinct()
 
 
+def fixed_run(regex: str) -> Column:
+    """Three characters that every text matched by a regular expression holds; empty where none can be told.
+
+    Expressions with groups, alternatives, classes, counts or escapes are not
+    looked into. In others, whatever may be repeated or left out ends a run.
+    """
+    plain = ~F.col(regex).rlike(r"[|()\[\]{}\\]")
+    required = F.regexp_replace(F.regexp_replace(regex, "(?s).[?*]", "\n"), "[.+^$?*]", "\n")
+    return F.when(plain, F.regexp_extract(required, "[^\n]{3}", 0)).otherwise(F.lit(""))
+
+
 def chain_pattern_matches(chain_names: DataFrame, patterns: DataFrame) -> DataFrame:
     """(reit_owner, pattern, chain_name) for every distinct chain name a pattern reaches.
 
-    Every distinct name is tested against every pattern with ``regexp_like``.
-    Spark broadcasts the patterns while their size in bytes allows it, and
-    otherwise compares blocks of both tables.
+    Patterns are indexed by three characters that they require, and a name is
+    tested only against the patterns whose characters it holds. Patterns
+    without such characters are tested against every name.
     """
-    names = chain_names.select("chain_name").where(F.col("chain_name").isNotNull()).distinct()
-    cond = F.regexp_like(F.upper(names["chain_name"]), patterns["regex"])
-    return names.join(patterns, cond, "inner").select("reit_owner", "pattern", "chain_name")
+    names = chain_names.where(F.col("chain_name").isNotNull()).select("chain_name", F.upper("chain_name").alias("name")).distinct()
+    keyed = names.select("*", F.explode(F.concat(F.array(F.lit("")), runs("name"))).alias("run"))
+    indexed = patterns.withColumn("run", fixed_run("regex"))
+    reached = (keyed["run"] == indexed["run"]) & F.regexp_like("name", "regex")
+    return keyed.join(indexed, reached).select("reit_owner", "pattern", "chain_name")
 
 
 def owner_chain_map(chain_names: DataFrame, patterns: DataFrame) -> DataFrame:

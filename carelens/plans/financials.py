@@ -111,6 +111,9 @@ def trailing_sum(facts: DataFrame) -> DataFrame:
 def company_values(facts: DataFrame, period_basis: str = "rows") -> DataFrame:
     """One row per ticker with everything the company metrics are made of, from one ranking of the facts.
 
+    Only facts of the tags that a metric uses are read; a company with none of
+    them has no row.
+
     ``latest_<tag>`` is the newest value of a balance; ``ttm_<tag>`` and
     ``rows_<tag>`` are a flow's trailing sum and its number of quarterly-filing
     rows; ``sum_<a>`` adds up the revenue rows from rank a to a + 3, and
@@ -126,7 +129,8 @@ def company_values(facts: DataFrame, period_basis: str = "rows") -> DataFrame:
     newest_quarters = Window.partitionBy("ticker", "tag", "quarterly").orderBy(*newest_first())
     older = F.lead("val").over(newest_quarters)
     rows = (
-        facts.distinct()
+        facts.where(F.col("tag").isin(DEFAULT_TAGS))
+        .distinct()
         .withColumn("quarterly", quarterly)
         .withColumn("place", F.row_number().over(newest))
         .withColumn("rank", F.row_number().over(newest_quarters))
@@ -199,6 +203,10 @@ def calendar_trailing(facts: DataFrame) -> DataFrame:
     )
 
 
+def _every_ticker(facts: DataFrame) -> DataFrame:
+    return facts.select("ticker").distinct()
+
+
 def _size() -> dict[str, Column]:
     return {
         "total_assets_b": _scaled(F.col("latest_Assets"), 1e9),
@@ -217,7 +225,7 @@ def size_metrics(facts: DataFrame, period_basis: str = "rows") -> DataFrame:
     ``period_basis="calendar"`` uses true calendar quarters for the trailing
     revenue instead of the four newest quarterly-filing rows.
     """
-    return company_values(facts, period_basis).select("ticker", *_named(_size()))
+    return _every_ticker(facts).join(company_values(facts, period_basis), "ticker", "left").select("ticker", *_named(_size()))
 
 
 def _growth(num: Column, den: Column, years: float | None) -> Column:
@@ -282,6 +290,8 @@ def leverage_metrics(facts: DataFrame, fill_missing: float | None = None) -> Dat
     values = company_values(facts)
     if fill_missing is None:
         values = values.where(_has_leverage())
+    else:
+        values = _every_ticker(facts).join(values, "ticker", "left")
     return values.select("ticker", *_named(_leverage(fill_missing)))
 
 
@@ -311,9 +321,14 @@ def company_metrics(facts: DataFrame, tickers: DataFrame) -> DataFrame:
     return tickers.join(company_values(facts).select("ticker", *metrics), "ticker", "left")
 
 
+def size_and_margin(facts: DataFrame) -> DataFrame:
+    """Per ticker: latest total assets in billions and net margin."""
+    return company_metrics(facts, _every_ticker(facts)).select("ticker", "total_assets_b", "net_margin")
+
+
 def peer_summary(facts: DataFrame) -> DataFrame:
     """One row: mean growth, combined trailing net income, mean debt to equity, assets multiple."""
-    wide = company_metrics(facts, facts.select("ticker").distinct())
+    wide = company_metrics(facts, _every_ticker(facts))
     return wide.agg(
         F.avg("yoy_growth").alias("mean_yoy_growth"),
         F.sum("ttm_net_income_m").alias("combined_ttm_net_income_m"),

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the queries over monthly provider snapshots."""
 
+from carelens.plans.deficiencies_sql import CITATIONS_CTE
+
 FACILITY_OPERATOR_HISTORY_SQL = """
 WITH s AS (
     SELECT DISTINCT cms_certification_number_ccn AS ccn, snapshot_date, nullif(upper(trim(chain_name)), '') AS operator
@@ -50,3 +52,30 @@ SELECT n.reit_owner, n.snapshot_date, n.facilities, n.total_beds, n.weighted_occ
 FROM per n LEFT JOIN per t ON n.reit_owner = t.reit_owner AND n.previous_date = t.snapshot_date
 LEFT JOIN moved m ON n.reit_owner = m.reit_owner AND n.snapshot_date = m.snapshot_date
 """
+
+CITATIONS_BY_OPERATOR_AT_TIME_SQL = "WITH " + CITATIONS_CTE + """,
+s AS (
+    SELECT DISTINCT cms_certification_number_ccn AS ccn, snapshot_date, nullif(upper(trim(chain_name)), '') AS operator
+    FROM facility_snapshots
+),
+dated AS (
+    SELECT c.scope_severity_code AS code,
+           coalesce((SELECT max(s.snapshot_date) FROM s WHERE s.ccn = c.cms_certification_number_ccn AND s.snapshot_date <= c.survey_date),
+                    (SELECT min(s.snapshot_date) FROM s WHERE s.ccn = c.cms_certification_number_ccn)) AS then_date,
+           (SELECT max(s.snapshot_date) FROM s WHERE s.ccn = c.cms_certification_number_ccn) AS now_date,
+           c.cms_certification_number_ccn AS ccn
+    FROM citations c
+),
+named AS (
+    SELECT d.code, t.operator AS operator, n.operator AS present
+    FROM dated d LEFT JOIN s t ON t.ccn = d.ccn AND t.snapshot_date = d.then_date
+    LEFT JOIN s n ON n.ccn = d.ccn AND n.snapshot_date = d.now_date
+),
+either AS (SELECT operator FROM named UNION SELECT present FROM named)
+SELECT e.operator,
+       count(*) FILTER (WHERE n.operator IS NOT DISTINCT FROM e.operator) AS citations,
+       count(*) FILTER (WHERE n.operator IS NOT DISTINCT FROM e.operator AND n.code BETWEEN 'G' AND 'L') AS severe_citations,
+       count(*) FILTER (WHERE n.present IS NOT DISTINCT FROM e.operator AND n.operator IS DISTINCT FROM e.operator) AS inherited_citations
+FROM either e JOIN named n ON n.operator IS NOT DISTINCT FROM e.operator OR n.present IS NOT DISTINCT FROM e.operator
+GROUP BY e.operator
+"""

@@ -45,7 +45,7 @@ WHERE reit_owner = (SELECT min(reit_owner) FROM owner_patterns)
 """
 
 WITH_OCCUPANCY_RATE_SQL = """
-SELECT cms_certification_number_ccn, processing_date, number_of_certified_beds, average_number_of_residents_per_day,
+SELECT *,
        CASE WHEN number_of_certified_beds = 0 THEN NULL
             ELSE average_number_of_residents_per_day / number_of_certified_beds * 100 END AS occupancy_rate
 FROM facilities
@@ -53,8 +53,8 @@ FROM facilities
 
 WITH_GUARDED_RATIOS_SQL = """
 SELECT cms_certification_number_ccn, processing_date,
-       CASE WHEN average_number_of_residents_per_day IS NULL OR number_of_certified_beds IS NULL THEN NULL
-            WHEN number_of_certified_beds <= 0 THEN 0.0
+       CASE WHEN number_of_certified_beds <= 0 THEN 0.0
+            WHEN average_number_of_residents_per_day IS NULL OR number_of_certified_beds IS NULL THEN NULL
             ELSE least(average_number_of_residents_per_day / number_of_certified_beds, 1.0) END AS occupancy_fraction
 FROM facilities
 """

@@ -17,6 +17,7 @@ from tests.oracle import assert_matches_sql, duck
 
 CASES = [
     (records.facility_operator_history, histories_sql.FACILITY_OPERATOR_HISTORY_SQL),
+    (records.citations_by_operator_at_time, histories_sql.CITATIONS_BY_OPERATOR_AT_TIME_SQL),
     (records.owner_occupancy_trend, histories_sql.OWNER_OCCUPANCY_TREND_SQL),
     (records.operator_deficiency_rates, operator_records_sql.OPERATOR_DEFICIENCY_RATES_SQL),
     (records.operator_measure_benchmark, operator_records_sql.OPERATOR_MEASURE_BENCHMARK_SQL),

@@ -132,11 +132,11 @@ def test_geographic_risk_bounds(props, owners):
 
 def test_guarded_occupancy_fraction(spark):
     df = spark.createDataFrame(
-        [(45.0, 60), (61.5, 60), (12.0, 0), (3.0, -1), (None, 7)],
+        [(45.0, 60), (61.5, 60), (12.0, 0), (3.0, -1), (None, 7), (None, 0), (4.0, None)],
         "average_number_of_residents_per_day double, number_of_certified_beds int",
     )
     got = [r["occupancy_fraction"] for r in with_guarded_ratios(df).collect()]
-    assert got == [0.75, 1.0, 0.0, 0.0, None]
+    assert got == [0.75, 1.0, 0.0, 0.0, None, 0.0, None]
 
 
 def test_display_formats(spark):
