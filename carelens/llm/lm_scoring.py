@@ -62,10 +62,10 @@ def _fit(training: DataFrame, vocabulary, model: dict, opening: int, trainers: i
             texts = [words[start:end].tobytes() for start, end in zip(first, first[1:])]
             yield pa.record_batch([batch.column("trainer"), pa.array(texts, pa.binary())], ["trainer", "words"])
 
-    trainer = F.pmod(F.xxhash64("doc_id"), F.lit(trainers)).alias("trainer")
-    encoded = training.select(trainer, "text").mapInArrow(encode, "trainer long, words binary")
-    # Keyed by trainer, so that there are no more than ``trainers`` models, whatever the number of partitions.
-    encoded = saved(encoded.repartition(trainers, "trainer").select("words"))
+    trainer = F.pmod(F.xxhash64("doc_id", "text"), F.lit(trainers)).cast("int").alias("trainer")
+    encoded = training.select(trainer, "text").mapInArrow(encode, "trainer int, words binary")
+    # One partition for each trainer, so that all train side by side and there are no more models than trainers.
+    encoded = saved(encoded.repartitionById(trainers, "trainer").select("words"))
     context = training.sparkSession.sparkContext
     names = list(model)
     for _ in range(rounds):
@@ -97,7 +97,7 @@ def score_texts(
     frequent_words: int = 200_000,
     trainers: int = 12,
     trainer_tokens: int = 100_000_000,
-    rounds: int = 2,
+    rounds: int = 1,
 ) -> DataFrame:
     """Log10 probability of every whole text under a unigram baseline and under a gated recurrent model.
 
@@ -112,9 +112,10 @@ def score_texts(
     task; only the remaining tokens of a document are joined with the full table
     of counts.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; a null text is empty, and an
-    empty text is its end token. The result has ``doc_id``, ``n_tokens``,
-    ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
+    ``docs`` needs ``doc_id`` and ``text``; a null text is empty, and an empty
+    text is its end token. Every row gets a row, also where ids or whole rows
+    repeat or an id is null. The result has ``doc_id``, ``n_tokens``, ``n_known``,
+    ``train_tokens``, ``base_score`` and ``score``.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learns, F.lit(False)).alias("learns"))
     training = docs.where("learns").select("doc_id", "text")
@@ -158,35 +159,46 @@ def score_texts(
             sizes = np.concatenate(sizes)
             first = np.concatenate(([0], np.cumsum(sizes)))
             modelled = score_documents(model.value, np.concatenate(ids), first, opening) / np.log(10)
-            names = batch.column("doc_id")
+            names, contents = batch.column("doc_id"), batch.column("content")
             rest_docs, rest_tokens = np.concatenate(rest_docs), np.concatenate(rest_tokens)
             none = pa.nulls(len(rest_tokens), pa.float64())
             yield pa.record_batch(
                 [
                     pa.concat_arrays([names, names.take(pa.array(rest_docs))]),
-                    pa.concat_arrays([names, pa.array(rest_tokens.view(np.int64))]),
+                    pa.concat_arrays([contents, contents.take(pa.array(rest_docs))]),
+                    pa.concat_arrays([contents, pa.array(rest_tokens.view(np.int64))]),
                     pa.array(np.arange(len(names) + len(rest_tokens)) >= len(names)),
                     pa.concat_arrays([pa.array(sizes.astype(np.int64)), pa.nulls(len(rest_tokens), pa.int64())]),
                     pa.concat_arrays([pa.array(np.concatenate(known).astype(np.int64)), pa.nulls(len(rest_tokens), pa.int64())]),
                     pa.concat_arrays([pa.array(np.concatenate(base)), none]),
                     pa.concat_arrays([pa.array(np.concatenate(inner) + modelled), none]),
                 ],
-                ["doc_id", "token", "open", "n_tokens", "n_known", "base_score", "score"],
+                ["doc_id", "content", "token", "open", "n_tokens", "n_known", "base_score", "score"],
             )
 
-    schema = "doc_id long, token long, open boolean, n_tokens long, n_known long, base_score double, score double"
-    rows = docs.select("doc_id", "text").mapInArrow(score, schema)
+    schema = "doc_id long, content long, token long, open boolean, n_tokens long, n_known long, base_score double, score double"
+    rows = docs.select("doc_id", F.xxhash64("text").alias("content"), "text").mapInArrow(score, schema)
     known = F.col("count").isNotNull()
     base = F.when(known, F.log10((F.col("count") + 0.1) / F.lit(float(base_total)))).otherwise(float(base_unseen))
     rare = F.when(known, F.log10(F.col("count") * F.lit((1 - unseen) / max(rare_tokens, 1)))).otherwise(float(model_unseen))
-    return (
+    copies = F.count_if(~F.col("open"))
+    totals = {
+        "n_tokens": F.sum("n_tokens"),
+        "n_known": F.sum(F.when(F.col("open"), known.cast("long")).otherwise(F.col("n_known"))),
+        "base_score": F.sum(F.when(F.col("open"), base).otherwise(F.col("base_score"))),
+        "score": F.sum(F.when(F.col("open"), rare).otherwise(F.col("score"))),
+    }
+    scored = (
         rows.join(counts.withColumn("open", F.lit(True)), ["token", "open"], "left")
-        .groupBy("doc_id")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.when(F.col("open"), known.cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-            F.lit(all_tokens).cast("long").alias("train_tokens"),
-            F.sum(F.when(F.col("open"), base).otherwise(F.col("base_score"))).alias("base_score"),
-            F.sum(F.when(F.col("open"), rare).otherwise(F.col("score"))).alias("score"),
-        )
+        .groupBy("doc_id", "content")
+        .agg(copies.alias("copies"), *[(total / copies).alias(name) for name, total in totals.items()])
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    )
+    return scored.select(
+        "doc_id",
+        F.col("n_tokens").cast("long"),
+        F.col("n_known").cast("long"),
+        F.lit(all_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
     )

@@ -6,16 +6,24 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CLASS_SIZE = 64
+#: Words in the first class; each further class holds twice as many, as rarer words fill it less often.
+FIRST_CLASS = 64
+
+
+def class_of(words: np.ndarray) -> np.ndarray:
+    """The class of each word id: 0 for rare words (id 0), then 1, 2, ... by falling frequency."""
+    return np.frexp((words + FIRST_CLASS - 1) // FIRST_CLASS)[1]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    """Chances of all columns, computed in place; scores of this model are far from overflow."""
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
 
 
 def _log_chance(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -26,15 +34,15 @@ def _log_chance(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 def start_model(counts: np.ndarray, rare_count: float, hidden: int = 32, seed: int = 1) -> dict[str, np.ndarray]:
     """A model that starts out with the corpus' word frequencies.
 
-    Word ids 1, 2, ... are the frequent words by falling count and fill
-    classes of ``CLASS_SIZE`` in turn; id 0 and class 0 stand for all others.
+    Word ids 1, 2, ... are the frequent words by falling count and fill the
+    classes in turn; id 0 and class 0 stand for all others.
     """
     rng = np.random.default_rng(seed)
-    classes = -(-len(counts) // CLASS_SIZE)
-    inner = np.full(classes * CLASS_SIZE, 1e-6)
-    inner[: len(counts)] += counts
-    inner = inner.reshape(classes, CLASS_SIZE)
-    by_class = np.concatenate(([rare_count + 1.0], inner.sum(axis=1)))
+    weights = np.maximum(counts, 1e-6)
+    classes = class_of(np.arange(1, len(counts) + 1))
+    by_class = np.bincount(classes, weights, minlength=1)
+    inner = np.log(weights / by_class[classes]) if len(counts) else weights
+    by_class[0] = rare_count + 1.0
 
     def small(*shape: int) -> np.ndarray:
         return rng.normal(0, 0.3 / np.sqrt(hidden), shape)
@@ -42,10 +50,10 @@ def start_model(counts: np.ndarray, rare_count: float, hidden: int = 32, seed: i
     model = {
         "input": small(len(counts) + 1, 3 * hidden),
         "recurrent": small(hidden, 3 * hidden),
-        "class_weights": small(hidden, classes + 1) * 0.1,
+        "class_weights": small(hidden, len(by_class)) * 0.1,
         "class_bias": np.log(by_class / by_class.sum()),
-        "word_weights": small(classes, hidden, CLASS_SIZE) * 0.1,
-        "word_bias": np.log(inner / inner.sum(axis=1, keepdims=True)),
+        "word_weights": small(len(counts), hidden) * 0.1,
+        "word_bias": inner,
     }
     return {name: value.astype(np.float32) for name, value in model.items()}
 
@@ -60,22 +68,21 @@ def _step(model: dict[str, np.ndarray], word: np.ndarray, state: np.ndarray) ->
     return candidate + update * (state - candidate), update, reset, candidate, kept[:, 2 * hidden :]
 
 
-def _by_class(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each class of frequent words: its number, which rows have a word of it, and the words' places in it."""
-    classes = (words - 1) // CLASS_SIZE
-    order = np.argsort(classes, kind="stable")
-    edges = np.searchsorted(classes[order], np.arange(classes.max(initial=-1) + 2))
-    for number, (start, end) in enumerate(zip(edges, edges[1:])):
-        if end > start:
-            rows = order[start:end]
-            yield number, rows, (words[rows] - 1) % CLASS_SIZE
+def _by_class(classes: np.ndarray, words: np.ndarray, total: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For each class of frequent words: where its words are, which rows have a word of it, and the words' places in it."""
+    for number in range(1, int(classes.max(initial=0)) + 1):
+        rows = np.flatnonzero(classes == number)
+        if len(rows):
+            start = FIRST_CLASS * (2 ** (number - 1) - 1)
+            yield slice(start, min(start + FIRST_CLASS * 2 ** (number - 1), total)), rows, words[rows] - 1 - start
 
 
 def word_log_probabilities(model: dict[str, np.ndarray], states: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Natural log of P(class) * P(word in its class) for each state and the word that follows; rare words stop at the class."""
-    result = _log_chance(states @ model["class_weights"] + model["class_bias"], (words + CLASS_SIZE - 1) // CLASS_SIZE)
-    for number, rows, places in _by_class(words):
-        result[rows] += _log_chance(states[rows] @ model["word_weights"][number] + model["word_bias"][number], places)
+    classes = class_of(words)
+    result = _log_chance(states @ model["class_weights"] + model["class_bias"], classes)
+    for inside, rows, places in _by_class(classes, words, len(model["word_bias"])):
+        result[rows] += _log_chance(states[rows] @ model["word_weights"][inside].T + model["word_bias"][inside], places)
     return result
 
 
@@ -141,10 +148,11 @@ def train(
             state, *gates = _step(model, word, states[-1])
             states.append(state)
             steps.append(gates)
-        gradients, by_state = _output_gradients(model, np.stack(states[1:]).reshape(-1, hidden), targets.ravel())
+        changes, by_state = _output_gradients(model, np.stack(states[1:]).reshape(-1, hidden), targets.ravel())
         by_state = by_state.reshape(len(inputs), together, hidden)
         given = np.zeros((len(inputs), together, 3 * hidden), np.float32)
-        gradients["recurrent"] = np.zeros_like(model["recurrent"])
+        recurrent = np.zeros_like(model["recurrent"])
+        changes.append(("recurrent", slice(None), recurrent))
         later = np.zeros_like(state)
         for step in range(len(inputs) - 1, -1, -1):
             (update, reset, candidate, kept), before = steps[step], states[step]
@@ -155,40 +163,39 @@ def train(
             )
             through = given[step].copy()
             through[:, 2 * hidden :] *= reset
-            gradients["recurrent"] += before.T @ through
+            recurrent += before.T @ through
             later = later * update + through @ model["recurrent"].T
         order = np.argsort(inputs, axis=None, kind="stable")
         ids, cuts = np.unique(inputs.ravel()[order], return_index=True)
         by_word = np.add.reduceat(given.reshape(-1, 3 * hidden)[order], cuts)
         squares["input"][ids] += by_word**2
         model["input"][ids] -= rate * by_word / np.sqrt(squares["input"][ids])
-        for name, gradient in gradients.items():
-            squares[name] += gradient**2
-            model[name] -= rate * gradient / np.sqrt(squares[name])
+        for name, inside, gradient in changes:
+            weights, square = model[name][inside], squares[name][inside]
+            square += gradient * gradient
+            gradient *= rate
+            gradient /= np.sqrt(square)
+            weights -= gradient
         previous = targets[-1]
     return model
 
 
 def _output_gradients(
     model: dict[str, np.ndarray], states: np.ndarray, words: np.ndarray
-) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Gradients of the mean negative log-likelihood by the output weights and by the states."""
+) -> tuple[list[tuple[str, slice, np.ndarray]], np.ndarray]:
+    """Gradients of the mean negative log-likelihood: by the weights that took part, with their place, and by the states."""
     scale = np.float32(1 / len(words))
-    error = np.exp(_log_softmax(states @ model["class_weights"] + model["class_bias"]))
-    error[np.arange(len(words)), (words + CLASS_SIZE - 1) // CLASS_SIZE] -= 1
+    classes = class_of(words)
+    error = _softmax(states @ model["class_weights"] + model["class_bias"])
+    error[np.arange(len(words)), classes] -= 1
     error *= scale
-    gradients = {
-        "class_weights": states.T @ error,
-        "class_bias": error.sum(axis=0),
-        "word_weights": np.zeros_like(model["word_weights"]),
-        "word_bias": np.zeros_like(model["word_bias"]),
-    }
+    changes = [("class_weights", slice(None), states.T @ error), ("class_bias", slice(None), error.sum(axis=0))]
     by_state = error @ model["class_weights"].T
-    for number, rows, places in _by_class(words):
-        inner = np.exp(_log_softmax(states[rows] @ model["word_weights"][number] + model["word_bias"][number]))
+    for inside, rows, places in _by_class(classes, words, len(model["word_bias"])):
+        before, weights = states[rows], model["word_weights"][inside]
+        inner = _softmax(before @ weights.T + model["word_bias"][inside])
         inner[np.arange(len(rows)), places] -= 1
         inner *= scale
-        gradients["word_weights"][number] = states[rows].T @ inner
-        gradients["word_bias"][number] = inner.sum(axis=0)
-        by_state[rows] += inner @ model["word_weights"][number].T
-    return gradients, by_state
+        changes += [("word_weights", inside, inner.T @ before), ("word_bias", inside, inner.sum(axis=0))]
+        by_state[rows] += inner @ weights
+    return changes, by_state

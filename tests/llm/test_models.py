@@ -79,6 +79,14 @@ def test_unigram_scores_and_whole_documents(docs, texts):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
 
 
+def test_every_row_is_scored(spark, no_docs):
+    """Repeated rows, different texts of one id, and rows without an id."""
+    rows = [(1, "a b"), (1, "a b"), (1, "c"), (None, "a b"), (None, None), (2, None)]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True), frequent_words=1).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (0, 3), (1, 2), (1, 3), (1, 3), (2, 1)]
+    assert len({round(r.score, 9) for r in found if r.n_tokens == 3}) == 1 and score_texts(no_docs, F.lit(True)).count() == 0
+
+
 def test_recurrent_model_learns_from_every_document(spark):
     """Even a single document teaches the model its word order."""
     table = spark.createDataFrame([(1, "one two three four five six " * 20_000)], "doc_id long, text string")
