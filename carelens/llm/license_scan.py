@@ -43,8 +43,8 @@ class Template:
         known = ZstdCompressionDict(" ".join(self.words).encode(), dict_type=DICT_TYPE_RAWCONTENT)
         self.compressor = ZstdCompressor(level=9, dict_data=known, write_content_size=False, write_dict_id=False)
 
-    def runs(self, words: list[str], hits: list[int], gap: int) -> Iterator[tuple[list[str], list[int]]]:
-        """Stretches of a text that keep to the licence but for ``gap`` words at a time, and the hits in each.
+    def runs(self, words: list[str], hits: list[int], gap: int) -> Iterator[tuple[int, int, list[int]]]:
+        """Start and end of stretches of a text that keep to the licence but for ``gap`` words at a time, and the hits in each.
 
         ``hits`` are the places of three words in a row that the licence has,
         too. A number that follows where the licence has one belongs to the stretch.
@@ -54,7 +54,7 @@ class Template:
             if at == len(hits) or hits[at] - hits[at - 1] > 3 + gap or hits[at] - hits[begin] > 2 * len(self.words):
                 end = hits[at - 1] + 3
                 end += end < len(words) and words[end - 1] in self.before_numbers and words[end][0].isdigit()
-                yield words[hits[begin] : end], hits[begin:at]
+                yield hits[begin], end, hits[begin:at]
                 begin = at
 
     def is_told_by(self, words: list[str], changed: list[str]) -> bool:
@@ -96,8 +96,8 @@ def _reductions(words: list[str], templates: list[Template]) -> list[tuple[float
     return sorted(((1 - len(t.compressor.compress(data)) / alone, t) for t in templates), key=lambda x: (-x[0], x[1].name))
 
 
-def _notice_within(words: list[str], least_reduction: float, most_changed: float) -> tuple[str, float, list[str]] | None:
-    """The licence that the longest fitting stretch of a line belongs to."""
+def _best_notice(words: list[str], least_reduction: float, most_changed: float) -> tuple | None:
+    """(start, end, licence, size reduction, differences) of the stretch that a licence's text shrinks by most, or None."""
     by_triple = _templates()[1]
     hits: dict[Template, list[int]] = {}
     for at, triple in enumerate(zip(words, words[1:], words[2:])):
@@ -107,7 +107,8 @@ def _notice_within(words: list[str], least_reduction: float, most_changed: float
     for template, places in hits.items():
         stretches = [(*run, GAP) for run in template.runs(words, places, GAP)]
         while stretches:
-            stretch, inside, gap = stretches.pop()
+            start, end, inside, gap = stretches.pop()
+            stretch = words[start:end]
             changed = template.differences(stretch)
             if _other_version(changed):
                 continue
@@ -117,59 +118,78 @@ def _notice_within(words: list[str], least_reduction: float, most_changed: float
             elif template.is_told_by(stretch, changed):
                 [(reduction, _)] = _reductions(stretch, [template])
                 if reduction >= least_reduction:
-                    found.append((len(changed) - len(stretch), -reduction, template.name, changed))
+                    saved = reduction * len(" ".join(stretch))
+                    found.append((-saved, len(changed), template.name, start, end, reduction, changed))
     if not found:
         return None
-    _, reduction, name, changed = min(found)
-    return name, -reduction, changed
+    *_, name, start, end, reduction, changed = min(found)
+    return start, end, name, reduction, changed
 
 
-def recognise(line: str, least_reduction: float, most_changed: float) -> tuple[str, float, list[str]] | None:
-    """(licence, size reduction, wording differences) of one line, or None.
-
-    The licences are ranked by how much smaller the line gets when their text
-    is known; the first whose wording then holds is the answer. Wording holds if
-    few words differ and none of those is a version number, since versions tell
-    licences apart; years may differ. Where the line as a whole is no notice,
-    the stretches of it that keep to a licence's wording are judged alike.
-    """
-    words = wording(line)
+def _whole_notice(words: list[str], least_reduction: float, most_changed: float) -> tuple | None:
+    """The same for words that are a notice as a whole, however short."""
     pairs = set(zip(words, words[1:]))
     likely = [template for template in _templates()[0] if template.pairs & pairs]
-    if not likely:
-        return None
-    for reduction, template in _reductions(words, likely):
+    for reduction, template in _reductions(words, likely) if likely else ():
         if reduction < least_reduction:
             break
         changed = template.differences(words)
         if len(changed) <= most_changed * len(words) and not _other_version(changed):
-            return template.name, reduction, changed
-    return _notice_within(words, least_reduction, most_changed)
+            return 0, len(words), template.name, reduction, changed
+    return None
+
+
+def notices(text: str, least_reduction: float, most_changed: float) -> list[tuple[int, int, str, float, list[str]]]:
+    """(first line, last line, licence, size reduction, wording differences) of all notices in a text.
+
+    Lines don't matter to a notice: it may be wrapped, or stand within a line.
+    Of all stretches that keep to some licence's wording, the one that shrinks
+    by most when that licence's text is known is taken; then the text before and
+    after it is searched alike. Wording holds if few words differ and none of
+    those is a version number, since versions tell licences apart; years may
+    differ. Lines outside all notices found are also judged as a whole.
+    """
+    by_line = [wording(line) for line in text.split("\n")]
+    words = [word for line in by_line for word in line]
+    line_of = [number for number, line in enumerate(by_line) for _ in line]
+    found, parts, covered = [], [(0, len(words))], set()
+    while parts:
+        begin, finish = parts.pop()
+        if notice := _best_notice(words[begin:finish], least_reduction, most_changed):
+            start, end, *rest = notice
+            first, last = line_of[begin + start], line_of[begin + end - 1]
+            found.append((first, last, *rest))
+            covered.update(range(first, last + 1))
+            parts += [(begin, begin + start), (begin + end, finish)]
+    for number, line in enumerate(by_line):
+        if number not in covered and (notice := _whole_notice(line, least_reduction, most_changed)):
+            found.append((number, number, *notice[2:]))
+    return sorted(found)
 
 
 def scan_licenses(docs: DataFrame, least_reduction: float = 0.3, most_changed: float = 0.2) -> DataFrame:
-    """One row per line of a text that is or holds a licence notice, or part of one.
+    """One row per licence notice in a text, whether it fills many lines or stands within one.
 
-    ``docs`` needs ``doc_id`` and ``text``. The result has ``doc_id``, ``line``
-    (from 0), ``license``, ``size_reduction``, ``differences`` from the
-    licence's own wording, and ``notice``, the line itself. Every line of every
-    text that holds a marker word is looked at; null and empty texts hold none,
-    and repeated rows give repeated results.
+    ``docs`` needs ``doc_id`` and ``text``. The result has ``doc_id``, the first
+    and the last ``line`` (from 0), ``license``, ``size_reduction``,
+    ``differences`` from the licence's own wording, and ``notice``, the lines
+    themselves. Every text that holds a marker word is looked at whole; null and
+    empty texts hold no notice, and repeated rows give repeated results.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             found = []
             for document, text in enumerate(batch.column("text").to_pylist()):
-                for number, line in enumerate(text.split("\n")):
-                    if match := recognise(line, least_reduction, most_changed):
-                        found.append((document, number, *match, line))
-            document, *columns = zip(*found) if found else [()] * 6
-            kinds = [pa.int32(), pa.string(), pa.float64(), pa.list_(pa.string()), pa.string()]
+                lines = text.split("\n")
+                for first, last, *match in notices(text, least_reduction, most_changed):
+                    found.append((document, first, last, *match, "\n".join(lines[first : last + 1])))
+            document, *columns = zip(*found) if found else [()] * 7
+            kinds = [pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.list_(pa.string()), pa.string()]
             yield pa.record_batch(
                 [batch.column("doc_id").take(pa.array(document, pa.int64())), *map(pa.array, columns, kinds)],
-                ["doc_id", "line", "license", "size_reduction", "differences", "notice"],
+                ["doc_id", "line", "last_line", "license", "size_reduction", "differences", "notice"],
             )
 
-    schema = "doc_id long, line int, license string, size_reduction double, differences array<string>, notice string"
+    schema = "doc_id long, line int, last_line int, license string, size_reduction double, differences array<string>, notice string"
     return docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(MARKERS)).mapInArrow(scan, schema)

@@ -6,13 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 
-#: Words in the first class; each further class holds twice as many, as rarer words fill it less often.
+#: Words in the first class. The second holds twice as many, the third three times, as rarer words fill them less often.
 FIRST_CLASS = 64
 
 
 def class_of(words: np.ndarray) -> np.ndarray:
     """The class of each word id: 0 for rare words (id 0), then 1, 2, ... by falling frequency."""
-    return np.frexp((words + FIRST_CLASS - 1) // FIRST_CLASS)[1]
+    return np.ceil((np.sqrt(8 * ((words + FIRST_CLASS - 1) // FIRST_CLASS) + 1) - 1) / 2).astype(np.int64)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -58,10 +58,10 @@ def start_model(counts: np.ndarray, rare_count: float, hidden: int = 32, seed: i
     return {name: value.astype(np.float32) for name, value in model.items()}
 
 
-def _step(model: dict[str, np.ndarray], word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One word further: the new state, and the gates it came from."""
+def _step(given: np.ndarray, recurrent: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One word further, from what the word gives to the gates: the new state, and the gates it came from."""
     hidden = state.shape[1]
-    given, kept = model["input"][word], state @ model["recurrent"]
+    kept = state @ recurrent
     gates = _sigmoid(given[:, : 2 * hidden] + kept[:, : 2 * hidden])
     update, reset = gates[:, :hidden], gates[:, hidden:]
     candidate = np.tanh(given[:, 2 * hidden :] + reset * kept[:, 2 * hidden :])
@@ -73,8 +73,8 @@ def _by_class(classes: np.ndarray, words: np.ndarray, total: int) -> Iterator[tu
     for number in range(1, int(classes.max(initial=0)) + 1):
         rows = np.flatnonzero(classes == number)
         if len(rows):
-            start = FIRST_CLASS * (2 ** (number - 1) - 1)
-            yield slice(start, min(start + FIRST_CLASS * 2 ** (number - 1), total)), rows, words[rows] - 1 - start
+            start = FIRST_CLASS * number * (number - 1) // 2
+            yield slice(start, min(start + FIRST_CLASS * number, total)), rows, words[rows] - 1 - start
 
 
 def word_log_probabilities(model: dict[str, np.ndarray], states: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -107,7 +107,7 @@ def score_documents(
             states, targets, owners = [], [], []
             for step in range(at, min(at + window, int(sizes[0]))):
                 running = int(np.searchsorted(-sizes, -step))
-                state = _step(model, previous[:running], state[:running])[0]
+                state = _step(model["input"][previous[:running]], model["recurrent"], state[:running])[0]
                 previous = words[starts[:running] + step]
                 states.append(state)
                 targets.append(previous)
@@ -123,8 +123,8 @@ def train(
     first: np.ndarray,
     opening: int,
     window: int = 16,
-    together: int = 64,
-    rate: float = 0.1,
+    together: int = 128,
+    rate: float = 0.4,
 ) -> dict[str, np.ndarray]:
     """One pass over the documents by backpropagation truncated to ``window`` words, with per-weight step sizes.
 
@@ -144,27 +144,29 @@ def train(
         targets = streams[at : at + window]
         inputs = np.concatenate((previous[None], targets[:-1]))
         states, steps = [state], []
-        for word in inputs:
-            state, *gates = _step(model, word, states[-1])
+        for word in model["input"][inputs]:
+            state, *gates = _step(word, model["recurrent"], states[-1])
             states.append(state)
             steps.append(gates)
-        changes, by_state = _output_gradients(model, np.stack(states[1:]).reshape(-1, hidden), targets.ravel())
-        by_state = by_state.reshape(len(inputs), together, hidden)
-        given = np.zeros((len(inputs), together, 3 * hidden), np.float32)
-        recurrent = np.zeros_like(model["recurrent"])
-        changes.append(("recurrent", slice(None), recurrent))
-        later = np.zeros_like(state)
+        before, after = np.stack(states[:-1]), np.stack(states[1:])
+        changes, by_state = _output_gradients(model, after.reshape(-1, hidden), targets.ravel())
+        by_state = by_state.reshape(after.shape)
+        update, reset, candidate, kept = map(np.stack, zip(*steps))
+        to_update = (before - candidate) * update * (1 - update)
+        to_candidate = (1 - update) * (1 - candidate * candidate)
+        to_reset = kept * reset * (1 - reset)
+        given, later = np.empty((len(inputs), together, 3 * hidden), np.float32), np.zeros_like(state)
+        through = np.empty_like(given)
         for step in range(len(inputs) - 1, -1, -1):
-            (update, reset, candidate, kept), before = steps[step], states[step]
-            later = later + by_state[step]
-            inner = later * (1 - update) * (1 - candidate**2)
-            given[step] = np.concatenate(
-                (later * (before - candidate) * update * (1 - update), inner * kept * reset * (1 - reset), inner), axis=1
-            )
-            through = given[step].copy()
-            through[:, 2 * hidden :] *= reset
-            recurrent += before.T @ through
-            later = later * update + through @ model["recurrent"].T
+            later += by_state[step]
+            inner = later * to_candidate[step]
+            given[step, :, :hidden] = later * to_update[step]
+            given[step, :, hidden : 2 * hidden] = inner * to_reset[step]
+            given[step, :, 2 * hidden :] = inner
+            through[step] = given[step]
+            through[step, :, 2 * hidden :] *= reset[step]
+            later = later * update[step] + through[step] @ model["recurrent"].T
+        changes.append(("recurrent", slice(None), before.reshape(-1, hidden).T @ through.reshape(-1, 3 * hidden)))
         order = np.argsort(inputs, axis=None, kind="stable")
         ids, cuts = np.unique(inputs.ravel()[order], return_index=True)
         by_word = np.add.reduceat(given.reshape(-1, 3 * hidden)[order], cuts)

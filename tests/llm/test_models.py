@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from textwrap import wrap
 
 import numpy as np
 import pytest
@@ -139,6 +140,18 @@ def test_notices_with_holders_and_within_paragraphs_are_named(spark):
     assert {r.doc_id: r.license for r in found} == {i: name for i, name in enumerate(lines.values()) if name}
 
 
+@pytest.mark.parametrize("width", [60, 68, 76, 80])
+def test_wrapped_licences_give_one_notice_with_their_own_name(spark, width):
+    """Every licence as a comment in a made-up source file, and two of them one after the other."""
+    lines = {name: [f"# {line}" for line in wrap(" ".join(text.split()), width)] for name, text in TEMPLATES.items()}
+    rows = [(i, "\n".join(["import garden", *block, "", "def water(): pass"])) for i, block in enumerate(lines.values())]
+    rows.append((99, "\n".join(lines["BSD-3-Clause"] + lines["GPL-3.0"])))
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").withColumn("line", F.lit(7))).orderBy("doc_id", "line").collect()
+    places = [(r.doc_id, r.license, r.line, r.last_line) for r in found if r.doc_id != 99]
+    assert places == [(i, name, 1, len(block)) for i, (name, block) in enumerate(lines.items())]
+    assert [r.license for r in found if r.doc_id == 99] == ["BSD-3-Clause", "GPL-3.0"]
+
+
 MIT_TEXT = """MIT License. Copyright (c) 2021 Jane Doe. Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including
 without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
