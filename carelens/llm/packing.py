@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -25,9 +25,17 @@ SPECIAL = {"<|endoftext|>": 50256}
 
 @cache
 def _encoding(folder: str) -> tiktoken.Encoding:
-    """The vocabulary of byte_bpe_50k.json, read from its rank file: the same ids, several times faster."""
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    """The vocabulary of byte_bpe_50k.json in a faster tokeniser: the same ids.
+
+    The file writes a byte as the character of its number where that is
+    printable, and all other bytes, in order, as the characters from 256 on.
+    """
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(others)}
+    ranks = {bytes(map(byte_of.get, token)): rank for token, rank in vocabulary.items() if token not in SPECIAL}
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
@@ -133,6 +141,32 @@ def fillings(stock: Stock, room: int, branches: int) -> Iterator[tuple[int, ...]
     yield from rest[:branches]
 
 
+def every_filling(stock: Stock, room: int) -> Iterator[tuple[int, ...]]:
+    """All undominated ways to fill ``room``, the most promising first.
+
+    Between two results the stock may change, if it is as before when the next one is asked for.
+    """
+    first = list(fillings(stock, room, 3))
+    yield from first
+    sizes = [size for size in range(room, 0, -1) if stock.counts[size]]
+    left = {size: stock.counts[size] for size in sizes}
+    known, single = {tuple(sorted(one, reverse=True)) for one in first}, sizes[0] if sizes else 0
+
+    def extend(chosen: tuple[int, ...], begin: int, room: int) -> Iterator[tuple[int, ...]]:
+        for at in range(begin, len(sizes)):
+            size = sizes[at]
+            if size <= room and left[size]:
+                left[size] -= 1
+                yield from extend((*chosen, size), at, room - size)
+                left[size] += 1
+        if not any(size <= room and left[size] for size in reversed(sizes)):
+            yield chosen
+
+    for chosen in extend((), 0, room):
+        if sum(chosen) > single and chosen not in known:
+            yield chosen
+
+
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Longest first, each into the fullest sequence that still has room."""
     bins: list[list[int]] = []
@@ -155,7 +189,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def complete_bins(lengths: np.ndarray, capacity: int, branches: int = 3, most_steps: int = 20_000) -> list[list[int]]:
+def complete_bins(lengths: np.ndarray, capacity: int, most_steps: int = 20_000) -> list[list[int]]:
     """Pack lengths into as few bins as the search finds, by branch and bound over bin completions.
 
     Each step takes the largest item left and tries the undominated fillings of
@@ -178,7 +212,7 @@ def complete_bins(lengths: np.ndarray, capacity: int, branches: int = 3, most_st
             continue
         if largest and wasted <= allowed:
             stock.move(largest, -1)
-            choices.append(iter(list(fillings(stock, capacity - largest, branches))))
+            choices.append(every_filling(stock, capacity - largest))
             bins.append((largest,))
         else:
             if not bins:
@@ -214,7 +248,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 100_0
     ``pieces`` needs ``length`` (1 to ``capacity``); its other columns and
     repeated rows stay. Rows are dealt evenly into groups of about
     ``group_rows``, which are packed in parallel; a group loses less than one
-    sequence against packing everything at once.
+    sequence against packing everything at once. The search for fewer sequences
+    ends where the total length allows no fewer, or after a fixed number of
+    steps, with the best packing found until then.
     """
     pieces = saved(pieces)
     groups = -(-pieces.count() // group_rows) or 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -29,6 +30,8 @@ BLOCKS = {
 KINDS = 9
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "title", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object"}
+#: Of these, the ones that may stand inside each other, and those that a paragraph, heading or article ends if they were never closed.
+NESTED, CONTROLS = {"svg", "object", "template"}, {"textarea", "select", "button"}
 #: An opening tag ends these open elements, whose closing tags may be left out.
 ENDED_BY = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dd", "dt"}, "dd": {"dd", "dt"}}
 _MAIN = set(MAIN_NAMES)
@@ -44,14 +47,19 @@ class PageTree(HTMLParser):
         self.texts: list[tuple[int, list[str]]] = []
         self.links = [0]
         self.open, self.hidden, self.in_link, self.breaks = [0], "", False, True
+        self.depth, self.inside = 0, Counter()  # hidden elements of the same kind, and blocks opened within them
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if self.hidden in CONTROLS and BLOCKS.get(tag) in (0, 1, 2):
+            self.hidden = ""
         if self.hidden:
-            return
-        if tag in HIDDEN:
-            self.hidden = tag
+            self.depth += tag == self.hidden and tag in NESTED
+            self.inside[tag] += tag in BLOCKS
+        elif tag in HIDDEN:
+            self.hidden, self.depth = tag, 1
+            self.inside.clear()
         elif tag == "a":
             self.in_link = True
         elif tag == "br":
@@ -78,8 +86,15 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            self.hidden = "" if tag == self.hidden else self.hidden
-        elif tag == "a":
+            self.depth -= tag == self.hidden
+            if not self.depth:
+                self.hidden = ""
+                return
+            if tag not in BLOCKS or self.inside[tag] or not any(self.tags[node] == tag for node in self.open[1:]):
+                self.inside[tag] -= self.inside[tag] > 0
+                return
+            self.hidden = ""  # never closed: it ends with the block around it
+        if tag == "a":
             self.in_link = False
         elif tag in BLOCKS:
             self.breaks = True
@@ -169,7 +184,9 @@ def extract_main_text(pages: DataFrame, html: str = "html", key: str = "page_id"
     Menus, headers, footers, sidebars, notices, adverts, forms and comments are
     left out, character references are decoded, and white space inside a block
     is one space. A null or empty page, or one without main text, gives an
-    empty text; unclosed and stray tags are read as browsers do.
+    empty text, and repeated rows give repeated results. A script, picture or
+    control that is never closed ends with the block around it, so the text
+    after it stays.
     """
     model = pages.sparkSession.sparkContext.broadcast(train_extractor())
 

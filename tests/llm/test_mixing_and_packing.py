@@ -44,10 +44,9 @@ def test_repetitions_hold_the_words_taken(spark):
 
 def test_pieces_hold_every_token_and_fill_sequences(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = {doc_id: text for doc_id, text in texts.items() if doc_id != 9}
-    texts |= {200: "a <|endoftext|> b", 201: " " * 5000 + "x", 202: "it's 10 % — naïve\r\n\n  café"}
+    texts = texts | {200: "a <|endoftext|> b", 201: " " * 5000 + "x", 202: "it's 10 % — naïve\r\n\n  café"}
     added = docs.sparkSession.createDataFrame([(i, texts[i]) for i in (200, 201, 202)], "doc_id long, text string")
-    pieces = pack_pieces(token_pieces(docs.where("doc_id != 9").select("doc_id", "text").union(added), with_ids=True), group_rows=40)
+    pieces = pack_pieces(token_pieces(docs.select("doc_id", "text").union(added), with_ids=True), group_rows=40)
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for r in pieces.collect():
         by_document[r.doc_id].append(r)
@@ -74,13 +73,46 @@ def test_completion_beats_best_fit_where_it_can():
         assert all(sum(one) <= 100 for one in packed) and len(packed) <= len(best_fit(lengths, 100))
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """By trying every subset of the items: (bins, fill of the last one) is as small as can be."""
+    best = [(0, capacity)] * (1 << len(lengths))
+    for chosen in range(1, len(best)):
+        options = []
+        for item, size in enumerate(lengths):
+            if chosen >> item & 1:
+                bins, fill = best[chosen ^ (1 << item)]
+                options.append((bins, fill + size) if fill + size <= capacity else (bins + 1, size))
+        best[chosen] = min(options)
+    return best[-1][0]
+
+
+def test_no_packing_of_few_pieces_needs_fewer_bins():
+    rng = np.random.default_rng(8)
+    for _ in range(150):
+        lengths = rng.integers(10, 70, 11)
+        assert len(complete_bins(lengths, 100)) == fewest_bins(lengths.tolist(), 100)
+
+
+def test_stages_keep_documents_without_an_id_of_their_own(spark, tmp_path):
+    """Made-up documents: two without an id, two different ones with the same, and one repeated row."""
+    words = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcde"]
+    rows = [(None, words[0]), (None, words[1]), (7, words[2]), (7, words[2]), (7, words[3]), (8, words[4])]
+    table = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "text", "'en' lang", "'s' source", "length(text) n_chars")
+    kept = dict(corpus_pipeline.STAGES)
+    for name in ("quality rules", "substring dedup"):
+        assert kept[name](spark, table, "").count() == 6
+    assert {row.doc_id for row in kept["SimHash near-dedup"](spark, table, "").collect()} >= {None, 8}
+    mixed = kept["mixing sources"](spark, table, "").collect()
+    assert len({row.text.split()[0] for row in mixed}) >= 4 and len(mixed) <= 12
+
+
 def test_empty_tables_give_empty_results(no_docs):
     assert mix_sources(no_docs, [1]).count() == 0
     assert pack_pieces(token_pieces(no_docs)).count() == 0
 
 
 def test_pipeline_stages_keep_the_columns_of_documents(spark, docs, no_docs, tmp_path):
-    for number, table in enumerate((docs.where("doc_id != 9"), no_docs)):
+    for number, table in enumerate((docs, no_docs)):
         for name, stage in corpus_pipeline.STAGES:
             result = stage(spark, table, str(tmp_path))
             if name != "best-fit packing":

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carelens.llm.license_scan import scan_licenses
 from carelens.llm.license_texts import TEMPLATES
 from carelens.llm.lm_scoring import score_texts
-from carelens.llm.page_text import extract_main_text
+from carelens.llm.page_text import PageTree, extract_main_text
 from carelens.llm.pivot_index import link_vectors
 from carelens.llm.quality_classifier import score_quality
 from carelens.llm.recurrent_lm import score_documents, start_model, train, word_log_probabilities
@@ -68,6 +68,23 @@ def test_the_article_of_a_page_stays(spark):
     assert found[2] == found[3] == "" and found[5] == found[1] and len(found) == 6
 
 
+@pytest.mark.parametrize(
+    "inside",
+    [
+        "<button>Share<p>{text}</p>",
+        "<p>Before <select><option>One</p><p>{text}</p>",
+        "<div><object><div>hidden</div> hidden</div><p>{text}</p>",
+        "<svg><g><svg><title>hidden</title></svg><text>hidden</text></g></svg><p>{text}</p>",
+        "<noscript><p>hidden</p></noscript><p>{text}</p>",
+    ],
+)
+def test_text_after_hidden_elements_stays(inside):
+    """Whether they were closed or not, and however deep they lie; the text is made up."""
+    page = PageTree(f"<body><article>{inside.format(text='The roses bloom in June.')}<p>And in July.</p></article></body>")
+    text = page.main_text(np.ones(len(page.tags)))
+    assert text.endswith("The roses bloom in June.\nAnd in July.") and "hidden" not in text
+
+
 def test_unigram_scores_and_whole_documents(docs, texts):
     """Base scores equal a plain count; rare tokens take the join with the full table of counts."""
     found = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 5 != 0, frequent_words=50, modelled_words=20).collect()}
