@@ -22,7 +22,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop rejected documents, and boilerplate lines from the others."""
+    """Drop rejected documents, and boilerplate lines from the others; every row is judged by itself, whatever its id."""
     return (
         apply_quality_rules(docs)
         .where("kept")
@@ -34,9 +34,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Rows that repeat an id and its text count once. Documents without an id
+    can't be named in a group, and all stay.
+    """
     first = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(COLUMNS)
+    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.select(COLUMNS).union(docs.where("doc_id IS NULL").select(COLUMNS))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,10 +56,16 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat, cut or leave out documents so that each source has its share; a row per repetition."""
-    mix = mix_sources(docs, SOURCE_WEIGHTS).select("doc_id", "size", "taken").where("taken > 0 OR size = 0")
+    """Repeat, cut or leave out documents so that each source has its share; a row per repetition.
+
+    Documents are told apart by all their columns, so those without an id, or
+    with one that others have too, take part like any other.
+    """
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text", "lang", "source"))
+    mix = mix_sources(docs.withColumn("doc_id", F.col("row")), SOURCE_WEIGHTS).dropDuplicates(["doc_id"])
+    mix = mix.select(F.col("doc_id").alias("row"), "size", "taken").where("taken > 0 OR size = 0")
     return (
-        docs.join(mix, "doc_id")
+        docs.join(mix, "row")
         .withColumn("text", F.explode(repetitions(F.col("text"), F.col("size"), F.col("taken"))))
         .withColumn("n_chars", F.length("text").cast("long"))
         .select(COLUMNS)
