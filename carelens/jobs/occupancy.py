@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.jobs.common import owners_of, properties_of
+from carelens.jobs.common import owners_of, properties_of, tables
 from carelens.plans import occupancy as plan
+from carelens.plans import occupancy_cube as cube
 from carelens.plans.tenants import operator_weighted_occupancy
 
 
@@ -41,6 +42,11 @@ def occupancy_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.occupancy_by_rating(properties_of(spark, tables_dir))
 
 
+def occupancy_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facilities, beds and occupancy with all subtotals over owner, region, state and rating."""
+    return cube.occupancy_cube(properties_of(spark, tables_dir), tables(spark, tables_dir).state_regions)
+
+
 def underperforming_facilities(spark: SparkSession, tables_dir: str, occupancy_threshold: float = 75.0) -> DataFrame:
     """Facilities with known occupancy below the threshold, with their empty beds; emptiest first."""
     return plan.underperforming_facilities(properties_of(spark, tables_dir), occupancy_threshold)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.jobs.common import properties_of, tables
-from carelens.plans import filings, histories, known_metrics, operator_records, operator_times, quality
+from carelens.jobs.common import properties_of, read_back, tables
+from carelens.plans import filings, histories, known_metrics, occupancy_quantiles, operator_records, operator_times, quality
 from carelens.plans.deficiencies import deficiencies
 from carelens.sources.pages import QUALITY_MEASURE_FIELDS, dataset_records, page_schema, parse_pages, quarantined
 from carelens.sources.versioned import output_root, write_version
@@ -22,6 +22,14 @@ def owner_occupancy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return histories.owner_occupancy_trend(t.facility_snapshots, t.owner_patterns)
 
 
+def owner_occupancy_quantiles(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Spread of facility occupancy per owner, by month and over all months, from the stored monthly sketches."""
+    t = tables(spark, tables_dir)
+    sketches = occupancy_quantiles.monthly_occupancy_sketches(t.facility_snapshots, t.owner_patterns)
+    path = write_version(sketches, output_root(spark, output_dir), "owner_occupancy_sketches")
+    return occupancy_quantiles.occupancy_quantiles(read_back(spark, path, sketches.schema))
+
+
 def citations_by_operator_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inspection citations per operator that ran the facility at the time, and those that new operators inherited."""
     t = tables(spark, tables_dir)

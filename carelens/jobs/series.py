@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.jobs.common import tables
 from carelens.plans import indicators
 from carelens.plans import series as plan
+from carelens.plans import turning_points
 
 
 def series_latest(spark: SparkSession, tables_dir: str, include_annual: bool = True) -> DataFrame:
@@ -40,3 +41,8 @@ def revenue_leading_indicators(spark: SparkSession, tables_dir: str) -> DataFram
     """How closely each series' yearly change runs ahead of the owners' revenue growth."""
     t = tables(spark, tables_dir)
     return indicators.revenue_leading_indicators(t.econ_series, t.facts)
+
+
+def series_turning_points(spark: SparkSession, tables_dir: str, points: float = 2.0) -> DataFrame:
+    """When the yearly growth of each series turned from rising to falling, or back."""
+    return turning_points.series_turning_points(tables(spark, tables_dir).econ_series, points)
