@@ -13,6 +13,8 @@ from carelens.llm.tables import saved
 from carelens.llm.words import Words, small_batches
 
 END = np.uint64(0x5851F42D4C957F2D)
+#: Documents from which the recurrent model learns before the parallel trainers continue with all.
+START_DOCUMENTS = 4000
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,8 +53,12 @@ class Vocabulary:
         return np.where(held, self.counts[at], 0), np.where(held, self.ids[at], 0)
 
 
-def _fit(training: DataFrame, vocabulary, model: dict, opening: int, trainers: int, rounds: int) -> dict:
-    """Train on all documents: parallel trainers each take a part, and their weights are averaged after each round."""
+def _fit(training: DataFrame, vocabulary, model: dict, opening: int, trainers: int) -> dict:
+    """Train on all documents, each of several parallel trainers on its part, and average their weights.
+
+    All trainers continue from one model that learned from a few documents:
+    models that start apart end too far apart for their average to be any good.
+    """
     kind = np.min_scalar_type(vocabulary.value.ids.max(initial=0))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,28 +72,34 @@ def _fit(training: DataFrame, vocabulary, model: dict, opening: int, trainers: i
     encoded = training.select(trainer, "text").mapInArrow(encode, "trainer int, words binary")
     # One partition for each trainer, so that all train side by side and there are no more models than trainers.
     encoded = saved(encoded.repartitionById(trainers, "trainer").select("words"))
-    context = training.sparkSession.sparkContext
-    names = list(model)
-    for _ in range(rounds):
-        current = context.broadcast(model)
-
-        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            learned, seen = current.value, 0
-            for batch in small_batches(batches, "words"):
-                words = np.frombuffer(b"".join(batch.column("words").to_pylist()), kind).astype(np.int64)
-                learned, seen = train(learned, words, np.array([0, len(words)]), opening), seen + len(words)
-            if seen:
-                weights = [value.tobytes() for value in map(learned.get, names)]
-                yield pa.record_batch([pa.array(names), pa.array(weights), pa.array([seen] * len(names))], ["name", "weights", "seen"])
-
-        fitted = encoded.mapInArrow(fit, "name string, weights binary, seen long").rdd
-        totals = (
-            fitted.map(lambda row: (row["name"], (np.frombuffer(row["weights"], np.float32) * float(row["seen"]), row["seen"])))
-            .reduceByKey(lambda one, other: (one[0] + other[0], one[1] + other[1]), len(names))
-            .collectAsMap()
-        )
-        model = model | {name: (total / seen).astype(np.float32).reshape(model[name].shape) for name, (total, seen) in totals.items()}
-    return model
+    start = _pass(encoded.limit(START_DOCUMENTS), kind, model, {}, opening)
+    return _pass(encoded, kind, *start, opening)[0]
+
+
+def _pass(encoded: DataFrame, kind: np.dtype, model: dict, squares: dict, opening: int) -> tuple[dict, dict]:
+    """Train a copy of the model on each partition, and average the weights and step sizes by the words seen."""
+    current = encoded.sparkSession.sparkContext.broadcast((model, squares))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned, seen, steps = current.value[0], 0, {name: value.copy() for name, value in current.value[1].items()}
+        for batch in small_batches(batches, "words", 1 << 23):
+            words = np.frombuffer(b"".join(batch.column("words").to_pylist()), kind).astype(np.int64)
+            learned, seen = train(learned, words, np.array([0, len(words)]), opening, squares=steps), seen + len(words)
+        if seen:
+            state = [(name, part, value.tobytes()) for part, values in enumerate((learned, steps)) for name, value in values.items()]
+            names, parts, values = zip(*state)
+            yield pa.record_batch([pa.array(names), pa.array(parts), pa.array(values), pa.array([seen] * len(names))], ["name", "part", "values", "seen"])
+
+    fitted = encoded.mapInArrow(fit, "name string, part long, values binary, seen long").rdd
+    totals = (
+        fitted.map(lambda row: ((row["part"], row["name"]), (np.frombuffer(row["values"], np.float32) * float(row["seen"]), row["seen"])))
+        .reduceByKey(lambda one, other: (one[0] + other[0], one[1] + other[1]), 2 * len(model))
+        .collectAsMap()
+    )
+    if not totals:
+        return model, squares
+    averages = {key: (total / seen).astype(np.float32).reshape(model[key[1]].shape) for key, (total, seen) in totals.items()}
+    return tuple({name: averages[part, name] for name in model} for part in (0, 1))
 
 
 def score_texts(
@@ -97,7 +109,6 @@ def score_texts(
     frequent_words: int = 200_000,
     trainers: int = 12,
     trainer_tokens: int = 100_000_000,
-    rounds: int = 1,
 ) -> DataFrame:
     """Log10 probability of every whole text under a unigram baseline and under a gated recurrent model.
 
@@ -130,7 +141,7 @@ def score_texts(
     rare_tokens = all_tokens - int(frequent[:modelled_words].sum())
     model = start_model(frequent[:modelled_words], rare_tokens)
     trainers = max(trainers, -(-all_tokens // trainer_tokens))
-    model = context.broadcast(_fit(training, vocabulary, model, opening, trainers, rounds))
+    model = context.broadcast(_fit(training, vocabulary, model, opening, trainers))
 
     base_total = all_tokens + 0.1 * (distinct + 1)
     unseen = (once + 1) / (rare_tokens + 2)

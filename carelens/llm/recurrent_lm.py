@@ -123,19 +123,26 @@ def train(
     first: np.ndarray,
     opening: int,
     window: int = 16,
-    together: int = 128,
-    rate: float = 0.4,
+    together: int = 256,
+    rate: float = 0.8,
+    squares: dict[str, np.ndarray] | None = None,
 ) -> dict[str, np.ndarray]:
     """One pass over the documents by backpropagation truncated to ``window`` words, with per-weight step sizes.
 
-    The documents are laid end to end in ``together`` parallel streams; the
+    The documents are laid end to end in up to ``together`` parallel streams; the
     state is carried from window to window, and an end word separates texts.
+    ``squares`` holds what the step sizes derive from, and is kept up to date for
+    the next texts. A model without them starts with fewer streams, so that it
+    takes at least a thousand steps.
     """
+    squares = {} if squares is None else squares
+    least_steps = 1 if squares else 1000
     model = {name: value.copy() for name, value in model.items()}
-    squares = {name: np.full_like(value, 1e-2) for name, value in model.items()}
+    for name, value in model.items():
+        squares.setdefault(name, np.full_like(value, 1e-2))
     hidden = len(model["recurrent"])
     text = words[first[0] : first[-1]]
-    together = max(1, min(together, len(text) // window))
+    together = max(1, min(together, len(text) // (least_steps * window)))
     length = len(text) // together
     streams = text[: length * together].reshape(together, length).T
     state = np.zeros((together, hidden), np.float32)
