@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carelens.functions.formatting import currency_auto, percent
 from carelens.jobs.common import tables
 from carelens.plans import financials as plan
-from carelens.plans import quality
+from carelens.plans import projections, quality
 from carelens.sources.versioned import output_root, write_version
 
 
@@ -122,6 +122,12 @@ def format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scenario_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's revenue and operating income five years ahead in a base, bull and bear case."""
+    t = tables(spark, tables_dir)
+    return projections.scenario_projection(t.econ_series, t.facts)
+
+
 def validate_company_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit company metric rows against the metrics contract, debt-to-assets limit included."""
     t = tables(spark, tables_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.jobs.common import properties_of, read_back, tables
-from carelens.plans import filings, histories, known_metrics, occupancy_quantiles, operator_records, operator_times, quality
+from carelens.plans import filings, histories, known_metrics, occupancy_quantiles, operator_records, operator_times, quality, takeovers
 from carelens.plans.deficiencies import deficiencies
 from carelens.sources.pages import QUALITY_MEASURE_FIELDS, dataset_records, page_schema, parse_pages, quarantined
 from carelens.sources.versioned import output_root, write_version
@@ -36,6 +36,11 @@ def citations_by_operator_at_time(spark: SparkSession, tables_dir: str) -> DataF
     return operator_times.citations_by_operator_at_time(deficiencies(t.deficiency_pages), t.facility_snapshots)
 
 
+def operator_takeover_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per operator, whether facilities that it took over filled up more than those that kept their operator."""
+    return takeovers.operator_takeover_effect(tables(spark, tables_dir).facility_snapshots)
+
+
 def company_metrics_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each company's metrics as they could be known on every date it filed."""
     return known_metrics.company_metrics_as_known(tables(spark, tables_dir).facts)

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.jobs.common import owners_of, properties_of, read_back, tables
+from carelens.plans import contagion
 from carelens.plans import tenants as plan
 from carelens.plans.properties import build_properties
 from carelens.sources.versioned import log_versions, new_run_id, output_root, write_version
@@ -33,6 +34,11 @@ def credit_risks(spark: SparkSession, tables_dir: str, risk_threshold: float = 7
     return plan.credit_risks(properties_of(spark, tables_dir), risk_threshold)
 
 
+def owner_contagion(spark: SparkSession, tables_dir: str, passed_on: float = 0.85) -> DataFrame:
+    """How strongly tenants tie each owner to every other, directly and through chains of shared tenants."""
+    return contagion.owner_contagion(properties_of(spark, tables_dir), passed_on)
+
+
 def compare_tenant_mix(spark: SparkSession, tables_dir: str, owners: Sequence[str] | None = None) -> DataFrame:
     """Owner comparison: concentration, share-weighted operator occupancy and rating, high-quality share."""
     return plan.compare_tenant_mix(properties_of(spark, tables_dir, owners), owners_of(spark, tables_dir, owners))
