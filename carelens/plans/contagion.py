@@ -53,36 +53,29 @@ def direct_links(properties: DataFrame) -> DataFrame:
     return pairs.groupBy("owner", "linked").agg(F.sum(F.col("of_owner") * F.col("theirs")).alias("link"))
 
 
-def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Links that lead over one of ``first`` and then one of ``second``."""
-    onward = second.select(F.col("owner").alias("through"), "linked", F.col("link").alias("further"))
-    chains = first.withColumnRenamed("linked", "through").join(onward, "through")
-    return chains.groupBy("owner", "linked").agg(F.sum(F.col("link") * F.col("further")).alias("link"))
-
-
 def owner_contagion(properties: DataFrame, passed_on: float = 0.85) -> DataFrame:
     """Per pair of owners that shared operators connect: their direct and their total link.
 
     The total adds up the links over chains of every length, each step passing
     on the share ``passed_on``. Chains are followed in doubling lengths: from
-    the totals of up to n steps and the links of exactly n steps come the
-    totals of up to 2n, so eight joins cover 256 steps.
+    the totals of less than n steps (``total``) and the links of exactly n
+    steps (``link``) one join gives those of 2n, so eight joins cover 256 steps.
     """
-    if not 0 <= passed_on < 1:
-        raise ValueError(f"passed_on must be at least 0 and below 1, not {passed_on}")
+    if not 0 < passed_on < 1:
+        raise ValueError(f"passed_on must lie between 0 and 1, not be {passed_on}")
     direct = saved(direct_links(properties))
-    owners = direct.select("owner", F.col("owner").alias("linked"), F.lit(1.0 - passed_on).alias("link")).distinct()
-    steps, left = direct.withColumn("link", F.col("link") * passed_on), passed_on
-    total = owners
+    itself = F.when(F.col("owner") == F.col("linked"), 1.0 - passed_on).otherwise(0.0)
+    links, left = direct.select("owner", "linked", (F.col("link") * passed_on).alias("link"), itself.alias("total")), passed_on
     while left > REMAINDER:
-        longer = _chained(steps, total)
-        total = saved(total.union(longer).groupBy("owner", "linked").agg(F.sum("link").alias("link")))
+        onward = links.select(F.col("owner").alias("through"), "linked", F.col("link").alias("next_link"), F.col("total").alias("next_total"))
+        chains = links.select("owner", F.col("linked").alias("through"), "link").join(onward, "through")
+        longer = chains.select("owner", "linked", F.col("link") * F.col("next_link"), F.col("link") * F.col("next_total"))
+        shorter = links.select("owner", "linked", F.lit(0.0).alias("link"), "total")
+        links = saved(shorter.union(longer).groupBy("owner", "linked").agg(F.sum("link").alias("link"), F.sum("total").alias("total")))
         left *= left
-        if left > REMAINDER:
-            steps = saved(_chained(steps, steps))
-    return total.join(direct.withColumnRenamed("link", "direct_link"), ["owner", "linked"], "left").select(
+    return links.join(direct.withColumnRenamed("link", "direct_link"), ["owner", "linked"], "left").select(
         F.col("owner").alias("reit_owner"),
         F.col("linked").alias("linked_owner"),
         F.coalesce("direct_link", F.lit(0.0)).alias("direct_link"),
-        F.col("link").alias("total_link"),
+        F.col("total").alias("total_link"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.columns import occupancy_percent
+from carelens.functions.columns import occupancy_percent, operator_name
 from carelens.operators.snapshots import CCN
 from carelens.plans.histories import BEDS, facility_operator_history
 from carelens.plans.histories_sql import FACILITY_OPERATOR_HISTORY_SQL
@@ -52,10 +52,7 @@ def _steady_changes(steady: DataFrame, spans: DataFrame) -> DataFrame:
     Providers known on the same dates are added up first. What is then joined
     with the spans grows with the number of dates, not of providers.
     """
-    known = steady.where("occupancy IS NOT NULL").withColumn(
-        "known_dates", F.array_sort(F.collect_list("snapshot_date").over(Window.partitionBy(CCN)))
-    )
-    totals = known.groupBy("known_dates", "snapshot_date").agg(F.sum("occupancy").alias("total"), F.count(F.lit(1)).alias("providers"))
+    totals = steady.where("occupancy IS NOT NULL").groupBy("known_dates", "snapshot_date").agg(F.sum("occupancy").alias("total"), F.count(F.lit(1)).alias("providers"))
     before = totals.select("known_dates", F.col("snapshot_date").alias("since"), F.col("total").alias("total_before"))
     after = totals.withColumnRenamed("snapshot_date", "until")
     return (
@@ -75,18 +72,23 @@ def operator_takeover_effect(snapshots: DataFrame) -> DataFrame:
     is unknown count, but aren't measured.
     """
     occupancy = snapshots.dropDuplicates([CCN, "snapshot_date"]).select(
-        CCN, "snapshot_date", F.when(F.col(BEDS) > 0, occupancy_percent()).alias("occupancy")
+        CCN, "snapshot_date", F.when(F.col(BEDS) > 0, occupancy_percent()).alias("occupancy"), F.coalesce(operator_name("chain_name"), F.lit("")).alias("operator")
     )
     periods = facility_operator_history(snapshots).select(CCN, "period_no", "operator", F.col("valid_to").alias("snapshot_date"))
     in_order = Window.partitionBy(CCN).orderBy("period_no")
     takeovers = (
-        periods.join(occupancy, [CCN, "snapshot_date"])
+        periods.join(occupancy.drop("operator"), [CCN, "snapshot_date"])
         .withColumn("since", F.lag("snapshot_date").over(in_order))
         .withColumn("change", F.col("occupancy") - F.lag("occupancy").over(in_order))
         .where("period_no > 1 AND operator IS NOT NULL")
         .select("operator", "since", F.col("snapshot_date").alias("until"), "change")
     )
-    steady = occupancy.join(periods.where("period_no > 1"), CCN, "left_anti")
+    of_provider = Window.partitionBy(CCN)
+    steady = (
+        occupancy.withColumn("changed", F.min("operator").over(of_provider) < F.max("operator").over(of_provider))
+        .withColumn("known_dates", F.array_sort(F.collect_list(F.when(F.col("occupancy").isNotNull(), F.col("snapshot_date"))).over(of_provider)))
+        .where("NOT changed")
+    )
     compared = takeovers.join(_steady_changes(steady, takeovers.select("since", "until").distinct()), ["since", "until"], "left")
     measured = F.col("change").isNotNull() & F.col("comparison").isNotNull()
     return (

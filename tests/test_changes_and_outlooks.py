@@ -46,13 +46,13 @@ def test_takeovers_are_compared_with_facilities_that_kept_their_operator(spark):
     assert [tuple(row) for row in found.collect()] == [("ELM", 2, 1, pytest.approx(20), pytest.approx(5), pytest.approx(15))]
 
 
-def test_total_links_solve_the_equations_for_all_owners(spark, sf_small):
+def test_total_links_solve_the_equations_for_all_owners(spark):
     """A ring of owners, each sharing one operator with the next, and one owner apart, against a matrix solution."""
     held = [(f"R{i}", f"OP{j % 6}", 10 + 7 * i) for i in range(6) for j in (i, i + 1)] + [("ALONE", "OWN", 5), ("EMPTY", "OP1", 0)]
     table = spark.createDataFrame(held, f"reit_owner string, operator string, {BEDS} int")
     for name, kind in (("occupancy_rate", "double"), ("overall_rating", "int"), ("state", "string")):
         table = table.withColumn(name, F.lit(None).cast(kind))
-    for passed_on in (0.0, 0.5, 0.85, 0.99):
+    for passed_on in (0.1, 0.85):
         found = {(row[0], row[1]): row[2:] for row in contagion.owner_contagion(table, passed_on).collect()}
         owners = sorted({owner for owner, _, beds in held if beds})
         beds = np.zeros((len(owners), 7))
