@@ -1,69 +1,27 @@
 """Continuous ingest of landed deficiency pages with Structured Streaming.
 
-Pages land as Parquet files in a folder. A file stream picks them up, and
-each micro-batch is parsed and written by an idempotent ``foreachBatch``
-sink:
-
-* valid pages go to ``{sink}/pages/batch_id=N/attempt=A``, unparsable pages to
-  ``{sink}/quarantine/batch_id=N/attempt=A`` with the reason;
-* only after both writes succeed is ``(batch_id, attempt)`` written to a
-  folder of its own in the commit log ``{sink}/_commits``, so that checking one
-  batch reads one folder however long the stream has run;
-* a batch id already in the log is skipped, so a batch replayed after a
-  restart is never written twice, and an attempt that died half-way is never
-  read because it was never logged.
-
-Spark's checkpoint records which files each batch consumed, so a restart
-resumes where the stream stopped. The final citation table is computed on
-read: the latest valid fetch of each (dataset, offset) among committed pages,
-exploded into records, which equals the batch ingest over the same pages
-whatever the order or grouping of arrival. ``compact_stream`` folds the
-committed pages into a versioned snapshot of the winning fetches, so a read
-covers the newest snapshot plus the batches committed after it rather than
-the stream's whole history.
+Pages land as Parquet files in a folder. A file stream picks them up, parses
+them, and appends them to ``{sink}/pages`` through Spark's own file sink,
+whose log names the files of finished batches: a batch that is repeated after a
+restart counts once, and one that died half-way is never read. Pages that
+aren't valid JSON are kept apart by the partition column ``valid``.
+
+The citation table is derived from the pages when it is read: the latest valid
+fetch of each (dataset, offset), exploded into records, which equals the batch
+ingest over the same pages whatever the order or grouping of arrival.
+``publish_citations`` writes it as an ordinary versioned table; run it as often
+as readers need newer rows.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelens import schemas
 from carelens.plans.deficiencies import citation_records, parse_deficiency_pages
-from carelens.sources.pages import latest_valid_pages, page_schema, quarantined
-from carelens.sources.versioned import read_or_empty
-
-_COMMITS_SCHEMA = "attempt string, committed_at timestamp, batch_id bigint"
-_COMMITS_COLUMNS = ["batch_id", "attempt", "committed_at"]
-
-
-def _committed(spark: SparkSession, sink: str) -> DataFrame:
-    return read_or_empty(spark, f"{sink}/_commits", _COMMITS_SCHEMA).select(*_COMMITS_COLUMNS)
-
-
-def _is_committed(spark: SparkSession, sink: str, batch_id: int) -> bool:
-    return not read_or_empty(spark, f"{sink}/_commits/batch_id={batch_id}", "committed_at timestamp").isEmpty()
-
-
-def _batch_writer(sink: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _is_committed(spark, sink, batch_id):
-            return
-        attempt = "a" + uuid.uuid4().hex[:12]
-        parsed = parse_deficiency_pages(batch).persist()
-        try:
-            parsed.where(F.col("valid")).write.mode("errorifexists").parquet(f"{sink}/pages/batch_id={batch_id}/attempt={attempt}")
-            quarantined(parsed).write.mode("errorifexists").parquet(f"{sink}/quarantine/batch_id={batch_id}/attempt={attempt}")
-        finally:
-            parsed.unpersist()
-        entry = spark.range(1).select(F.current_timestamp().alias("committed_at"))
-        entry.coalesce(1).write.parquet(f"{sink}/_commits/batch_id={batch_id}/attempt={attempt}")
-
-    return write_batch
+from carelens.sources.pages import page_schema, quarantined
+from carelens.sources.versioned import output_root, read_or_empty, write_version
 
 
 def start_deficiency_stream(
@@ -84,72 +42,22 @@ def start_deficiency_stream(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing_dir)
     )
-    writer = pages.writeStream.foreachBatch(_batch_writer(sink_dir)).option("checkpointLocation", checkpoint_dir)
+    writer = parse_deficiency_pages(pages).writeStream.format("parquet").partitionBy("valid")
+    writer = writer.option("path", f"{sink_dir}/pages").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _committed_rows(spark: SparkSession, sink: str, part: str, empty: DataFrame) -> DataFrame:
-    """Rows of ``part`` written by committed attempts, with their ``batch_id``."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*empty.dtypes, ("batch_id", "bigint"), ("attempt", "string")])
-    rows = read_or_empty(spark, f"{sink}/{part}", schema)
-    commits = _committed(spark, sink).select("batch_id", "attempt")
-    return rows.join(commits, ["batch_id", "attempt"], "left_semi").select(*empty.columns, "batch_id")
-
-
-_PAGE_COLUMNS = ["page_id", "dataset_id", "page_offset", "fetched_at", "valid", "page"]
-
-
-def _empty_pages(spark: SparkSession) -> DataFrame:
+def streamed_pages(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Every parsed page that the stream has written, valid or not; none before its first batch."""
     body = page_schema(schemas.DEFICIENCY_RECORD_FIELDS).simpleString()
-    return spark.createDataFrame(
-        [], f"page_id bigint, dataset_id string, page_offset bigint, fetched_at timestamp, valid boolean, page {body}"
-    )
-
-
-def _latest_compaction(spark: SparkSession, sink: str):
-    """(folder, last batch id folded in) of the newest compaction, or None."""
-    log = read_or_empty(spark, f"{sink}/_compactions", "path string, upto_batch_id bigint, committed_at timestamp")
-    row = log.orderBy(F.desc("upto_batch_id"), F.desc("committed_at")).first()
-    return (row["path"], row["upto_batch_id"]) if row else None
-
-
-def streamed_pages(spark: SparkSession, sink_dir: str, upto_batch_id: int | None = None) -> DataFrame:
-    """Parsed valid pages: the newest compaction plus every batch committed after it."""
-    empty = _empty_pages(spark)
-    batches = _committed_rows(spark, sink_dir, "pages", empty)
-    if upto_batch_id is not None:
-        batches = batches.where(F.col("batch_id") <= upto_batch_id)
-    compaction = _latest_compaction(spark, sink_dir)
-    if compaction is None:
-        return batches.select(*_PAGE_COLUMNS)
-    path, folded = compaction
-    snapshot = spark.read.schema(empty.schema).parquet(path)
-    return snapshot.unionByName(batches.where(F.col("batch_id") > folded).select(*_PAGE_COLUMNS))
+    schema = f"page_id bigint, dataset_id string, page_offset bigint, fetched_at timestamp, page {body}, valid boolean"
+    return read_or_empty(spark, f"{sink_dir}/pages", schema)
 
 
 def streamed_quarantine(spark: SparkSession, sink_dir: str) -> DataFrame:
-    empty = spark.createDataFrame([], "page_id bigint, dataset_id string, page_offset bigint, fetched_at timestamp, reason string")
-    return _committed_rows(spark, sink_dir, "quarantine", empty).drop("batch_id")
-
-
-def compact_stream(spark: SparkSession, sink_dir: str) -> str | None:
-    """Write the latest valid fetch of every page committed so far as a new snapshot; returns its folder.
-
-    Earlier snapshots and batch folders stay; readers move to the new
-    snapshot once it is logged. Returns None when nothing is committed yet.
-    """
-    upto = _committed(spark, sink_dir).agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return None
-    pages = latest_valid_pages(streamed_pages(spark, sink_dir, upto))
-    path = f"{sink_dir}/compacted/upto={upto}_{uuid.uuid4().hex[:8]}"
-    pages.select(*_PAGE_COLUMNS).write.mode("errorifexists").parquet(path)
-    entry = spark.createDataFrame([(path, upto)], "path string, upto_batch_id bigint").withColumn(
-        "committed_at", F.current_timestamp()
-    )
-    entry.coalesce(1).write.parquet(f"{sink_dir}/_compactions/entry={uuid.uuid4()}")
-    return path
+    """The pages that aren't valid JSON, with the reason."""
+    return quarantined(streamed_pages(spark, sink_dir))
 
 
 def stream_result(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -167,6 +75,11 @@ def stream_result(spark: SparkSession, sink_dir: str) -> DataFrame:
     )
 
 
+def publish_citations(spark: SparkSession, sink_dir: str, output_dir: str | None = None) -> str:
+    """Write the citation table as a new version of ``deficiencies_streamed``; returns its folder."""
+    return write_version(stream_result(spark, sink_dir), output_root(spark, output_dir), "deficiencies_streamed")
+
+
 def run_to_completion(
     spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1000
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -110,17 +111,21 @@ def test_concentration_matches_brute_force(spark, beds_by_owner):
         assert r["n_members"] == n
 
 
-def test_compaction_keeps_the_result(spark, tmp_path):
+def test_published_citations_hold_finished_batches_only(spark, tmp_path, out_dir):
     pages = _pages(spark)
     landing, sink, checkpoint = (str(tmp_path / n) for n in ("landing", "sink", "checkpoint"))
-    assert deficiency_stream.compact_stream(spark, sink) is None
+    assert deficiency_stream.stream_result(spark, sink).isEmpty()
     pages.where(F.col("page_id") <= 3).coalesce(1).write.parquet(landing, mode="append")
     deficiency_stream.run_to_completion(spark, landing, sink, checkpoint)
-    snapshot = deficiency_stream.compact_stream(spark, sink)
-    assert snapshot is not None and os.path.isdir(snapshot)
+    first = deficiency_stream.publish_citations(spark, sink, out_dir)
+    # A made-up file of a batch that died before it was finished.
+    stray = deficiency_stream.streamed_pages(spark, sink).withColumn("page_offset", F.lit(99).cast("long")).drop("valid")
+    stray.coalesce(1).write.parquet(str(tmp_path / "stray"))
+    for file in (tmp_path / "stray").glob("*.parquet"):
+        shutil.copy(file, f"{sink}/pages/valid=true/")
     pages.where(F.col("page_id") > 3).coalesce(1).write.parquet(landing, mode="append")
-    streamed = deficiency_stream.run_to_completion(spark, landing, sink, checkpoint)
-    batch = deficiencies(pages).select(*streamed.columns)
-    assert sorted(streamed.collect()) == sorted(batch.collect())
-    deficiency_stream.compact_stream(spark, sink)
-    assert sorted(deficiency_stream.stream_result(spark, sink).collect()) == sorted(batch.collect())
+    deficiency_stream.run_to_completion(spark, landing, sink, checkpoint)
+    second = deficiency_stream.publish_citations(spark, sink, out_dir)
+    for path, landed in ((first, pages.where("page_id <= 3")), (second, pages)):
+        published = spark.read.parquet(path)
+        assert sorted(published.collect()) == sorted(deficiencies(landed).select(*published.columns).collect())
