@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from carelens.llm.components import components
-from carelens.llm.tables import in_bounded_groups, saved
+from carelens.llm.tables import in_bounded_groups
+from carelens.sources.checkpoints import saved
 
 
 def _unit_rows(vectors: list[np.ndarray], width: int) -> np.ndarray:

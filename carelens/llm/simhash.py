@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
 from carelens.llm.components import components
-from carelens.llm.tables import in_bounded_groups, saved
+from carelens.llm.tables import in_bounded_groups
 from carelens.llm.words import small_batches
+from carelens.sources.checkpoints import saved
 
 BITS = 64
 FANOUT = 16

@@ -1,24 +1,10 @@
-"""Steps that several corpus operators share: saved intermediate results and bounded groups."""
+"""Bounded groups, which several corpus operators share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
 
-def saved(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once and kept in the session's checkpoint folder.
-
-    The folder (``spark.checkpoint.dir``) is shared by all executors, so a lost
-    executor costs no recomputation of what stands before this point. Where it
-    is unset, a folder in the warehouse is used.
-    """
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        shared = rows.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(shared or rows.sparkSession.conf.get("spark.sql.warehouse.dir") + "/_checkpoints")
-    return rows.checkpoint()
-
-
 def in_bounded_groups(rows: DataFrame, keys: list[str], spread_by: str, group_rows: int) -> DataFrame:
     """Repeat rows so that every two rows with equal ``keys`` meet in one small group.
 
