@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carelens.jobs import listed_properties as listed_jobs
 from carelens.jobs import records
 from carelens.operators.matching import chain_pattern_matches
-from carelens.operators.near_text import near_pairs
+from carelens.operators.near_text import near_addresses, near_pairs
 from carelens.operators.snapshots import CCN
 from carelens.plans import financials
 from carelens.plans.known_metrics import company_metrics_as_known
@@ -91,6 +91,30 @@ def test_near_texts_are_found_with_their_distance(spark):
     assert set(found) == wanted and len(found) == len(wanted)
 
 
+def test_near_addresses_are_found_with_their_distance(spark):
+    """Against all pairs: made-up addresses in few streets and cities, with up to six errors or parts left out."""
+    rng = random.Random(5)
+
+    def address() -> str:
+        number, zip_code = rng.choice(["7", "41", "", "85951", "12345"]), rng.choice(["46790", "46791", "", "0467"])
+        return " ".join(filter(None, [number, rng.choice(["ELM", "OAK", "5TH"]), rng.choice(["PINEHAVEN", "PINEHILL", ""]), zip_code]))
+
+    def with_typos(text: str) -> str:
+        for _ in range(rng.randint(0, 6)):
+            at = rng.randint(0, len(text))
+            kind = "0123456789" if text[at : at + 1].isdigit() else "ABCDE"
+            text = text[:at] + rng.choice(["", rng.choice(kind)]) + text[at + rng.randint(0, 1) :]
+        return text
+
+    texts = sorted({address() for _ in range(80)})
+    near = sorted({with_typos(text) for text in texts})
+    left, right = (spark.createDataFrame([(text,) for text in side], "text string") for side in (texts, near))
+    found = [tuple(row) for row in near_addresses(left, right, 5).collect()]
+    wanted = {(a, b, edits(a, b)) for a in texts for b in near if edits(a, b) <= 5}
+    assert len(wanted) > 100 and len(found) == len(set(found))
+    assert set(found) <= wanted and len(found) >= 0.99 * len(wanted)
+
+
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 def test_suggested_facilities_lie_at_nearly_the_same_address(spark, data_root, table_set):
     tables_dir = os.path.join(data_root, table_set)
