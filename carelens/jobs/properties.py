@@ -79,6 +79,8 @@ def refresh_properties(spark: SparkSession, tables_dir: str, output_dir: str | N
     its version is logged, so a run that was stopped goes on after the last
     one that did. The digest in a version's name covers all snapshots up to its
     own: if an old one is corrected, it and those after it are applied anew.
+    For the same reason the stored table is known to agree with the snapshot
+    before a new one, and the two snapshots are compared provider by provider.
     """
     t = tables(spark, tables_dir)
     root, name = output_root(spark, output_dir), "owner_facility_changes"
@@ -91,12 +93,13 @@ def refresh_properties(spark: SparkSession, tables_dir: str, output_dir: str | N
         schema = property_changes.CHANGES_SCHEMA
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
+    previous = None
     for date, digest in digests.items():
         if digest not in applied:
-            snapshot = t.facility_snapshots.where(F.col("snapshot_date") == F.lit(date))
-            owned = property_changes.owned_facilities(snapshot, t.owner_patterns)
-            changed = property_changes.snapshot_changes(property_changes.table_after(changes()), owned, F.lit(date))
+            before, now = (t.facility_snapshots.where(F.col("snapshot_date") == F.lit(day).cast("date")) for day in (previous, date))
+            changed = property_changes.snapshot_changes(before, now, t.owner_patterns, F.lit(date))
             applied[digest] = write_version(changed, root, name, run_id=f"{new_run_id()}_{digest}")
         paths.append(applied[digest])
+        previous = date
     dates = t.facility_snapshots.select("snapshot_date").distinct()
     return property_changes.change_report(changes(), dates, owners_of(spark, tables_dir))

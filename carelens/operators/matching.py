@@ -65,12 +65,24 @@ def chain_pattern_matches(chain_names: DataFrame, patterns: DataFrame) -> DataFr
     without such characters are tested against every name.
     """
     names = chain_names.where(F.col("chain_name").isNotNull()).select("chain_name", F.upper("chain_name").alias("name")).distinct()
-    keyed = names.select("*", F.explode(F.concat(F.array(F.lit("")), runs("name"))).alias("run"))
+    keyed = names.select("*", F.explode(runs("name")).alias("run"))
     indexed = patterns.withColumn("run", fixed_run("regex"))
-    reached = (keyed["run"] == indexed["run"]) & F.regexp_like("name", "regex")
-    return keyed.join(indexed, reached).select("reit_owner", "pattern", "chain_name")
+    matches = F.regexp_like("name", "regex")
+    reached = keyed.join(indexed, (keyed["run"] == indexed["run"]) & matches)
+    others = names.join(indexed.where("run = ''"), matches)
+    return reached.select("reit_owner", "pattern", "chain_name").union(others.select("reit_owner", "pattern", "chain_name"))
 
 
 def owner_chain_map(chain_names: DataFrame, patterns: DataFrame) -> DataFrame:
     """Distinct (reit_owner, chain_name) pairs: which operator names each owner's patterns reach."""
     return chain_pattern_matches(chain_names, patterns).select("reit_owner", "chain_name").distinct()
+
+
+def owners_of_chains(chain_names: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(chain_name, owners): one row per operator name that any owner's patterns reach.
+
+    Operators are few beside their facilities, so the table is broadcast:
+    facility rows then stay where they are, however many one operator has.
+    """
+    owners = F.array_sort(F.collect_list("reit_owner")).alias("owners")
+    return F.broadcast(owner_chain_map(chain_names, patterns).groupBy("chain_name").agg(owners))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import norm_text, occupancy_percent
 from carelens.operators.grid import dense_cells
-from carelens.operators.matching import normalized_patterns, owner_chain_map
+from carelens.operators.matching import normalized_patterns, owner_chain_map, owners_of_chains
 from carelens.operators.snapshots import CCN
 from carelens.plans.histories import BEDS, RESIDENTS
 
@@ -66,18 +66,28 @@ def table_after(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*KEYS).agg(newest).select(*KEYS, "newest.*").where(F.col("change") != REMOVED).drop("change")
 
 
-def snapshot_changes(table: DataFrame, owned: DataFrame, snapshot_date: Column) -> DataFrame:
-    """The rows by which ``owned``, the facilities of a new snapshot, differs from the stored ``table``."""
-    before = table.select(*KEYS, F.struct(*VALUES).alias("before"))
-    now = owned.select(*KEYS, F.struct(*VALUES).alias("now"))
-    change = (
-        F.when(F.col("before").isNull(), F.lit(ADDED))
-        .when(F.col("now").isNull(), F.lit(REMOVED))
-        .when(~F.col("before").eqNullSafe(F.col("now")), F.lit(CHANGED))
-    )
-    differing = before.join(now, KEYS, "full_outer").withColumn("change", change).where("change IS NOT NULL")
-    rows = differing.select(snapshot_date.cast("date").alias("snapshot_date"), *KEYS, "change", "now.*")
-    return rows.withColumn("occupancy_rate", occupancy_percent())
+def snapshot_changes(before: DataFrame, now: DataFrame, owner_patterns: DataFrame, snapshot_date: Column) -> DataFrame:
+    """The rows by which the owner-facility table of a new snapshot differs from that of the snapshot before.
+
+    Providers are compared once, and only what changed is repeated for each owner.
+    """
+    owners = owners_of_chains(before.select("chain_name").union(now.select("chain_name")), normalized_patterns(owner_patterns))
+
+    def providers(snapshot: DataFrame, name: str) -> DataFrame:
+        owned = snapshot.select(CCN, "chain_name", BEDS, RESIDENTS).join(owners.select("chain_name"), "chain_name", "left_semi")
+        values = F.struct(norm_text("chain_name").alias("operator"), BEDS, RESIDENTS).alias(name)
+        return owned.repartition(CCN).dropDuplicates([CCN]).join(owners, "chain_name").select(CCN, values, F.col("owners").alias(f"owners_{name}"))
+
+    def marked(kind: str, some: Column) -> Column:
+        return F.transform(some, lambda owner: F.struct(owner.alias("reit_owner"), F.lit(kind).alias("change")))
+
+    none = F.array().cast("array<string>")
+    held, holds = F.coalesce("owners_before", none), F.coalesce("owners_now", none)
+    kept = F.when(~F.col("before").eqNullSafe(F.col("now")), F.array_intersect(held, holds)).otherwise(none)
+    kinds = {ADDED: F.array_except(holds, held), REMOVED: F.array_except(held, holds), CHANGED: kept}
+    rows = providers(before, "before").join(providers(now, "now"), CCN, "full_outer").select(CCN, "now", F.inline(F.concat(*[marked(*kind) for kind in kinds.items()])))
+    values = [F.when(F.col("change") != REMOVED, F.col(f"now.{name}")).alias(name) for name in VALUES]
+    return rows.select(snapshot_date.cast("date").alias("snapshot_date"), *KEYS, "change", *values).withColumn("occupancy_rate", occupancy_percent())
 
 
 def change_report(changes: DataFrame, dates: DataFrame, owners: DataFrame) -> DataFrame:
