@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.jobs.common import owners_of, read_back, tables
+from carelens.jobs.common import owners_of, tables, write_properties
 from carelens.plans import properties as plan
 from carelens.plans import property_changes
 from carelens.sources.versioned import new_run_id, output_root, versions, write_version
@@ -26,9 +26,7 @@ def build_properties(
     only their folders. Returns the table as written.
     """
     t = tables(spark, tables_dir)
-    props = plan.build_properties(t.facilities, t.owner_patterns, owners)
-    path = write_version(props, output_root(spark, output_dir), "properties", partition_by=["reit_owner"])
-    return read_back(spark, path, props.schema)
+    return write_properties(t, owners, output_root(spark, output_dir))
 
 
 def match_facilities(spark: SparkSession, tables_dir: str, owner: str | None = None, patterns: Sequence[str] | None = None) -> DataFrame:

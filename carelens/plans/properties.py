@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import capped_occupancy_fraction, norm_text, occupancy_percent
-from carelens.operators.matching import chain_pattern_matches, normalized_patterns, owner_chain_map
+from carelens.operators.matching import chain_pattern_matches, normalized_patterns, owners_of_chains
 from carelens.operators.snapshots import CCN, current_facilities
 
 PROPERTY_SOURCE_COLUMNS = [
@@ -67,23 +67,26 @@ def build_properties(
     owners: Sequence[str] | None = None,
     literal: bool = False,
     extra_columns: Sequence[str] = (),
+    parts: int | None = None,
 ) -> DataFrame:
     """Attribute current facilities to owners by operator-name patterns.
 
     One row per owner and facility; a facility reached by two owners' patterns
     appears under both. The plan: latest record per provider (one aggregation
     keyed by provider number), distinct chain names matched against the
-    patterns, and an equi join of the facilities to the resulting
-    (owner, chain) map. Adaptive execution broadcasts the map when it turns
-    out small, and otherwise splits the partition of a dominant operator.
+    patterns, and a broadcast join of the facilities to each chain's owners.
     ``extra_columns`` carries further facility columns through, after the
-    standard ones.
+    standard ones. With ``parts``, facilities are dealt out in so many parts by
+    operator before they are repeated for each owner.
     """
     extras = [c for c in extra_columns if c not in PROPERTY_SOURCE_COLUMNS]
     current = current_facilities(facilities, PROPERTY_SOURCE_COLUMNS + extras)
     patterns = normalized_patterns(owner_patterns, owners, literal)
-    chain_map = owner_chain_map(facilities.select("chain_name"), patterns)
-    joined = current.join(chain_map, "chain_name")
+    chain_owners = owners_of_chains(facilities.select("chain_name"), patterns)
+    if parts:
+        owned = current.join(chain_owners.select("chain_name"), "chain_name", "left_semi")
+        current = owned.repartitionByRange(parts, "chain_name", CCN)
+    joined = current.join(chain_owners, "chain_name").withColumn("reit_owner", F.explode("owners"))
     return joined.select(
         "reit_owner",
         CCN,
@@ -101,6 +104,24 @@ def build_properties(
     )
 
 
+def owned_rows(facilities: DataFrame, owner_patterns: DataFrame, owners: Sequence[str] | None = None) -> int:
+    """At most how many rows ``build_properties`` has, counted from the landed records per operator name."""
+    chain_owners = owners_of_chains(facilities.select("chain_name"), normalized_patterns(owner_patterns, owners))
+    records = facilities.groupBy("chain_name").count().join(chain_owners, "chain_name")
+    return records.agg(F.coalesce(F.sum(F.col("count") * F.size("owners")), F.lit(0))).first()[0]
+
+
+def facilities_by_chain(facilities: DataFrame, owner_patterns: DataFrame, keys: Sequence[str | Column], *sums: Column) -> DataFrame:
+    """``sums`` over the current facilities of each operator name that has owners, by ``keys``, with the list ``owners``.
+
+    Facilities are added up before they meet the owners, so that none is
+    repeated for each of its owners.
+    """
+    current = current_facilities(facilities, PROPERTY_SOURCE_COLUMNS)
+    owners = owners_of_chains(facilities.select("chain_name"), normalized_patterns(owner_patterns))
+    return current.groupBy("chain_name", *keys).agg(*sums).join(owners, "chain_name")
+
+
 def match_facilities(facilities: DataFrame, owner_patterns: DataFrame, owner: str) -> DataFrame:
     """Current facilities whose operator name one owner's patterns reach."""
     props = build_properties(facilities, owner_patterns, owners=[owner])
