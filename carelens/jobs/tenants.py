@@ -36,7 +36,8 @@ def credit_risks(spark: SparkSession, tables_dir: str, risk_threshold: float = 7
 
 def owner_contagion(spark: SparkSession, tables_dir: str, passed_on: float = 0.85) -> DataFrame:
     """How strongly tenants tie each owner to every other, directly and through chains of shared tenants."""
-    return contagion.owner_contagion(properties_of(spark, tables_dir), passed_on)
+    t = tables(spark, tables_dir)
+    return contagion.owner_contagion(contagion.operator_holdings(t.facilities, t.owner_patterns), passed_on)
 
 
 def compare_tenant_mix(spark: SparkSession, tables_dir: str, owners: Sequence[str] | None = None) -> DataFrame:
