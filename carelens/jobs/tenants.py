@@ -7,10 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.jobs.common import owners_of, properties_of, read_back, tables
+from carelens.jobs.common import owners_of, properties_of, read_back, tables, write_properties
 from carelens.plans import contagion
 from carelens.plans import tenants as plan
-from carelens.plans.properties import build_properties
 from carelens.sources.versioned import log_versions, new_run_id, output_root, write_version
 
 
@@ -71,9 +70,7 @@ def tenant_report_for_owners(
     t = tables(spark, tables_dir)
     root = output_root(spark, output_dir)
     run_id = new_run_id()
-    props_df = build_properties(t.facilities, t.owner_patterns, owners)
-    props_path = write_version(props_df, root, "properties", partition_by=["reit_owner"], run_id=run_id)
-    props = read_back(spark, props_path, props_df.schema)
+    props = write_properties(t, owners, root, run_id)
     owner_rows = owners_of(spark, tables_dir, owners)
     profiles = plan.operator_profiles(props)
     conc = plan.tenant_concentration(props, owner_rows)
