@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from carelens.functions.columns import occupancy_percent, operator_name
 from carelens.operators.snapshots import CCN
-from carelens.plans.histories import BEDS, facility_operator_history
+from carelens.plans.histories import BEDS, provider_months, with_periods
 from carelens.plans.histories_sql import FACILITY_OPERATOR_HISTORY_SQL
+from carelens.sources.checkpoints import saved
 
 OPERATOR_TAKEOVER_EFFECT_SQL = f"""
 WITH history AS ({FACILITY_OPERATOR_HISTORY_SQL}),
@@ -71,33 +72,38 @@ def operator_takeover_effect(snapshots: DataFrame) -> DataFrame:
     the same dates of all providers that never changed. Takeovers where either
     is unknown count, but aren't measured.
     """
-    occupancy = snapshots.dropDuplicates([CCN, "snapshot_date"]).select(
-        CCN, "snapshot_date", F.when(F.col(BEDS) > 0, occupancy_percent()).alias("occupancy"), F.coalesce(operator_name("chain_name"), F.lit("")).alias("operator")
-    )
-    periods = facility_operator_history(snapshots).select(CCN, "period_no", "operator", F.col("valid_to").alias("snapshot_date"))
+    occupancy = F.when(F.col(BEDS) > 0, occupancy_percent()).alias("occupancy")
+    months = provider_months(snapshots, occupancy, operator_name("chain_name").alias("operator"))
     in_order = Window.partitionBy(CCN).orderBy("period_no")
     takeovers = (
-        periods.join(occupancy.drop("operator"), [CCN, "snapshot_date"])
-        .withColumn("since", F.lag("snapshot_date").over(in_order))
+        with_periods(months)
+        .groupBy(CCN, "period_no", "operator")
+        .agg(F.max("snapshot_date").alias("until"), F.max_by("occupancy", "snapshot_date").alias("occupancy"))
+        .withColumn("since", F.lag("until").over(in_order))
         .withColumn("change", F.col("occupancy") - F.lag("occupancy").over(in_order))
         .where("period_no > 1 AND operator IS NOT NULL")
-        .select("operator", "since", F.col("snapshot_date").alias("until"), "change")
     )
-    of_provider = Window.partitionBy(CCN)
+    # One row per operator and pair of dates; kept, as both the dates and the sums are read.
+    takeovers = saved(
+        takeovers.groupBy("operator", "since", "until").agg(
+            F.count(F.lit(1)).alias("takeovers"), F.count("change").alias("known"), F.sum("change").alias("change")
+        )
+    )
+    of_provider, name = Window.partitionBy(CCN), F.coalesce("operator", F.lit(""))
     steady = (
-        occupancy.withColumn("changed", F.min("operator").over(of_provider) < F.max("operator").over(of_provider))
+        months.withColumn("changed", F.min(name).over(of_provider) < F.max(name).over(of_provider))
         .withColumn("known_dates", F.array_sort(F.collect_list(F.when(F.col("occupancy").isNotNull(), F.col("snapshot_date"))).over(of_provider)))
         .where("NOT changed")
     )
     compared = takeovers.join(_steady_changes(steady, takeovers.select("since", "until").distinct()), ["since", "until"], "left")
-    measured = F.col("change").isNotNull() & F.col("comparison").isNotNull()
+    measured = F.when(F.col("comparison").isNotNull(), F.col("known"))
     return (
         compared.groupBy("operator")
         .agg(
-            F.count(F.lit(1)).alias("takeovers"),
-            F.count_if(measured).alias("measured"),
-            F.avg(F.when(measured, F.col("change"))).alias("avg_change"),
-            F.avg(F.when(measured, F.col("comparison"))).alias("avg_comparison"),
+            F.sum("takeovers").alias("takeovers"),
+            F.coalesce(F.sum(measured), F.lit(0)).alias("measured"),
+            F.try_divide(F.sum(F.when(measured > 0, F.col("change"))), F.sum(measured)).alias("avg_change"),
+            F.try_divide(F.sum(measured * F.col("comparison")), F.sum(measured)).alias("avg_comparison"),
         )
         .withColumn("effect", F.col("avg_change") - F.col("avg_comparison"))
     )
