@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import occupancy_percent
-from carelens.operators.matching import normalized_patterns, owner_chain_map
-from carelens.operators.snapshots import CCN
-from carelens.plans.histories import BEDS, RESIDENTS
+from carelens.operators.matching import normalized_patterns, owners_of_chains
+from carelens.plans.histories import BEDS, provider_months
 
 #: Size of a quantile sketch; the rank error is below half a percentage point, also after merging.
 SKETCH_SIZE = 800
@@ -19,19 +18,23 @@ def monthly_occupancy_sketches(snapshots: DataFrame, owner_patterns: DataFrame)
     """(reit_owner, snapshot_date, records, sketch): a few kilobytes per owner and month, whatever the number of facilities.
 
     A record belongs to an owner if its operator at that date matches the
-    owner's patterns; records without known occupancy are left out.
+    owner's patterns; records without known occupancy are left out. Each
+    operator is summarized once, and its summary merged into those of its owners.
     """
-    chain_map = owner_chain_map(snapshots.select("chain_name"), normalized_patterns(owner_patterns))
-    records = (
-        snapshots.select(CCN, "snapshot_date", "chain_name", BEDS, RESIDENTS)
-        .dropDuplicates([CCN, "snapshot_date"])
-        .where(F.col(BEDS) > 0)
-        .withColumn("occupancy", occupancy_percent())
+    owners = owners_of_chains(snapshots.select("chain_name"), normalized_patterns(owner_patterns))
+    occupancy = F.when(F.col(BEDS) > 0, occupancy_percent()).alias("occupancy")
+    by_operator = (
+        provider_months(snapshots, "chain_name", occupancy)
         .where("occupancy IS NOT NULL")
-        .join(chain_map, "chain_name")
+        .join(owners.select("chain_name"), "chain_name", "left_semi")
+        .groupBy("chain_name", "snapshot_date")
+        .agg(F.count(F.lit(1)).alias("records"), F.kll_sketch_agg_double("occupancy", SKETCH_SIZE).alias("sketch"))
     )
-    return records.groupBy("reit_owner", "snapshot_date").agg(
-        F.count(F.lit(1)).alias("records"), F.kll_sketch_agg_double("occupancy", SKETCH_SIZE).alias("sketch")
+    return (
+        by_operator.join(owners, "chain_name")
+        .select(F.explode("owners").alias("reit_owner"), "snapshot_date", "records", "sketch")
+        .groupBy("reit_owner", "snapshot_date")
+        .agg(F.sum("records").alias("records"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
     )
 
 
