@@ -44,7 +44,8 @@ def occupancy_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def occupancy_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facilities, beds and occupancy with all subtotals over owner, region, state and rating."""
-    return cube.occupancy_cube(properties_of(spark, tables_dir), tables(spark, tables_dir).state_regions)
+    t = tables(spark, tables_dir)
+    return cube.occupancy_cube(t.facilities, t.owner_patterns, t.state_regions)
 
 
 def underperforming_facilities(spark: SparkSession, tables_dir: str, occupancy_threshold: float = 75.0) -> DataFrame:

@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.columns import both_known
-from carelens.operators.snapshots import CCN
+from carelens.functions.columns import both_known, norm_text, occupancy_percent
+from carelens.plans.histories import BEDS, RESIDENTS
+from carelens.plans.properties import facilities_by_chain
 from carelens.plans.properties_sql import PROPERTIES_CTE
 
 LEVELS = ["reit_owner", "region", "state", "overall_rating"]
-BEDS, OCCUPANCY = "number_of_certified_beds", "occupancy_rate"
 
 
-def occupancy_cube(properties: DataFrame, state_regions: DataFrame) -> DataFrame:
+def occupancy_cube(facilities: DataFrame, owner_patterns: DataFrame, state_regions: DataFrame) -> DataFrame:
     """One row per subset of the levels and combination of their values, named in ``grouped_by``.
 
     A real null is a value of its own, told from a subtotal by ``grouped_by``.
     A facility that several owners hold counts for each of them, but once in
-    rows that don't separate owners: one of its rows is marked for those. Sums
-    are taken at the finest level first, and only these few rows are expanded
-    to all subsets.
+    rows that don't separate owners: there it counts for the first of them.
+    Sums are taken per operator, state and rating first, and only these few
+    rows are repeated for owners and expanded to all subsets.
     """
-    one_per_facility = F.row_number().over(Window.partitionBy(CCN).orderBy("reit_owner")) == 1
-    rows = properties.join(state_regions.select("state", "region"), "state", "left").withColumn("counts", one_per_facility)
-    filled = F.when(both_known(OCCUPANCY, BEDS), F.col(OCCUPANCY) * F.col(BEDS))
+    filled = F.when(both_known(RESIDENTS, BEDS), occupancy_percent() * F.col(BEDS))
     measures = {"facilities": F.lit(1), "beds": F.col(BEDS), "filled": filled}
+    sums = [F.sum(value).alias(name) for name, value in measures.items()]
+    groups = facilities_by_chain(facilities, owner_patterns, [norm_text("state").alias("state"), "overall_rating"], *sums)
+    rows = groups.join(state_regions.select("state", "region"), "state", "left").select("*", F.posexplode("owners").alias("place", "reit_owner"))
     finest = rows.groupBy(*LEVELS).agg(
-        *[F.sum(value).alias(name) for name, value in measures.items()],
-        *[F.sum(F.when(F.col("counts"), value)).alias(f"once_{name}") for name, value in measures.items()],
+        *[F.sum(name).alias(name) for name in measures],
+        *[F.sum(F.when(F.col("place") == 0, F.col(name))).alias(f"once_{name}") for name in measures],
     )
     by_owner = F.grouping("reit_owner") == 0
     totals = [F.when(by_owner, F.sum(name)).otherwise(F.sum(f"once_{name}")).alias(name) for name in measures]
